@@ -51,7 +51,7 @@ def connected_pairs(current: DataFrame) -> DataFrame:
 
 def missing_pairs(required: DataFrame, current: DataFrame) -> DataFrame:
     """Required pairs without any current connection; ids compared exactly."""
-    return required.join(connected_pairs(current), ["app_id", "product_id"], "left_anti")
+    return required.join(connected_pairs(current), ["app_id", "product_id"], "left_anti").select(*required.columns)
 
 
 def _gap(block: int, k1: Column, k2: Column, gap_type: str, risk: Column, detail: Column,
