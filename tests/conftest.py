@@ -31,7 +31,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", checkpoints)
-        .config("warden.output.dir", tempfile.mkdtemp(prefix="warden-test-out-"))
+        .config("spark.warden.output.dir", tempfile.mkdtemp(prefix="warden-test-out-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

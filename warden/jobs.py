@@ -32,7 +32,14 @@ def dedupe_connection_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def current_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _audit(spark, sf_dir).current
+    """Current state of every link, written as a table keyed by connection_id and read back."""
+    import os
+
+    from warden.session import output_root
+
+    path = os.path.join(output_root(spark), "current_connections")
+    _audit(spark, sf_dir).current.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def clean_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,3 +128,407 @@ def department_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def coverage_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scorecard.coverage_bands(_audit(spark, sf_dir).scorecard)
+
+
+# ---------------------------------------------------------------- sources and quality
+
+def load_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Row count of each source, read with its declared schema (a schema mismatch fails)."""
+    s = Sources(spark, sf_dir)
+    counts = [getattr(s, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("source"), "row_count") for name in ("app_inventory", "iam_products", "connection_log")]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def parse_mixed_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.functions.dates import parse_mixed_date
+
+    s = Sources(spark, sf_dir)
+    parts = []
+    for table, column, day_first in (("app_inventory", "last_updated", False), ("connection_log", "last_reviewed", True)):
+        raw = getattr(s, table).select(F.col(column).alias("raw")).filter(F.col("raw").isNotNull()).distinct()
+        parsed, fmt = parse_mixed_date(F.col("raw"), day_first)
+        parts.append(raw.select(F.lit(column).alias("column"), "raw", parsed.alias("parsed"), fmt.alias("format")))
+    return parts[0].unionByName(parts[1])
+
+
+def validate_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quarantine report; also written to `<output_root>/quarantine`."""
+    import os
+
+    from warden.operators import quality
+    from warden.session import output_root
+
+    s = Sources(spark, sf_dir)
+    report = quality.validate_sources(s.app_inventory, s.connection_log, s.iam_products, Policy())
+    path = os.path.join(output_root(spark), "quarantine")
+    report.write.mode("overwrite").partitionBy("issue").parquet(path)
+    return spark.read.parquet(path).select("source", "record_id", "log_seq", "issue", "rows")
+
+
+def orphan_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import quality
+
+    a = _audit(spark, sf_dir)
+    return quality.orphan_connections(a.current, a.sources.app_inventory, a.sources.iam_products)
+
+
+def duplicate_connection_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import quality
+
+    return quality.duplicate_connection_pairs(_audit(spark, sf_dir).current)
+
+
+def late_log_entries(spark: SparkSession, sf_dir: str, lateness_hours: int = 24) -> DataFrame:
+    from warden.operators import quality
+
+    return quality.late_log_entries(Sources(spark, sf_dir).connection_log, lateness_hours)
+
+
+def status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import quality
+
+    return quality.status_transitions(Sources(spark, sf_dir).connection_log)
+
+
+def remediation_rule_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import quality
+
+    return quality.remediation_rule_check(Sources(spark, sf_dir).remediation_rules)
+
+
+def connection_state_as_of(spark: SparkSession, sf_dir: str, at=None, by_arrival: bool = False) -> DataFrame:
+    """State at instant `at` (default: the end of the run date, by record time)."""
+    from warden.operators.history import end_of_day
+
+    at = at or end_of_day(Policy().as_of)
+    return cleaning.connection_state_as_of(Sources(spark, sf_dir).connection_log, at, by_arrival)
+
+
+# ---------------------------------------------------------------- report tables
+
+def app_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    return reports.app_summary(_audit(spark, sf_dir).map)
+
+
+def app_status_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    return reports.app_status_labels(reports.app_summary(_audit(spark, sf_dir).map))
+
+
+def governance_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    a = _audit(spark, sf_dir)
+    return reports.governance_kpis(a.apps, a.map, a.gaps, a.queue_ordered, a.scorecard)
+
+
+def risk_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    return reports.risk_distribution(_audit(spark, sf_dir).map)
+
+
+def data_quality_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    a = _audit(spark, sf_dir)
+    return reports.data_quality_counts(a.apps, a.connections)
+
+
+def distinct_applications(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    a = _audit(spark, sf_dir)
+    return reports.distinct_applications(a.sources.app_inventory, a.current)
+
+
+# Registry products reported as columns of the coverage matrix.
+COVERAGE_MATRIX_PRODUCTS = ("IAM001", "IAM002", "IAM003", "IAM004", "IAM005", "IAM006", "IAM007", "IAM008",
+                            "IAM009")
+
+
+def product_coverage_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    return reports.product_coverage_matrix(_audit(spark, sf_dir).map, COVERAGE_MATRIX_PRODUCTS)
+
+
+def reviewer_workload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    return reports.reviewer_workload(_audit(spark, sf_dir).connections)
+
+
+def stale_share_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    return reports.stale_share_by_product(_audit(spark, sf_dir).connections)
+
+
+def stale_since(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    a = _audit(spark, sf_dir)
+    return reports.stale_since(a.map, a.policy)
+
+
+def review_due_calendar(spark: SparkSession, sf_dir: str, horizon_days: int = 91) -> DataFrame:
+    from warden.operators import reports
+
+    a = _audit(spark, sf_dir)
+    return reports.review_due_calendar(a.map, a.policy, horizon_days)
+
+
+def review_activity_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    return reports.review_activity_by_month(cleaning.dedupe_log(Sources(spark, sf_dir).connection_log))
+
+
+def high_tier_exposure_top(spark: SparkSession, sf_dir: str, k: int = 50) -> DataFrame:
+    from warden.operators import reports
+
+    a = _audit(spark, sf_dir)
+    return reports.high_tier_exposure_top(a.profile, a.queue_ordered, k)
+
+
+def owner_portfolio(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    a = _audit(spark, sf_dir)
+    return reports.owner_portfolio(a.apps, a.profile, a.queue_ordered)
+
+
+def gaps_by_department(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Findings per department; also written as one folder per department."""
+    import os
+
+    from warden.operators import reports
+    from warden.session import output_root
+
+    a = _audit(spark, sf_dir)
+    split = reports.gaps_by_department(a.gaps, a.profile)
+    path = os.path.join(output_root(spark), "gaps_by_department")
+    split.write.mode("overwrite").partitionBy("department").parquet(path)
+    return spark.read.parquet(path).select(*split.columns)
+
+
+def queue_by_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Queue items addressed to people; also written as one folder per responsible role."""
+    import os
+
+    from warden.operators import reports
+    from warden.session import output_root
+
+    a = _audit(spark, sf_dir)
+    split = reports.queue_by_owner(a.queue_ordered, a.profile)
+    path = os.path.join(output_root(spark), "queue_by_owner")
+    split.write.mode("overwrite").partitionBy("responsible_owner").parquet(path)
+    return spark.read.parquet(path).select(*split.columns)
+
+
+def department_full_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    a = _audit(spark, sf_dir)
+    return reports.department_full_coverage(a.apps, a.gaps)
+
+
+def unsupported_environment_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    a = _audit(spark, sf_dir)
+    return reports.unsupported_environment_connections(a.map, a.sources.iam_products)
+
+
+def stale_by_product_cycle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    a = _audit(spark, sf_dir)
+    return reports.stale_by_product_cycle(a.connections, a.sources.iam_products, a.policy)
+
+
+def product_requirements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    return reports.product_requirements(Sources(spark, sf_dir).iam_products)
+
+
+def registry_required_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import reports
+
+    a = _audit(spark, sf_dir)
+    return reports.registry_required_products(a.apps, a.sources.iam_products, gaps.connected_pairs(a.current))
+
+
+# ---------------------------------------------------------------- governed fields
+
+def merge_field_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Upsert the proposals into the stored latest-value table and return it."""
+    import os
+
+    from warden.operators import fields
+    from warden.plans import versioned
+    from warden.session import output_root
+
+    table = os.path.join(output_root(spark), "field_latest_values")
+    incoming = fields.latest_values(Sources(spark, sf_dir).field_updates)
+    stored = versioned.read_latest(spark, table)
+    merged = incoming if stored is None else fields.latest_per_field(
+        stored.select(*fields.LATEST_VALUE_COLUMNS).unionByName(incoming.select(*fields.LATEST_VALUE_COLUMNS)))
+    versioned.publish(merged.select(*fields.LATEST_VALUE_COLUMNS), table)
+    return versioned.read_latest(spark, table)
+
+
+def _conflicts(spark: SparkSession, sf_dir: str) -> tuple[Audit, DataFrame]:
+    from warden.operators import fields
+
+    a = _audit(spark, sf_dir)
+    s = a.sources
+    latest = fields.latest_values(s.field_updates)
+    return a, fields.resolve_conflicts(latest, a.apps, s.field_rules, s.conflict_procedures)
+
+
+def resolve_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Conflict log of proposed application changes; also published as a table version."""
+    import os
+
+    from warden.plans import versioned
+    from warden.session import output_root
+
+    _, conflicts = _conflicts(spark, sf_dir)
+    table = os.path.join(output_root(spark), "conflict_log")
+    versioned.publish(conflicts, table)
+    return versioned.read_latest(spark, table)
+
+
+def apply_resolved_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Next inventory version with accepted changes applied, published beside its conflict log."""
+    import os
+
+    from warden.operators import fields
+    from warden.plans import versioned
+    from warden.session import output_root
+
+    a, conflicts = _conflicts(spark, sf_dir)
+    root = output_root(spark)
+    conflicts = conflicts.checkpoint()
+    versioned.publish(conflicts, os.path.join(root, "conflict_log"))
+    table = os.path.join(root, "inventory_versions")
+    versioned.publish(fields.apply_resolutions(a.apps, conflicts), table)
+    return versioned.read_latest(spark, table)
+
+
+def field_survivorship(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import fields
+
+    a = _audit(spark, sf_dir)
+    return fields.owner_survivorship(a.apps, a.connections, a.sources.field_rules)
+
+
+def fields_due_for_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import fields
+
+    a = _audit(spark, sf_dir)
+    return fields.fields_due_for_refresh(a.profile, a.sources.field_rules, a.policy)
+
+
+# ---------------------------------------------------------------- over time
+
+def scorecard_history(spark: SparkSession, sf_dir: str, from_month=None, to_month=None) -> DataFrame:
+    """Month-end scorecards; by default the twelve months ending with the run date's month."""
+    import datetime
+
+    from warden.operators import history
+
+    to_month = to_month or datetime.date(2026, 3, 1)
+    from_month = from_month or datetime.date(2025, 4, 1)
+    a = _audit(spark, sf_dir)
+    return history.scorecard_history(a.sources.connection_log, a.apps, a.sources.iam_products, a.policy,
+                                     from_month, to_month)
+
+
+def _gaps_at(spark: SparkSession, sf_dir: str, day) -> DataFrame:
+    from warden.operators import history
+
+    s = Sources(spark, sf_dir)
+    state = cleaning.connection_state_as_of(s.connection_log, history.end_of_day(day))
+    return Audit(s, Policy().with_as_of(day), current=state).gaps
+
+
+def gap_delta_between_runs(spark: SparkSession, sf_dir: str, old_as_of=None, new_as_of=None) -> DataFrame:
+    """Findings opened and closed between two run dates (default: one quarter before the run date)."""
+    import datetime
+
+    from warden.operators import history
+
+    old_as_of = old_as_of or datetime.date(2025, 12, 9)
+    new_as_of = new_as_of or Policy().as_of
+    return history.gap_delta(_gaps_at(spark, sf_dir, old_as_of), _gaps_at(spark, sf_dir, new_as_of))
+
+
+# ---------------------------------------------------------------- approximate
+
+def approx_distinct_apps_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import approx
+
+    return approx.approx_distinct_apps_by_product(_audit(spark, sf_dir).current)
+
+
+def approx_review_age_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import approx
+
+    return approx.approx_review_age_percentiles(_audit(spark, sf_dir).map)
+
+
+def approx_heavy_apps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from warden.operators import approx
+
+    return approx.approx_heavy_apps(Sources(spark, sf_dir).connection_log)
+
+
+# ---------------------------------------------------------------- publishing runs
+
+def master_map_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    import os
+
+    from warden.plans import run
+    from warden.session import output_root
+
+    return run.export_master_map(_audit(spark, sf_dir).map, os.path.join(output_root(spark), "master_map"))
+
+
+def governance_full_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    import os
+
+    from warden.plans import run
+    from warden.session import output_root
+
+    return run.full_run(Sources(spark, sf_dir), os.path.join(output_root(spark), "audit"))
+
+
+def run_audit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Complete one run (appending its record) and return the whole run log."""
+    import os
+
+    from warden.plans import run
+    from warden.session import output_root
+
+    out = os.path.join(output_root(spark), "audit")
+    run.full_run(Sources(spark, sf_dir), out)
+    return run.read_run_log(spark, os.path.join(out, "run_log"))
+
+
+def incremental_map_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the whole log into the stored current state, one arrival month per batch."""
+    import os
+
+    from warden.plans import incremental
+    from warden.session import output_root
+
+    state_dir = os.path.join(output_root(spark), "connection_state")
+    return incremental.refresh_from_log(spark, Sources(spark, sf_dir).connection_log, state_dir)

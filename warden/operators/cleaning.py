@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warden.functions.dates import parse_iso_date
@@ -82,17 +82,20 @@ def connection_state_as_of(log: DataFrame, at: datetime.datetime, by_arrival: bo
     return latest_entries(eligible)
 
 
-def clean_connections(current: DataFrame, policy: Policy) -> DataFrame:
+def clean_connections(current: DataFrame, policy: Policy, as_of: Column | None = None,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Current connections with defaults, parsed review date, review age and stale flag.
 
     Status is stripped (case kept); a null becomes UNDOCUMENTED while a
     whitespace-only status becomes the empty text.  A review older than the
-    policy threshold is stale; a missing review date is not.
+    policy threshold is stale; a missing review date is not.  `as_of` may be
+    a column when rows belong to different run dates; `keep` names extra
+    columns to carry along.
     """
     status = strip(null_if_token(F.col("connection_status")))
     reviewed = parse_iso_date(null_if_token(F.col("last_reviewed")))
-    age = F.datediff(F.lit(policy.as_of), reviewed)
-    return current.select(
+    age = F.datediff(F.lit(policy.as_of) if as_of is None else as_of, reviewed)
+    return current.select(*keep,
         "connection_id", "app_id", "iam_product_id",
         F.coalesce(status, F.lit("UNDOCUMENTED")).alias("connection_status"),
         reviewed.alias("last_reviewed"),

@@ -26,7 +26,7 @@ APP_DETAIL_COLUMNS = ("app_id", "app_name", "owner", "department", "environment"
 
 
 def connection_map(conns_clean: DataFrame, apps_clean: DataFrame, products: DataFrame,
-                   **hot_options) -> DataFrame:
+                   keep: tuple[str, ...] = (), **hot_options) -> DataFrame:
     """Left join of clean connections to every inventory row of their app and to their product.
 
     Keys match exactly.  An app with k inventory rows gives k map rows per
@@ -42,7 +42,7 @@ def connection_map(conns_clean: DataFrame, apps_clean: DataFrame, products: Data
     joined = joined.join(prods, "iam_product_id", "left")
     risk = risk_range(F.col("data_sensitivity"), F.col("business_critical"), F.col("environment"),
                       F.col("is_stale"), F.col("connection_status"))
-    return joined.withColumn("risk_range", risk).select(*MAP_COLUMNS)
+    return joined.withColumn("risk_range", risk).select(*keep, *MAP_COLUMNS)
 
 
 def classify_risk(conn_map: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
-OUTPUT_DIR_CONF = "warden.output.dir"
+OUTPUT_DIR_CONF = "spark.warden.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "warden", conf: dict | None = None) -> SparkSession:
@@ -51,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for published outputs: `warden.output.dir`, else a folder beside the checkpoints."""
+    """Folder for published outputs: `spark.warden.output.dir`, else a folder beside the checkpoints."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured
