@@ -65,3 +65,17 @@ def publish(df: DataFrame, table_dir: str, tag: str | None = None) -> str:
     record = spark.createDataFrame([(version, tag, now)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(_commits_path(table_dir))
     return version
+
+
+def append_part(df: DataFrame, table_dir: str, tag: str | None = None) -> str:
+    """Add df as one more committed part of an append-only table; returns the part id."""
+    return publish(df, table_dir, tag)
+
+
+def read_parts(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Union of all committed parts of an append-only table (one folder per committed batch)."""
+    c = commits(spark, table_dir)
+    if c is None:
+        return None
+    versions = [r.version for r in c.select("version").distinct().collect()]
+    return spark.read.parquet(*[os.path.join(table_dir, f"version={v}") for v in versions])
