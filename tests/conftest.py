@@ -80,3 +80,14 @@ def _key(row):
 
 def same_rows(left: list[tuple], right: list[tuple]) -> bool:
     return sorted(left, key=_key) == sorted(right, key=_key)
+
+
+@pytest.fixture(autouse=True)
+def fresh_output_dir(request):
+    """Each test publishes into its own output folder, so stored tables never mix datasets."""
+    if "spark" not in request.fixturenames:
+        yield
+        return
+    session = request.getfixturevalue("spark")
+    session.conf.set("spark.warden.output.dir", tempfile.mkdtemp(prefix="warden-test-out-"))
+    yield

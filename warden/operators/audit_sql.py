@@ -28,7 +28,8 @@ def _iso(x: str) -> str:
             f"THEN try_cast(substr({s}, 1, 10) AS DATE) END)")
 
 
-AS_OF = "DATE '2026-03-09'"
+AS_OF_TEXT = "2026-03-09"
+AS_OF = f"DATE '{AS_OF_TEXT}'"
 
 APPS_CLEAN_CTE = f"""apps_clean AS (
   SELECT {_tok('app_id')} AS app_id, {_tok('app_name')} AS app_name,
@@ -40,18 +41,29 @@ APPS_CLEAN_CTE = f"""apps_clean AS (
          {_tok('region')} AS region, {_iso(_tok('last_updated'))} AS last_updated
   FROM app_inventory)"""
 
-CURRENT_CTE = """cur AS (
-  SELECT * FROM connection_log
+def current_cte(cutoff: str | None = None) -> str:
+    """Latest entry per connection, optionally among entries recorded up to a UTC instant."""
+    where = f"WHERE recorded_at <= TIMESTAMPTZ '{cutoff}'" if cutoff else ""
+    return f"""cur AS (
+  SELECT * FROM connection_log {where}
   QUALIFY row_number() OVER (PARTITION BY connection_id ORDER BY recorded_at DESC, log_seq DESC) = 1)"""
 
-CONNS_CLEAN_CTE = f"""conns AS (
+
+CURRENT_CTE = current_cte()
+
+
+def conns_clean_cte(as_of: str = AS_OF) -> str:
+    return f"""conns AS (
   SELECT connection_id, app_id, iam_product_id,
          coalesce({_strip(_tok('connection_status'))}, 'UNDOCUMENTED') AS connection_status,
          lr AS last_reviewed, coalesce({_tok('reviewed_by')}, 'UNKNOWN') AS reviewed_by, notes,
-         CAST({AS_OF} - lr AS INTEGER) AS days_since_review,
-         coalesce(CAST({AS_OF} - lr AS INTEGER) > 180, false) AS is_stale
+         CAST({as_of} - lr AS INTEGER) AS days_since_review,
+         coalesce(CAST({as_of} - lr AS INTEGER) > 180, false) AS is_stale
   FROM (SELECT *, {_iso(_tok('last_reviewed'))} AS lr FROM cur))"""
 
+
+CONNS_CLEAN_CTE = conns_clean_cte()
+
 MAP_CTE = f"""map0 AS (
   SELECT c.*, a.app_name, a.owner, a.department, a.environment, a.data_sensitivity,
          a.business_critical, p.product_name, p.type, p.review_cycle_days
@@ -66,9 +78,15 @@ map AS (
     ELSE 'LOW' END AS risk_range
   FROM map0)"""
 
-BASE_CTES = f"WITH {APPS_CLEAN_CTE},\n{CURRENT_CTE},\n{CONNS_CLEAN_CTE},\n{MAP_CTE}"
+def base_ctes(as_of: str = AS_OF, cutoff: str | None = None) -> str:
+    return f"WITH {APPS_CLEAN_CTE},\n{current_cte(cutoff)},\n{conns_clean_cte(as_of)},\n{MAP_CTE}"
+
 
-GAP_CTES = """profile AS (
+BASE_CTES = base_ctes()
+
+
+def gap_ctes(as_of: str = AS_OF) -> str:
+    return f"""profile AS (
   SELECT app_id, min(app_name) AS app_name,
          bool_or(data_sensitivity = 'HIGH' AND business_critical = 'Yes' AND environment = 'Production') AS high_tier,
          bool_or(data_sensitivity = 'MEDIUM') AS medium_tier
@@ -123,49 +141,14 @@ queue AS (
   SELECT coalesce(r.priority, 'MEDIUM') AS priority, g.gap_type, upper(g.risk_range) AS risk_range, g.app_id,
          g.app_name, g.detail, coalesce(r.action, 'Review and remediate within 30 days.') AS recommended_action,
          coalesce(r.owner, 'application_owner') AS responsible_owner,
-         DATE '2026-03-09' + coalesce(r.deadline_days, 30) AS deadline,
+         {as_of} + coalesce(r.deadline_days, 30) AS deadline,
          coalesce(r.deadline_days, 30) AS deadline_days,
          CASE coalesce(r.priority, 'MEDIUM') WHEN 'CRITICAL' THEN 0 WHEN 'HIGH' THEN 1 WHEN 'MEDIUM' THEN 2
               WHEN 'LOW' THEN 3 ELSE 4 END AS prank, g.blk, g.k1, g.k2
   FROM gaps g LEFT JOIN rules r ON r.gap_type = g.gap_type AND r.risk_range = upper(g.risk_range))"""
 
-FULL_CTES = f"{BASE_CTES},\n{GAP_CTES}"
-
-GAP_COLS = "gap_type, risk_range, app_id, app_name, detail, recommended_action"
-QUEUE_COLS = ("priority, gap_type, risk_range, app_id, app_name, detail, recommended_action, "
-              "responsible_owner, deadline, deadline_days")
 
-CLEAN_APPLICATIONS_SQL = f"WITH {APPS_CLEAN_CTE} SELECT * FROM apps_clean"
-CURRENT_CONNECTIONS_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur"
-DEDUPE_CONNECTION_LOG_SQL = "SELECT DISTINCT * FROM connection_log"
-CLEAN_CONNECTIONS_SQL = f"WITH {CURRENT_CTE},\n{CONNS_CLEAN_CTE} SELECT * FROM conns"
-CONNECTION_MAP_SQL = f"""{BASE_CTES}
-SELECT connection_id, app_id, iam_product_id, connection_status, last_reviewed, reviewed_by, notes,
-       days_since_review, is_stale, app_name, owner, department, environment, data_sensitivity,
-       business_critical, product_name, type, review_cycle_days, risk_range FROM map"""
-CLASSIFY_RISK_SQL = f"{BASE_CTES} SELECT connection_id, app_id, risk_range FROM map"
-REQUIRED_PRODUCTS_SQL = f"{FULL_CTES} SELECT app_id, tier, product_id FROM required"
-MISSING_CONNECTIONS_SQL = f"{FULL_CTES} SELECT app_id, tier, product_id FROM missing"
-GAP_MISSING_HIGH_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM g_missing WHERE risk_range = 'HIGH'"
-GAP_MISSING_MEDIUM_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM g_missing WHERE risk_range = 'MEDIUM'"
-GAP_STALE_REVIEW_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM g_stale"
-GAP_UNDOCUMENTED_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM g_undoc"
-GAP_UNKNOWN_OWNER_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM g_owner"
-GAP_MISSING_REVIEW_DATE_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM g_review"
-GOVERNANCE_GAPS_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM gaps"
-REMEDIATION_QUEUE_SQL = f"{FULL_CTES} SELECT {QUEUE_COLS} FROM queue ORDER BY prank, deadline_days, blk, k1, k2"
-TOP_REMEDIATIONS_SQL = f"""{FULL_CTES}
-SELECT CAST(row_number() OVER (ORDER BY prank, deadline_days, blk, k1, k2) AS INTEGER) AS position, {QUEUE_COLS}
-FROM queue ORDER BY prank, deadline_days, blk, k1, k2 LIMIT 20"""
-CRITICAL_TICKET_KEYS_SQL = f"""{FULL_CTES}
-SELECT responsible_owner AS assignee_role, app_id, gap_type, detail, recommended_action AS action, deadline AS due
-FROM queue WHERE priority = 'CRITICAL'"""
-
-DEPARTMENT_APP_STATS_SQL = f"""WITH {APPS_CLEAN_CTE}
-SELECT department, count(app_id) AS total_apps,
-       count(CASE WHEN data_sensitivity = 'HIGH' THEN 1 END) AS high_sensitivity_apps,
-       count(CASE WHEN business_critical = 'Yes' THEN 1 END) AS critical_apps
-FROM apps_clean GROUP BY department"""
+GAP_CTES = gap_ctes()
 
 _CONN_STATS = """SELECT department, count(connection_id) AS total_connections,
        count(CASE WHEN upper(connection_status) = 'ACTIVE' THEN 1 END) AS active_connections,
@@ -178,8 +161,7 @@ FROM map WHERE department IS NOT NULL GROUP BY department"""
 
 DEPARTMENT_CONNECTION_STATS_SQL = f"{BASE_CTES} {_CONN_STATS}"
 
-SCORECARD_CTES = f"""{BASE_CTES},
-app_stats AS (
+SCORECARD_ONLY_CTES = f"""app_stats AS (
   SELECT department, count(app_id) AS total_apps,
          count(CASE WHEN data_sensitivity = 'HIGH' THEN 1 END) AS high_sensitivity_apps,
          count(CASE WHEN business_critical = 'Yes' THEN 1 END) AS critical_apps
@@ -206,6 +188,53 @@ scorecard AS (
     WHEN coverage_pct >= 95 AND stale_connections = 0 THEN 'COMPLIANT'
     ELSE 'MONITOR' END AS risk_rating FROM sc1)"""
 
+
+def all_ctes(as_of: str = AS_OF, cutoff: str | None = None) -> str:
+    """Every intermediate result of the audit, as of a run date and a state cutoff."""
+    return f"{base_ctes(as_of, cutoff)},\n{gap_ctes(as_of)},\n{SCORECARD_ONLY_CTES}"
+
+
+FULL_CTES = all_ctes()
+SCORECARD_CTES = FULL_CTES
+
+
+GAP_COLS = "gap_type, risk_range, app_id, app_name, detail, recommended_action"
+QUEUE_COLS = ("priority, gap_type, risk_range, app_id, app_name, detail, recommended_action, "
+              "responsible_owner, deadline, deadline_days")
+
+CLEAN_APPLICATIONS_SQL = f"WITH {APPS_CLEAN_CTE} SELECT * FROM apps_clean"
+CURRENT_CONNECTIONS_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur"
+DEDUPE_CONNECTION_LOG_SQL = "SELECT DISTINCT * FROM connection_log"
+CLEAN_CONNECTIONS_SQL = f"WITH {CURRENT_CTE},\n{CONNS_CLEAN_CTE} SELECT * FROM conns"
+CONNECTION_MAP_SQL = f"""{BASE_CTES}
+SELECT connection_id, app_id, iam_product_id, connection_status, last_reviewed, reviewed_by, notes,
+       days_since_review, is_stale, app_name, owner, department, environment, data_sensitivity,
+       business_critical, product_name, type, review_cycle_days, risk_range FROM map"""
+CLASSIFY_RISK_SQL = f"{BASE_CTES} SELECT connection_id, app_id, risk_range FROM map"
+REQUIRED_PRODUCTS_SQL = f"{FULL_CTES} SELECT app_id, tier, product_id FROM required"
+MISSING_CONNECTIONS_SQL = f"{FULL_CTES} SELECT app_id, tier, product_id FROM missing"
+GAP_MISSING_HIGH_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM g_missing WHERE risk_range = 'HIGH'"
+GAP_MISSING_MEDIUM_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM g_missing WHERE risk_range = 'MEDIUM'"
+GAP_STALE_REVIEW_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM g_stale"
+GAP_UNDOCUMENTED_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM g_undoc"
+GAP_UNKNOWN_OWNER_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM g_owner"
+GAP_MISSING_REVIEW_DATE_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM g_review"
+GOVERNANCE_GAPS_SQL = f"{FULL_CTES} SELECT {GAP_COLS} FROM gaps"
+REMEDIATION_QUEUE_SQL = f"{FULL_CTES} SELECT {QUEUE_COLS} FROM queue ORDER BY prank, deadline_days, blk, k1, k2"
+TOP_REMEDIATIONS_SQL = f"""{FULL_CTES}
+SELECT CAST(row_number() OVER (ORDER BY prank, deadline_days, blk, k1, k2) AS INTEGER) AS position, {QUEUE_COLS}
+FROM queue ORDER BY prank, deadline_days, blk, k1, k2 LIMIT 20"""
+CRITICAL_TICKET_KEYS_SQL = f"""{FULL_CTES}
+SELECT responsible_owner AS assignee_role, app_id, gap_type, detail, recommended_action AS action, deadline AS due
+FROM queue WHERE priority = 'CRITICAL'"""
+
+DEPARTMENT_APP_STATS_SQL = f"""WITH {APPS_CLEAN_CTE}
+SELECT department, count(app_id) AS total_apps,
+       count(CASE WHEN data_sensitivity = 'HIGH' THEN 1 END) AS high_sensitivity_apps,
+       count(CASE WHEN business_critical = 'Yes' THEN 1 END) AS critical_apps
+FROM apps_clean GROUP BY department"""
+
+
 DEPARTMENT_SCORECARD_SQL = f"""{SCORECARD_CTES}
 SELECT * FROM scorecard ORDER BY risk_rating, high_sensitivity_apps DESC, department"""
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Writer and reader options: RFC 4180 quoting with doubled quotes, no
-# whitespace trimming, quoted line breaks, and null (unquoted empty field)
-# kept distinct from the empty text (quoted "").
+# whitespace trimming, quoted line breaks, UTF-8, and null written as the
+# marker \N so that it stays distinct from the empty text (written "").
+NULL_MARKER = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -15,8 +16,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL_MARKER,
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
