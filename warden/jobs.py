@@ -160,7 +160,8 @@ def validate_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     from warden.session import output_root
 
     s = Sources(spark, sf_dir)
-    report = quality.validate_sources(s.app_inventory, s.connection_log, s.iam_products, Policy())
+    a = Audit(s)
+    report = quality.validate_sources(s.app_inventory, s.connection_log, s.iam_products, a.policy, a.hot_apps)
     path = os.path.join(output_root(spark), "quarantine")
     report.write.mode("overwrite").partitionBy("issue").parquet(path)
     return spark.read.parquet(path).select("source", "record_id", "log_seq", "issue", "rows")
@@ -170,7 +171,7 @@ def orphan_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
     from warden.operators import quality
 
     a = _audit(spark, sf_dir)
-    return quality.orphan_connections(a.current, a.sources.app_inventory, a.sources.iam_products)
+    return quality.orphan_connections(a.current, a.sources.app_inventory, a.sources.iam_products, a.hot_apps)
 
 
 def duplicate_connection_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -311,7 +312,7 @@ def gaps_by_department(spark: SparkSession, sf_dir: str) -> DataFrame:
     from warden.session import output_root
 
     a = _audit(spark, sf_dir)
-    split = reports.gaps_by_department(a.gaps, a.profile)
+    split = reports.gaps_by_department(a.gaps, a.profile, a.hot_apps)
     path = os.path.join(output_root(spark), "gaps_by_department")
     split.write.mode("overwrite").partitionBy("department").parquet(path)
     return spark.read.parquet(path).select(*split.columns)
@@ -325,7 +326,7 @@ def queue_by_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
     from warden.session import output_root
 
     a = _audit(spark, sf_dir)
-    split = reports.queue_by_owner(a.queue_ordered, a.profile)
+    split = reports.queue_by_owner(a.queue_ordered, a.profile, a.hot_apps)
     path = os.path.join(output_root(spark), "queue_by_owner")
     split.write.mode("overwrite").partitionBy("responsible_owner").parquet(path)
     return spark.read.parquet(path).select(*split.columns)
@@ -449,7 +450,7 @@ def scorecard_history(spark: SparkSession, sf_dir: str, from_month=None, to_mont
     from_month = from_month or datetime.date(2025, 4, 1)
     a = _audit(spark, sf_dir)
     return history.scorecard_history(a.sources.connection_log, a.apps, a.sources.iam_products, a.policy,
-                                     from_month, to_month)
+                                     from_month, to_month, a.hot_apps)
 
 
 def _gaps_at(spark: SparkSession, sf_dir: str, day) -> DataFrame:

@@ -53,7 +53,7 @@ def months_between(from_month: datetime.date, to_month: datetime.date) -> int:
 
 
 def scorecard_history(log: DataFrame, apps_clean: DataFrame, products: DataFrame, policy: Policy,
-                      from_month: datetime.date, to_month: datetime.date, **hot_options) -> DataFrame:
+                      from_month: datetime.date, to_month: datetime.date, hot=None) -> DataFrame:
     """Department scorecards at every month end from from_month to to_month.
 
     All months are computed in one job: connection states are exploded per
@@ -64,7 +64,7 @@ def scorecard_history(log: DataFrame, apps_clean: DataFrame, products: DataFrame
     n = months_between(from_month, to_month)
     states = month_end_states(log, from_month, n)
     conns = cleaning.clean_connections(states, policy, as_of=F.col("as_of"), keep=("as_of",))
-    cmap = mapping.connection_map(conns, apps_clean, products, keep=("as_of",), **hot_options)
+    cmap = mapping.connection_map(conns, apps_clean, products, keep=("as_of",), hot=hot)
     status = F.upper(F.col("connection_status"))
     conn_stats = cmap.filter(F.col("department").isNotNull()).groupBy("as_of", "department").agg(
         F.count("connection_id").alias("total_connections"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warden.functions.rules import risk_range
-from warden.operators.skew import salted_join
+from warden.operators.skew import HotKeys, salted_join
 
 MAP_COLUMNS = (
     "connection_id", "app_id", "iam_product_id", "connection_status", "last_reviewed", "reviewed_by",
@@ -26,7 +26,7 @@ APP_DETAIL_COLUMNS = ("app_id", "app_name", "owner", "department", "environment"
 
 
 def connection_map(conns_clean: DataFrame, apps_clean: DataFrame, products: DataFrame,
-                   keep: tuple[str, ...] = (), **hot_options) -> DataFrame:
+                   keep: tuple[str, ...] = (), hot: HotKeys | None = None) -> DataFrame:
     """Left join of clean connections to every inventory row of their app and to their product.
 
     Keys match exactly.  An app with k inventory rows gives k map rows per
@@ -36,7 +36,7 @@ def connection_map(conns_clean: DataFrame, apps_clean: DataFrame, products: Data
     measured size.
     """
     apps = apps_clean.select(*APP_DETAIL_COLUMNS)
-    joined = salted_join(conns_clean, apps, "app_id", spread_col="connection_id", how="left", **hot_options)
+    joined = salted_join(conns_clean, apps, "app_id", spread_col="connection_id", how="left", hot=hot)
     prods = products.select(
         F.col("product_id").alias("iam_product_id"), "product_name", "type", "review_cycle_days")
     joined = joined.join(prods, "iam_product_id", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from warden.functions.dates import parse_iso_date, whole_seconds_between
 from warden.functions.text import norm_upper, null_if_token, strip
 from warden.operators.cleaning import latest_entries
-from warden.operators.skew import salted_join
+from warden.operators.skew import HotKeys, salted_join
 from warden.policy import Policy
 
 ISSUE_COLUMNS = ("source", "record_id", "log_seq", "issue", "rows")
@@ -45,7 +45,7 @@ def inventory_issues(apps_raw: DataFrame) -> DataFrame:
 
 
 def log_issues(log: DataFrame, apps_raw: DataFrame, products: DataFrame, policy: Policy,
-               **hot_options) -> DataFrame:
+               hot: HotKeys | None = None) -> DataFrame:
     """DUPLICATE_ROW, BAD_DATE, FUTURE_DATE, UNKNOWN_APP and UNKNOWN_PRODUCT entries of the log."""
     entries = log.groupBy("log_seq").agg(
         F.count(F.lit(1)).alias("_n"), F.first("connection_id").alias("connection_id"),
@@ -54,7 +54,7 @@ def log_issues(log: DataFrame, apps_raw: DataFrame, products: DataFrame, policy:
     known_apps = apps_raw.select("app_id").distinct().withColumn("_app_known", F.lit(True))
     known_products = products.select(F.col("product_id").alias("iam_product_id")).distinct() \
         .withColumn("_product_known", F.lit(True))
-    checked = salted_join(entries, known_apps, "app_id", spread_col="log_seq", how="left", **hot_options) \
+    checked = salted_join(entries, known_apps, "app_id", spread_col="log_seq", how="left", hot=hot) \
         .join(known_products, "iam_product_id", "left")
     reviewed_text = null_if_token(F.col("last_reviewed"))
     reviewed = parse_iso_date(reviewed_text)
@@ -73,18 +73,19 @@ def log_issues(log: DataFrame, apps_raw: DataFrame, products: DataFrame, policy:
 
 
 def validate_sources(apps_raw: DataFrame, log: DataFrame, products: DataFrame, policy: Policy,
-                     **hot_options) -> DataFrame:
+                     hot: HotKeys | None = None) -> DataFrame:
     """Quarantine report: one row per (source, record, log_seq, issue) with the rows affected."""
-    return inventory_issues(apps_raw).unionByName(log_issues(log, apps_raw, products, policy, **hot_options))
+    return inventory_issues(apps_raw).unionByName(log_issues(log, apps_raw, products, policy, hot))
 
 
-def orphan_connections(current: DataFrame, apps_raw: DataFrame, products: DataFrame, **hot_options) -> DataFrame:
+def orphan_connections(current: DataFrame, apps_raw: DataFrame, products: DataFrame,
+                       hot: HotKeys | None = None) -> DataFrame:
     """Current links to an application or product id unknown to the inventory or registry."""
     known_apps = apps_raw.select("app_id").distinct().withColumn("_app", F.lit(True))
     known_products = products.select(F.col("product_id").alias("iam_product_id")).distinct() \
         .withColumn("_product", F.lit(True))
     flagged = salted_join(current.select("connection_id", "app_id", "iam_product_id"), known_apps, "app_id",
-                          spread_col="connection_id", how="left", **hot_options) \
+                          spread_col="connection_id", how="left", hot=hot) \
         .join(known_products, "iam_product_id", "left")
     return flagged.select(
         "connection_id", "app_id", "iam_product_id", F.col("_app").isNull().alias("unknown_app"),

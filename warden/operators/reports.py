@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from warden.functions.dates import iso_week_start
 from warden.functions.rules import sensitivity_band
 from warden.functions.text import norm_upper, null_if_token, strip
-from warden.operators.skew import salted_join
+from warden.operators.skew import HotKeys, salted_join
 from warden.policy import Policy
 
 SUMMARY_KEYS = ("app_id", "app_name", "department", "data_sensitivity", "business_critical", "owner")
@@ -204,18 +204,18 @@ def owner_portfolio(apps_clean: DataFrame, profile: DataFrame, queue: DataFrame)
         F.coalesce(F.sum("critical_items"), F.lit(0)).cast("bigint").alias("critical_items"))
 
 
-def gaps_by_department(gaps: DataFrame, profile: DataFrame, **hot_options) -> DataFrame:
+def gaps_by_department(gaps: DataFrame, profile: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Findings with the department of their application (UNKNOWN for unknown apps)."""
     depts = profile.select("app_id", F.col("department").alias("_dept"))
-    joined = salted_join(gaps, depts, "app_id", spread_col="detail", how="left", **hot_options)
+    joined = salted_join(gaps, depts, "app_id", spread_col="detail", how="left", hot=hot)
     return joined.select(F.coalesce(F.col("_dept"), F.lit("UNKNOWN")).alias("department"),
                          "gap_type", "risk_range", "app_id", "app_name", "detail", "recommended_action")
 
 
-def queue_by_owner(queue: DataFrame, profile: DataFrame, **hot_options) -> DataFrame:
+def queue_by_owner(queue: DataFrame, profile: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Queue items with the owner and department of their application."""
     people = profile.select("app_id", F.col("owner").alias("_owner"), F.col("department").alias("_dept"))
-    joined = salted_join(queue, people, "app_id", spread_col="detail", how="left", **hot_options)
+    joined = salted_join(queue, people, "app_id", spread_col="detail", how="left", hot=hot)
     return joined.select(
         "responsible_owner", F.coalesce(F.col("_owner"), F.lit("UNKNOWN")).alias("app_owner"),
         F.coalesce(F.col("_dept"), F.lit("UNKNOWN")).alias("department"),

@@ -2,10 +2,12 @@
 
 The connection log is dominated by a few shared applications; a plain
 shuffle join would send all of a hot application's rows to one task.  The
-join below finds the hot keys of the large side (their number is bounded by
-1 / min_share, so the hot-key table is safe to broadcast), spreads each hot
-key's rows over several salt buckets and replicates only the matching rows of
-the other side into those buckets.  Cold keys join as usual.
+hot keys are found once, from a one-column aggregate of the raw log: a key
+is hot when it holds at least min_share of the rows (so at most 1 /
+min_share keys qualify, whatever the data size) and at least min_rows rows.
+The join then spreads each hot key's rows over several salt buckets and
+replicates only the matching rows of the other side into those buckets.
+Cold keys join as usual, and with no hot key the join is a plain join.
 """
 
 from __future__ import annotations
@@ -17,27 +19,27 @@ HOT_MIN_SHARE = 0.001
 HOT_MIN_ROWS = 200_000
 MAX_SALTS = 2048
 
+HotKeys = list[tuple[str, int]]
 
-def hot_keys(df: DataFrame, key: str, *, min_share: float = HOT_MIN_SHARE,
-             min_rows: int = HOT_MIN_ROWS, max_salts: int = MAX_SALTS) -> DataFrame:
-    """Keys holding at least min_share of df's rows and at least min_rows rows.
 
-    Returns (key, _salts) with the number of salt buckets for each hot key.
-    At most 1 / min_share keys qualify, whatever the size of df.
+def find_hot_keys(df: DataFrame, key: str, *, min_share: float = HOT_MIN_SHARE, min_rows: int = HOT_MIN_ROWS,
+                  max_salts: int = MAX_SALTS) -> HotKeys:
+    """(key, salt buckets) of the hot keys of df.
+
+    Reads only the key column; the result has at most 1 / min_share rows and
+    is the only thing brought to the driver.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = df.select(F.count(F.lit(1))).scalar()
-    salts = F.least(F.lit(max_salts), F.ceil(F.col("_n") / F.lit(min_rows))).cast("int")
-    return (
-        counts.filter(F.col(key).isNotNull() & (F.col("_n") >= total * F.lit(min_share))
-                      & (F.col("_n") >= F.lit(min_rows)))
-        .select(key, F.greatest(salts, F.lit(2)).alias("_salts"))
-    )
+    salts = F.greatest(F.lit(2), F.least(F.lit(max_salts), F.ceil(F.col("_n") / F.lit(min_rows)))).cast("int")
+    hot = counts.filter(F.col(key).isNotNull() & (F.col("_n") >= total * F.lit(min_share))
+                        & (F.col("_n") >= F.lit(min_rows))).select(key, salts.alias("_salts"))
+    return [(r[0], int(r[1])) for r in hot.collect()]
 
 
 def salted_join(big: DataFrame, other: DataFrame, key: str, spread_col: str, how: str = "left",
-                **hot_options) -> DataFrame:
-    """Equi-join big with other on key ('inner' or 'left' from big's side).
+                hot: HotKeys | None = None) -> DataFrame:
+    """Equi-join big with other on key ('inner' or 'left' from big's side), salting hot keys.
 
     Rows of a hot key of big are spread over its salt buckets by a hash of
     spread_col; the rows of other with that key are replicated into each
@@ -45,14 +47,17 @@ def salted_join(big: DataFrame, other: DataFrame, key: str, spread_col: str, how
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
-    hot = F.broadcast(hot_keys(big, key, **hot_options))
+    if not hot:
+        return big.join(other, key, how)
+    spark = big.sparkSession
+    hot_df = F.broadcast(spark.createDataFrame(hot, f"{key} string, _salts int"))
     salted_big = (
-        big.join(hot, key, "left")
+        big.join(hot_df, key, "left")
         .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                     .otherwise(F.pmod(F.xxhash64(F.col(spread_col)), F.col("_salts")).cast("int")))
         .drop("_salts")
     )
     buckets = F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
         F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted_other = other.join(hot, key, "left").withColumn("_salt", F.explode(buckets)).drop("_salts")
+    salted_other = other.join(hot_df, key, "left").withColumn("_salt", F.explode(buckets)).drop("_salts")
     return salted_big.join(salted_other, [key, "_salt"], how).drop("_salt")

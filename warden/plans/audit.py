@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from warden.operators import cleaning, gaps, mapping, remediation, scorecard
+from warden.operators.skew import HotKeys, find_hot_keys
 from warden.policy import Policy
 from warden.sources.tables import Sources
 
@@ -25,6 +26,11 @@ class Audit:
         self._current = current
         self.hot_options = hot_options or {}
 
+    @cached_property
+    def hot_apps(self) -> HotKeys:
+        """Applications holding a large share of the log; salted in every join keyed by app_id."""
+        return find_hot_keys(self.sources.connection_log, "app_id", **self.hot_options)
+
     @cached_property
     def apps(self) -> DataFrame:
         return cleaning.clean_applications(self.sources.app_inventory)
@@ -45,7 +51,7 @@ class Audit:
 
     @cached_property
     def map(self) -> DataFrame:
-        return mapping.connection_map(self.connections, self.apps, self.sources.iam_products, **self.hot_options)
+        return mapping.connection_map(self.connections, self.apps, self.sources.iam_products, hot=self.hot_apps)
 
     @cached_property
     def required(self) -> DataFrame:

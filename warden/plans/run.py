@@ -41,7 +41,7 @@ def read_run_log(spark: SparkSession, run_log_dir: str) -> DataFrame:
 
 
 def full_run(sources: Sources, out_dir: str, policy: Policy | None = None, check_rules: bool = True,
-             **hot_options) -> DataFrame:
+             hot_options: dict | None = None) -> DataFrame:
     """Run the whole audit and publish map, gaps, scorecard and queue under out_dir.
 
     The connection map is checkpointed to the cluster's checkpoint folder:
