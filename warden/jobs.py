@@ -21,6 +21,11 @@ def _audit(spark: SparkSession, sf_dir: str, policy: Policy | None = None) -> Au
     return Audit(Sources(spark, sf_dir), policy)
 
 
+def _shared_audit(spark: SparkSession, sf_dir: str, policy: Policy | None = None) -> Audit:
+    """An audit whose map is checkpointed, for jobs that read the map more than once."""
+    return Audit(Sources(spark, sf_dir), policy, materialize_map=True)
+
+
 # ---------------------------------------------------------------- cleaning and state
 
 def clean_applications(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,7 +93,7 @@ def gap_undocumented(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def gap_unknown_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
-    a = _audit(spark, sf_dir)
+    a = _shared_audit(spark, sf_dir)
     return gaps.public(gaps.unknown_owner_gap_rows(a.map, a.profile))
 
 
@@ -97,19 +102,19 @@ def gap_missing_review_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def governance_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _audit(spark, sf_dir).gaps
+    return _shared_audit(spark, sf_dir).gaps
 
 
 def remediation_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _audit(spark, sf_dir).queue
+    return _shared_audit(spark, sf_dir).queue
 
 
 def top_remediations(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFrame:
-    return remediation.top_items(_audit(spark, sf_dir).queue_ordered, k)
+    return remediation.top_items(_shared_audit(spark, sf_dir).queue_ordered, k)
 
 
 def critical_ticket_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return remediation.critical_tickets(_audit(spark, sf_dir).queue_ordered)
+    return remediation.critical_tickets(_shared_audit(spark, sf_dir).queue_ordered)
 
 
 # ---------------------------------------------------------------- scorecards
@@ -123,11 +128,11 @@ def department_connection_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def department_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return scorecard.ordered_scorecard(_audit(spark, sf_dir).scorecard)
+    return scorecard.ordered_scorecard(_shared_audit(spark, sf_dir).scorecard)
 
 
 def coverage_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return scorecard.coverage_bands(_audit(spark, sf_dir).scorecard)
+    return scorecard.coverage_bands(_shared_audit(spark, sf_dir).scorecard)
 
 
 # ---------------------------------------------------------------- sources and quality
@@ -223,7 +228,7 @@ def app_status_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def governance_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     from warden.operators import reports
 
-    a = _audit(spark, sf_dir)
+    a = _shared_audit(spark, sf_dir)
     return reports.governance_kpis(a.apps, a.map, a.gaps, a.queue_ordered, a.scorecard)
 
 
@@ -293,14 +298,14 @@ def review_activity_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 def high_tier_exposure_top(spark: SparkSession, sf_dir: str, k: int = 50) -> DataFrame:
     from warden.operators import reports
 
-    a = _audit(spark, sf_dir)
+    a = _shared_audit(spark, sf_dir)
     return reports.high_tier_exposure_top(a.profile, a.queue_ordered, k)
 
 
 def owner_portfolio(spark: SparkSession, sf_dir: str) -> DataFrame:
     from warden.operators import reports
 
-    a = _audit(spark, sf_dir)
+    a = _shared_audit(spark, sf_dir)
     return reports.owner_portfolio(a.apps, a.profile, a.queue_ordered)
 
 
@@ -311,7 +316,7 @@ def gaps_by_department(spark: SparkSession, sf_dir: str) -> DataFrame:
     from warden.operators import reports
     from warden.session import output_root
 
-    a = _audit(spark, sf_dir)
+    a = _shared_audit(spark, sf_dir)
     split = reports.gaps_by_department(a.gaps, a.profile, a.hot_apps)
     path = os.path.join(output_root(spark), "gaps_by_department")
     split.write.mode("overwrite").partitionBy("department").parquet(path)
@@ -325,7 +330,7 @@ def queue_by_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
     from warden.operators import reports
     from warden.session import output_root
 
-    a = _audit(spark, sf_dir)
+    a = _shared_audit(spark, sf_dir)
     split = reports.queue_by_owner(a.queue_ordered, a.profile, a.hot_apps)
     path = os.path.join(output_root(spark), "queue_by_owner")
     split.write.mode("overwrite").partitionBy("responsible_owner").parquet(path)
@@ -335,7 +340,7 @@ def queue_by_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
 def department_full_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     from warden.operators import reports
 
-    a = _audit(spark, sf_dir)
+    a = _shared_audit(spark, sf_dir)
     return reports.department_full_coverage(a.apps, a.gaps)
 
 

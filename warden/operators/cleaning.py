@@ -55,12 +55,12 @@ def dedupe_log(log: DataFrame) -> DataFrame:
 def latest_entries(log: DataFrame) -> DataFrame:
     """The entry with the greatest (recorded_at, log_seq) of every connection_id.
 
-    A hash aggregate with map-side combining: arrival order and exact
-    repeats do not matter, and no sort is needed.
+    One aggregation keyed by connection_id with map-side combining; arrival
+    order and exact repeats do not matter.  (recorded_at, log_seq) is unique
+    per entry, so the choice is deterministic.
     """
-    rest = [c for c in LOG_COLUMNS if c not in ("connection_id", "recorded_at", "log_seq")]
-    latest = log.groupBy("connection_id").agg(
-        F.max(F.struct("recorded_at", "log_seq", *rest)).alias("_e"))
+    values = F.struct(*[c for c in LOG_COLUMNS if c != "connection_id"])
+    latest = log.groupBy("connection_id").agg(F.max_by(values, F.struct("recorded_at", "log_seq")).alias("_e"))
     return latest.select("connection_id", *[F.col(f"_e.{c}").alias(c) for c in LOG_COLUMNS[1:]])
 
 

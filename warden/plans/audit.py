@@ -20,11 +20,12 @@ from warden.sources.tables import Sources
 
 class Audit:
     def __init__(self, sources: Sources, policy: Policy | None = None, *, current: DataFrame | None = None,
-                 hot_options: dict | None = None):
+                 hot_options: dict | None = None, materialize_map: bool = False):
         self.sources = sources
         self.policy = policy or Policy()
         self._current = current
         self.hot_options = hot_options or {}
+        self.materialize_map = materialize_map
 
     @cached_property
     def hot_apps(self) -> HotKeys:
@@ -51,7 +52,18 @@ class Audit:
 
     @cached_property
     def map(self) -> DataFrame:
-        return mapping.connection_map(self.connections, self.apps, self.sources.iam_products, hot=self.hot_apps)
+        """The connection map; with materialize_map, checkpointed once to the shared checkpoint folder.
+
+        Materializing pays one write of the map and saves recomputing the
+        log reduction and joins for every consumer of the map in a job.
+        """
+        m = mapping.connection_map(self.connections, self.apps, self.sources.iam_products, hot=self.hot_apps)
+        if not self.materialize_map:
+            return m
+        from warden.session import checkpoint_root
+
+        checkpoint_root(self.sources.spark)
+        return m.checkpoint(eager=True)
 
     @cached_property
     def required(self) -> DataFrame:
@@ -63,7 +75,8 @@ class Audit:
 
     @cached_property
     def gaps_ordered(self) -> DataFrame:
-        return gaps.gaps_with_order(self.map, self.profile, self.current, self.policy)
+        links = self.map if self.materialize_map else self.current
+        return gaps.gaps_with_order(self.map, self.profile, links, self.policy)
 
     @cached_property
     def gaps(self) -> DataFrame:
