@@ -52,15 +52,10 @@ def full_run(sources: Sources, out_dir: str, policy: Policy | None = None, check
     spark = sources.spark
     policy = policy or Policy()
     run_ts = datetime.datetime.now(datetime.timezone.utc)
-    audit = Audit(sources, policy, hot_options=hot_options)
+    audit = Audit(sources, policy, hot_options=hot_options, materialize_map=True)
     if check_rules:
         quality.assert_rules_ok(quality.remediation_rule_check(sources.remediation_rules))
-
-    from warden.session import checkpoint_root
-
-    checkpoint_root(spark)
-    conn_map = audit.map.checkpoint(eager=True)
-    audit.__dict__["map"] = conn_map
+    conn_map = audit.map
 
     paths = {name: os.path.join(out_dir, name) for name in OUTPUTS}
     write_csv(mapping.master_map(conn_map), paths["master_map"], order_by="connection_id")
