@@ -56,6 +56,13 @@ class Sources:
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = {}
 
+    def with_tables(self, **tables: DataFrame) -> "Sources":
+        """A copy whose named tables are replaced by the given DataFrames."""
+        other = Sources(self.spark, self.base_dir)
+        other._cache.update(self._cache)
+        other._cache.update(tables)
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

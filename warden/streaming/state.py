@@ -40,7 +40,7 @@ def maintain(spark: SparkSession, landing_dir: str, root: str, derive) -> None:
         incremental.merge_batch(spark, state_dir, batch, tag)
         state = versioned.read_latest(spark, state_dir)
         if state is not None:
-            derive(state, tag)
+            derive(state, batch, tag)
 
     q = (read_log_stream(spark, landing_dir).writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start())
@@ -52,7 +52,7 @@ def connection_map_stream(spark: SparkSession, landing_dir: str, static: Sources
     """Maintain the connection map from the log stream; returns the maintained map."""
     map_dir = os.path.join(root, "map")
 
-    def derive(state: DataFrame, tag: str) -> None:
+    def derive(state: DataFrame, batch: DataFrame, tag: str) -> None:
         if tag in versioned.committed_tags(spark, map_dir):
             return
         m = Audit(static, policy, current=state).map.select(*STREAM_MAP_COLUMNS)
@@ -66,22 +66,42 @@ def remediation_feed_stream(spark: SparkSession, landing_dir: str, static: Sourc
                             policy: Policy | None = None) -> DataFrame:
     """Maintain the remediation queue from the log stream and emit newly detected items.
 
-    After each micro-batch the queue is recomputed over the stored state
-    (absence-based findings need the whole state) and published; finding
-    keys not yet in the feed are appended to it.  Returns the final queue.
+    Every finding belongs to one application, so after each micro-batch the
+    findings of the applications the batch touched are recomputed from the
+    stored state (absence-based ones included) and replace those
+    applications' rows in the stored queue; the rest is carried over.
+    Recomputed finding keys not yet in the feed are appended to it.  Returns
+    the final queue.
     """
     queue_dir, feed_dir = os.path.join(root, "queue"), os.path.join(root, "feed")
 
-    def derive(state: DataFrame, tag: str) -> None:
-        if tag not in versioned.committed_tags(spark, queue_dir):
+    hot = Audit(static, policy).hot_apps
+
+    def derive(state: DataFrame, batch: DataFrame, tag: str) -> None:
+        previous = versioned.read_latest(spark, queue_dir)
+        touched = batch.select("app_id").distinct()
+        if previous is None:
+            # First batch: every application, including those that have no links yet.
             a = Audit(static, policy, current=state)
-            versioned.publish(remediation.ordered_queue(a.queue_ordered), queue_dir, tag=tag)
+        else:
+            # Findings partition by application: only the applications of this batch can change.
+            local = static.with_tables(app_inventory=static.app_inventory.join(touched, "app_id", "left_semi"))
+            a = Audit(local, policy, current=state.join(touched, "app_id", "left_semi"))
+        a.__dict__["hot_apps"] = hot
+        changed = remediation.ordered_queue(a.queue_ordered).checkpoint()
+        if tag not in versioned.committed_tags(spark, queue_dir):
+            kept = None if previous is None else previous.join(touched, "app_id", "left_anti")
+            queue = changed if kept is None else kept.select(*changed.columns).unionByName(changed)
+            versioned.publish(queue, queue_dir, tag=tag)
         if tag in versioned.committed_tags(spark, feed_dir):
             return
-        queue = versioned.read_latest(spark, queue_dir)
         emitted = versioned.read_parts(spark, feed_dir)
-        fresh = queue if emitted is None else queue.join(emitted.select(*FINDING_KEY), list(FINDING_KEY), "left_anti")
-        versioned.append_part(fresh.select(*queue.columns).withColumn("emitted_in", F.lit(tag)), feed_dir, tag=tag)
+        if emitted is None:
+            # Nothing emitted yet: every item of the stored queue is new.
+            fresh = versioned.read_latest(spark, queue_dir)
+        else:
+            fresh = changed.join(emitted.select(*FINDING_KEY), list(FINDING_KEY), "left_anti")
+        versioned.append_part(fresh.select(*changed.columns).withColumn("emitted_in", F.lit(tag)), feed_dir, tag=tag)
 
     maintain(spark, landing_dir, root, derive)
     return versioned.read_latest(spark, queue_dir)
