@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the audit relies on: adaptive execution (partition coalescing,
 # skew-join splitting, runtime broadcast of small sides) and UTC as the
@@ -31,28 +32,40 @@ def build_session(master: str | None = None, app_name: str = "warden", conf: dic
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by spark.checkpoint.dir.
+    """The shared checkpoint folder named by spark.checkpoint.dir, registered with the session.
 
-    Only when the session names none (a local run) is a fresh folder made
-    and registered as the session's checkpoint directory.
+    Only a session with a local master may do without one; it gets a fresh
+    temporary folder. On a cluster executors could not read such a folder, so
+    the missing setting is an error.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        if current is None:
+            context.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext.getCheckpointDir()
     if current:
-        return os.path.dirname(current.replace("file:", "", 1))
+        return os.path.dirname(current)
+    if not context.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="warden-checkpoint-")
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     return local
 
 
 def output_root(spark: SparkSession) -> str:
     """Folder for published outputs: `spark.warden.output.dir`, else a folder beside the checkpoints."""
-    configured = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if configured:
-        return configured
-    return os.path.join(checkpoint_root(spark), "warden-output")
+    root = checkpoint_root(spark)
+    return spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(root, "warden-output")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet into a new folder on the shared storage and read it back.
+
+    This cuts the lineage like a checkpoint, and readers still prune columns.
+    A lost executor costs nothing: the files do not live on it.
+    """
+    path = os.path.join(checkpoint_root(df.sparkSession), "warden-scratch", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
