@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from warden.llm import ngram_join
+from warden.llm import line_dedup, ngram_join
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +17,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def ngram_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shingle count and group of near duplicates."""
     return ngram_join.jaccard_groups(_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines before and after dropping those that three or more documents share."""
+    kept = line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256")
+    )
