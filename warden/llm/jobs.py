@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warden.llm import line_dedup, ngram_join
+from warden.llm import line_dedup, ngram_join, sequence_packing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +25,11 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the packed 2048-token sequences, with a digest of its ids."""
+    pieces = sequence_packing.token_pieces(_table(spark, folder, "documents"))
+    return sequence_packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
