@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warden.llm import line_dedup, ngram_join, sequence_packing
+from warden.llm import exact_topk, graph_search, line_dedup, ngram_join, sequence_packing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +33,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return sequence_packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
+
+
+def graph_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by graph search, of every vector whose id is divisible by 20."""
+    return graph_search.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def integer_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 best vectors by integer inner product of every vector whose id is divisible by 50."""
+    return exact_topk.exact_top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

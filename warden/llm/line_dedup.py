@@ -81,17 +81,20 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_documents: int
     All columns of `docs` stay, and all rows, also those left with an empty
     text. A null text is one empty line and stays null.
     """
-    bitmaps = line_keep_bitmaps(docs, min_chars, min_documents).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), F.col("n_dropped").alias("_n"), "keep_words"
-    )
-    both = docs.join(bitmaps, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_text")), "left")
+    bitmaps = line_keep_bitmaps(docs, min_chars, min_documents)
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("row_hash"))
+    both = rows.join(bitmaps, (F.col("row.doc_id") == F.col("doc_id")) & (F.col("row_hash") == F.col("text_hash")), "left")
+    text = F.col("row.text")
     kept = F.filter(
-        lines_of(F.col("text")),
+        lines_of(text),
         lambda line, i: F.getbit(F.coalesce(F.col("keep_words")[F.floor(i / 64).cast("int")], F.lit(-1)), i % 64) == 1,
     )
     return both.select(
-        *[c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")],
-        F.when(F.col("_n").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.size(lines_of(F.col("text"))).cast("long").alias("n_lines"),
-        F.coalesce("_n", F.lit(0)).cast("long").alias("n_dropped"),
+        *[
+            F.when(F.col("n_dropped").isNull(), text).otherwise(F.array_join(kept, "\n")).alias("text")
+            if c == "text" else F.col("row")[c].alias(c)
+            for c in docs.columns if c not in ("n_lines", "n_dropped")
+        ],
+        F.size(lines_of(text)).cast("long").alias("n_lines"),
+        F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
     )
