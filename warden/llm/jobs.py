@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warden.llm import exact_topk, graph_search, line_dedup, ngram_join, sequence_packing
+from warden.llm import exact_topk, graph_search, line_dedup, ngram_join, quality, sequence_packing, toxicity
+from warden.llm.labelled import held_out
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +44,17 @@ def graph_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def integer_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 best vectors by integer inner product of every vector whose id is divisible by 50."""
     return exact_topk.exact_top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality; a fifth of the labels is held out."""
+    out = held_out(F.col("doc_id"), 5, 0)
+    scores = quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~out)
+    return scores.select("doc_id", out.alias("held_out"), "score", "predicted")
+
+
+def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic; a third of the labels is held out."""
+    out = held_out(F.col("doc_id"), 3, 1)
+    scores = toxicity.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~out)
+    return scores.select("doc_id", out.alias("held_out"), "score", "predicted")

@@ -61,24 +61,41 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and for each text the index after its last word."""
-    word = ~_SPACE[data]
+def word_spans(data: np.ndarray, ends: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of all texts start and stop, and for each text the index after its last word.
+
+    `gap` tells for each byte value whether it separates words.
+    """
+    word = ~gap[data]
     before = np.empty_like(word)
     before[:1] = False
     before[1:] = word[:-1]
-    cuts = ends[:-1][ends[:-1] < len(data)]
-    before[cuts] = False
+    before[ends[:-1][ends[:-1] < len(data)]] = False
     starts = np.flatnonzero(word & ~before)
     after = np.empty_like(word)
     after[-1:] = False
     after[:-1] = word[1:]
     after[ends[ends > 0] - 1] = False
     stops = np.flatnonzero(word & ~after) + 1
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_LOWER[data] * powers(BASE, len(data)), out=total[1:])
-    hashes = mix((total[stops] - total[starts]) * powers(BASE_INVERSE, len(data))[starts])
-    return hashes, np.searchsorted(starts, ends, side="left")
+    return starts, stops, np.searchsorted(starts, ends, side="left")
+
+
+class SpanHasher:
+    """Hashes of any spans of the bytes, whose values `table` maps to positive numbers."""
+
+    def __init__(self, data: np.ndarray, table: np.ndarray) -> None:
+        self.total = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(table[data] * powers(BASE, len(data)), out=self.total[1:])
+        self.shift = powers(BASE_INVERSE, len(data))
+
+    def __call__(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return mix((self.total[stops] - self.total[starts]) * self.shift[starts])
+
+
+def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and for each text the index after its last word."""
+    starts, stops, bounds = word_spans(data, ends, _SPACE)
+    return SpanHasher(data, _LOWER)(starts, stops), bounds
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
