@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warden.llm import exact_topk, graph_search, line_dedup, ngram_join, quality, sequence_packing, toxicity
+from warden.llm import exact_topk, graph_search, line_dedup, ngram_join, quality, secrets, sequence_packing, toxicity
 from warden.llm.labelled import held_out
 
 
@@ -58,3 +58,13 @@ def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     out = held_out(F.col("doc_id"), 3, 1)
     scores = toxicity.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~out)
     return scores.select("doc_id", out.alias("held_out"), "score", "predicted")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts of the known forms, and where these and random strings lie."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    counts = [secrets.span_count(F.col("base"), kind).alias(f"n_{kind}") for kind in secrets.KINDS[:3]]
+    return found.select(
+        "doc_id", *counts, F.sha2(secrets.span_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        secrets.span_text(F.array_sort(F.concat("base", "random"))).alias("spans"),
+    )
