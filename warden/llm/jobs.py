@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warden.llm import exact_topk, graph_search, line_dedup, ngram_join, quality, secrets, sequence_packing, toxicity
+from warden.llm import exact_topk, graph_search, line_dedup, ngram_join, quality, secrets, sequence_packing, source_mix, toxicity
 from warden.llm.labelled import held_out
 
 
@@ -68,3 +68,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *counts, F.sha2(secrets.span_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         secrets.span_text(F.array_sort(F.concat("base", "random"))).alias("spans"),
     )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents repeated so that large sources weigh less, in random order."""
+    return source_mix.mix_sources(_table(spark, folder, "documents"))

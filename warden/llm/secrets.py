@@ -38,7 +38,7 @@ ENCODINGS = (
 P_BINS = 400  # tenths of a power of ten
 
 
-def find_secrets(docs: DataFrame, discovery_rate: float = 0.01) -> DataFrame:
+def find_secrets(docs: DataFrame, discovery_rate: float = 0.05) -> DataFrame:
     """Every document's secrets: doc_id, base and random, each an array of (start, kind, end).
 
     `docs` needs doc_id and text. `kind` is an index into KINDS and the arrays
