@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warden.llm import exact_topk, graph_search, line_dedup, ngram_join, quality, secrets, sequence_packing, source_mix, toxicity
+from warden.llm import exact_topk, graph_search, language_id, line_dedup, ngram_join, quality, secrets, sequence_packing, source_mix, toxicity
 from warden.llm.labelled import held_out
 
 
@@ -73,3 +73,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents repeated so that large sources weigh less, in random order."""
     return source_mix.mix_sources(_table(spark, folder, "documents"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's language, from its text, markup and address; documents teach the languages."""
+    texts = _table(spark, folder, "documents").select("text", F.col("lang").alias("declared"))
+    found = language_id.identify_languages(
+        language_id.markup_records(_table(spark, folder, "pages")), language_id.learn_languages(texts)
+    )
+    return found.select(F.col("id").alias("page_id"), "language", "probability", "text_language")
