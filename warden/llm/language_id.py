@@ -29,6 +29,8 @@ BUCKETS = 1 << 14
 INDEPENDENT_TRIGRAMS = 100
 PRIOR_WEIGHT = 10.0
 UNKNOWN_PRIOR = 1e-3
+# Share of a text's trigrams that may be noise, such as numbers, keys and names.
+NOISE = 0.3
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -186,7 +188,7 @@ def _score_texts(model: LanguageModel) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = len(model.languages)
-        ratio = model.log_likelihood + np.float32(np.log(BUCKETS))
+        ratio = np.log((1 - NOISE) * np.exp(model.log_likelihood) * BUCKETS + NOISE).astype(np.float32)
         for batch in batches:
             fits = [np.zeros((0, width))]
             for _, data, ends in text_chunks(batch.column("text")):
