@@ -23,6 +23,7 @@ different texts, spread over pairs of row blocks.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     classes = materialize(classes.agg(F.min("doc_id").alias("row_id"), F.count("*").alias("copies")), "shingle-classes")
 
     probed = docs.mapInArrow(_column_blocks(width, _blocks(sizes, "probed"), FIRST_PASS_SPAN), BLOCK_SCHEMA)
-    shared = probed.groupBy("block").applyInArrow(_shared_counts, "set_key long, shared long")
+    shared = probed.groupBy("block").applyInArrow(_shared_counts, "chunk long, row_keys binary, shared binary")
+    shared = shared.groupBy("chunk").applyInArrow(_chunk_totals, "set_key long, shared long")
     shared = shared.groupBy("set_key").agg(F.sum("shared").alias("shared"))
     missing = F.floor(F.col("n_shingles") * (100 - percent) / 100)
     hopeful = (
@@ -135,8 +137,6 @@ def _blocks(table: DataFrame, column: str) -> int:
 
 def _sizes(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from hashlib import blake2b
-
         for batch in batches:
             found = [
                 (len(s), int(np.searchsorted(s, np.uint64(FIRST_PASS_SPAN))), blake2b(s.tobytes(), digest_size=16).digest())
@@ -166,7 +166,7 @@ def _rows(width: int) -> Callable:
     return run
 
 
-BLOCK_SCHEMA = "block long, row_keys binary, own binary, known binary, ngrams binary, common binary"
+BLOCK_SCHEMA = "chunk long, block long, row_keys binary, own binary, known binary, ngrams binary, common binary"
 
 
 def _column_blocks(width: int | None, blocks: int, span: int) -> Callable:
@@ -174,14 +174,12 @@ def _column_blocks(width: int | None, blocks: int, span: int) -> Callable:
 
     With a `width` the input is texts, whose rows are keyed by a digest of their
     set; else it is rows with their n-grams. An output row holds, for one block
-    and a chunk of documents, the row keys, per row the number of n-grams listed
+    and one chunk of rows, the row keys, per row the number of n-grams listed
     in `ngrams` (low 32 bits) and of those known to be shared within the chunk;
     `common` lists the latter once, whatever the number of rows that have them.
     """
 
     def incoming(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        from hashlib import blake2b
-
         for batch in batches:
             if width is None:
                 for key, ngrams in zip(batch.column("row_id").to_pylist(), batch.column("ngrams").to_pylist()):
@@ -221,18 +219,19 @@ def _cut(chunk: dict[int, np.ndarray], blocks: int, span: int, merge: bool) -> p
     order = np.argsort(block.astype(np.uint16) if blocks <= 1 << 16 else block, kind="stable")
     block, owner, twice, low = block[order], owner[order], twice[order], ngrams[order].astype(np.uint32)
     cuts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True])))
-    out: list[list] = [[] for _ in range(6)]
+    chunk_id = int.from_bytes(blake2b(keys.tobytes(), digest_size=8).digest(), "little", signed=True)
+    out: list[list] = [[] for _ in range(7)]
     for first, last in zip(cuts[:-1], cuts[1:]):
         rows, known, values = owner[first:last], twice[first:last], low[first:last]
         starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
         shared = np.add.reduceat(known, starts, dtype=np.uint32)
         own = np.diff(np.append(starts, len(rows))).astype(np.uint32) - shared
-        row = (int(block[first]), keys[rows[starts]], own, shared, values[~known], np.unique(values[known]))
+        row = (chunk_id, int(block[first]), keys[rows[starts]], own, shared, values[~known], np.unique(values[known]))
         for column, value in zip(out, row):
             column.append(value if isinstance(value, int) else value.tobytes())
-    types = [pa.int64(), *[pa.binary()] * 5]
+    types = [pa.int64(), pa.int64(), *[pa.binary()] * 5]
     return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(out, types)], ["block", "row_keys", "own", "known", "ngrams", "common"]
+        [pa.array(c, t) for c, t in zip(out, types)], ["chunk", "block", "row_keys", "own", "known", "ngrams", "common"]
     )
 
 
@@ -252,13 +251,22 @@ def _document_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_counts(table: pa.Table) -> pa.Table:
-    """Per row, how many n-grams of one column block another row has too."""
+    """How many n-grams of one column block another row has too: for each chunk the counts of its rows."""
     _, counts = _document_counts(table)
     total = np.concatenate(([0], np.cumsum(counts > 1)))
     ends = np.cumsum(_joined(table, "own", np.uint32), dtype=np.int64)
     shared = np.diff(total[np.concatenate(([0], ends))]) + _joined(table, "known", np.uint32)
-    keep = shared > 0
-    return pa.table({"set_key": _joined(table, "row_keys", np.int64)[keep], "shared": shared[keep].astype(np.int64)})
+    sizes = [len(x) // 8 for x in table.column("row_keys").to_pylist()]
+    by_chunk = [x.astype(np.uint32).tobytes() for x in np.split(shared, np.cumsum(sizes)[:-1])]
+    return pa.table({"chunk": table.column("chunk"), "row_keys": table.column("row_keys"), "shared": pa.array(by_chunk, pa.binary())})
+
+
+def _chunk_totals(table: pa.Table) -> pa.Table:
+    """The counts of one chunk's rows, summed over the column blocks."""
+    keys, place = np.unique(_joined(table, "row_keys", np.int64), return_inverse=True)
+    return pa.table({
+        "set_key": keys, "shared": np.bincount(place, _joined(table, "shared", np.uint32), len(keys)).astype(np.int64)
+    })
 
 
 def _shared_ngrams(table: pa.Table) -> pa.Table:
