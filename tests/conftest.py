@@ -1,14 +1,10 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same tables."""
+"""Shared fixtures: one local Spark session and the folders of tables."""
 
 from __future__ import annotations
 
-import datetime
-import glob
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -47,47 +43,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_rows(sql: str, folder: str) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
-
-
-def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in df.collect()]
-
-
-def _norm(v):
-    if isinstance(v, datetime.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, float):
-        return round(v, 9) if not math.isnan(v) else "NaN"
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def same_rows(left: list[tuple], right: list[tuple]) -> bool:
-    return sorted(left, key=_key) == sorted(right, key=_key)
-
-
-@pytest.fixture(autouse=True)
-def fresh_output_dir(request):
-    """Each test publishes into its own output folder, so stored tables never mix datasets."""
-    if "spark" not in request.fixturenames:
-        yield
-        return
-    session = request.getfixturevalue("spark")
-    session.conf.set("spark.warden.output.dir", tempfile.mkdtemp(prefix="warden-test-out-"))
-    yield

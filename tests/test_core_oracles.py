@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_rows, same_rows, spark_rows
+from row_compare import duck_rows, same_rows, spark_rows
 from warden import jobs
 from warden.operators import audit_sql as q
 

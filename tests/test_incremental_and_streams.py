@@ -6,11 +6,11 @@ import datetime
 import os
 import tempfile
 
-from conftest import same_rows, spark_rows
+from row_compare import same_rows, spark_rows
 from pyspark.sql import functions as F
 
 from warden.operators import cleaning
-from warden.plans import incremental, versioned
+from warden.plans import incremental
 from warden.streaming import log_stream
 
 LOG_SCHEMA = ("connection_id string, app_id string, iam_product_id string, connection_status string, "
@@ -56,7 +56,7 @@ def test_redelivered_batch_changes_nothing(spark):
     assert incremental.merge_batch(spark, state_dir, log, "b1")
     assert not incremental.merge_batch(spark, state_dir, log, "b1")
     assert incremental.merge_batch(spark, state_dir, log.filter(F.col("log_seq") == 1), "b2")
-    assert same_rows(spark_rows(versioned.read_latest(spark, state_dir)),
+    assert same_rows(spark_rows(incremental.read_state(spark, state_dir)),
                      spark_rows(cleaning.current_connections(log)))
 
 
@@ -78,3 +78,57 @@ def test_stream_dedup_and_daily_counts(spark):
     assert counts[(datetime.date(2025, 1, 5), "REVOKED")] == 1
     assert counts[(datetime.date(2025, 1, 4), "UNDOCUMENTED")] == 1
     assert sum(counts.values()) == 7
+
+
+def test_streams_take_entries_in_any_order(spark):
+    # Made-up log whose months land newest first, one file set at a time, with copies across them.
+    log = _made_up_log(spark).unionByName(
+        _made_up_log(spark).withColumn("log_seq", F.col("log_seq") + 100)
+        .withColumn("loaded_at", F.expr("loaded_at - interval 14 months")))
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(root, "landing")
+    for part in (log.filter("log_seq < 100"), log.filter("log_seq in (3, 101, 102)"), log.filter("log_seq > 100")):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    depts = spark.createDataFrame([("A", "Sales")], "app_id string, department string")
+    deduped = log_stream.log_dedup(spark, landing, *log_stream.paths(root, "dedup"), files_per_trigger=1)
+    assert sorted(r.log_seq for r in deduped.collect()) == [*range(1, 8), *range(101, 108)]
+    counts = log_stream.daily_status_counts(spark, landing, *log_stream.paths(root, "counts"), files_per_trigger=1)
+    assert sum(r.entries for r in counts.collect()) == 14
+    alerts = log_stream.undocumented_alerts(spark, landing, depts, *log_stream.paths(root, "alerts"), files_per_trigger=1)
+    assert sorted((r.log_seq, r.department) for r in alerts.collect()) == [(4, "UNKNOWN"), (104, "UNKNOWN")]
+
+
+def test_rows_added_to_a_merged_month_are_merged(spark):
+    log = _made_up_log(spark)
+    state_dir = os.path.join(tempfile.mkdtemp(prefix="state-"), "state")
+    incremental.refresh_from_log(spark, log.filter("log_seq not in (5, 6)"), state_dir)
+    got = incremental.refresh_from_log(spark, log, state_dir)
+    assert same_rows(spark_rows(got), spark_rows(cleaning.current_connections(log)))
+
+
+def test_state_survives_compaction(spark):
+    log = _made_up_log(spark)
+    state_dir = os.path.join(tempfile.mkdtemp(prefix="state-"), "state")
+    for i in range(incremental.COMPACT_EVERY + 1):
+        incremental.merge_batch(spark, state_dir, log.filter(F.col("log_seq") == i % 7 + 1), f"b{i}")
+    assert same_rows(spark_rows(incremental.read_state(spark, state_dir)), spark_rows(cleaning.current_connections(log)))
+
+
+def test_feed_drops_findings_of_a_moved_link(spark, sf0001):
+    from warden.plans.audit import Audit
+    from warden.sources.tables import Sources
+    from warden.streaming import state
+
+    sources = Sources(spark, sf0001)
+    ids = [r.app_id for r in sources.app_inventory.select("app_id").distinct().orderBy("app_id").limit(2).collect()]
+    # Made-up link that first belongs to one application and then to another.
+    rows = [("C1", ids[0], "IAM001", None, None, None, None, 1, _t(1), _t(1, 1)),
+            ("C1", ids[1], "IAM001", None, None, None, None, 2, _t(3), _t(3, 1))]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    root = tempfile.mkdtemp(prefix="feed-")
+    landing = os.path.join(root, "landing")
+    for seq in (1, 2):
+        log.filter(F.col("log_seq") == seq).coalesce(1).write.mode("append").parquet(landing)
+    final = state.remediation_feed_stream(spark, landing, sources, os.path.join(root, "job"), files_per_trigger=1)
+    expected = Audit(sources, current=cleaning.current_connections(log)).queue
+    assert same_rows(spark_rows(final), spark_rows(expected.select(*final.columns)))

@@ -6,7 +6,7 @@ import datetime
 import os
 import tempfile
 
-from conftest import same_rows, spark_rows
+from row_compare import same_rows, spark_rows
 from pyspark.sql import functions as F
 
 from warden.operators import cleaning, gaps, mapping, remediation, scorecard
@@ -27,7 +27,7 @@ LOG_SCHEMA = ("connection_id string, app_id string, iam_product_id string, conne
 
 
 def test_salted_join_equals_plain_join(spark, sf0001):
-    a = Audit(Sources(spark, sf0001), hot_options={"min_rows": 5, "min_share": 0.01, "max_salts": 7})
+    a = Audit(Sources(spark, sf0001), hot_options={"min_share": 0.01})
     assert a.hot_apps, "the shared platform application should be hot at these thresholds"
     salted = mapping.connection_map(a.connections, a.apps, a.sources.iam_products, hot=a.hot_apps)
     plain = mapping.connection_map(a.connections, a.apps, a.sources.iam_products, hot=None)
@@ -36,8 +36,8 @@ def test_salted_join_equals_plain_join(spark, sf0001):
 
 def test_hot_keys_are_bounded_by_share(spark):
     df = spark.createDataFrame([("hot",)] * 50 + [(f"k{i}",) for i in range(50)], "app_id string")
-    hot = find_hot_keys(df, "app_id", min_share=0.2, min_rows=1)
-    assert hot == [("hot", 50)] or [k for k, _ in hot] == ["hot"]
+    hot = find_hot_keys(df, "app_id", min_share=0.2)
+    assert hot == [("hot", 3)]
 
 
 def test_inner_salted_join_drops_unmatched(spark):

@@ -8,69 +8,72 @@ and returns a DataFrame.  Jobs that publish outputs write them under
 
 from __future__ import annotations
 
+import datetime
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warden.operators import cleaning, gaps, mapping, remediation, scorecard
+from warden.plans import versioned
 from warden.plans.audit import Audit
 from warden.policy import Policy
+from warden.session import materialize, table_folder
 from warden.sources.tables import Sources
 
 
-def _audit(spark: SparkSession, sf_dir: str, policy: Policy | None = None) -> Audit:
-    return Audit(Sources(spark, sf_dir), policy)
+def _policy(as_of: datetime.date | None) -> Policy:
+    return Policy(as_of=as_of) if as_of else Policy()
+
+
+def _audit(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> Audit:
+    return Audit(Sources(spark, sf_dir), _policy(as_of))
 
 
-def _shared_audit(spark: SparkSession, sf_dir: str, policy: Policy | None = None) -> Audit:
-    """An audit whose map is checkpointed, for jobs that read the map more than once."""
-    return Audit(Sources(spark, sf_dir), policy, materialize_map=True)
+def _shared_audit(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> Audit:
+    """An audit whose map is written once, for jobs that read the map more than once."""
+    return Audit(Sources(spark, sf_dir), _policy(as_of), materialize_map=True)
 
 
 # ---------------------------------------------------------------- cleaning and state
 
-def clean_applications(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _audit(spark, sf_dir).apps
+def clean_applications(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    return _audit(spark, sf_dir, as_of).apps
 
 
 def dedupe_connection_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaning.dedupe_log(Sources(spark, sf_dir).connection_log)
 
 
-def current_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
+def current_connections(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     """Current state of every link, written as a table keyed by connection_id and read back."""
-    import os
+    return versioned.replace(_audit(spark, sf_dir, as_of).current, table_folder(spark, sf_dir, "current_connections"))
 
-    from warden.session import output_root
 
-    path = os.path.join(output_root(spark), "current_connections")
-    _audit(spark, sf_dir).current.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def clean_connections(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    return _audit(spark, sf_dir, as_of).connections
 
 
-def clean_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _audit(spark, sf_dir).connections
+def connection_map(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    return _audit(spark, sf_dir, as_of).map
 
 
-def connection_map(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _audit(spark, sf_dir).map
-
-
-def classify_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return mapping.classify_risk(_audit(spark, sf_dir).map)
+def classify_risk(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    return mapping.classify_risk(_audit(spark, sf_dir, as_of).map)
 
 
 # ---------------------------------------------------------------- findings
 
-def required_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _audit(spark, sf_dir).required.drop("app_name")
+def required_products(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    return _audit(spark, sf_dir, as_of).required.drop("app_name")
 
 
-def missing_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _audit(spark, sf_dir).missing.drop("app_name")
+def missing_connections(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    return _audit(spark, sf_dir, as_of).missing.drop("app_name")
 
 
-def _missing_tier(spark: SparkSession, sf_dir: str, tier: str) -> DataFrame:
-    a = _audit(spark, sf_dir)
+def _missing_tier(spark: SparkSession, sf_dir: str, tier: str, as_of: datetime.date | None = None) -> DataFrame:
+    a = _audit(spark, sf_dir, as_of)
     rows = gaps.missing_gap_rows(a.missing.filter(F.col("tier") == tier))
     return gaps.public(rows)
 
@@ -83,56 +86,62 @@ def gap_missing_medium(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _missing_tier(spark, sf_dir, "MEDIUM")
 
 
-def gap_stale_review(spark: SparkSession, sf_dir: str) -> DataFrame:
-    a = _audit(spark, sf_dir)
+def gap_stale_review(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    a = _audit(spark, sf_dir, as_of)
     return gaps.public(gaps.stale_gap_rows(a.map, a.policy))
 
 
-def gap_undocumented(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return gaps.public(gaps.undocumented_gap_rows(_audit(spark, sf_dir).map))
+def gap_undocumented(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    return gaps.public(gaps.undocumented_gap_rows(_audit(spark, sf_dir, as_of).map))
 
 
-def gap_unknown_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
-    a = _shared_audit(spark, sf_dir)
+def gap_unknown_owner(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    a = _shared_audit(spark, sf_dir, as_of)
     return gaps.public(gaps.unknown_owner_gap_rows(a.map, a.profile))
 
 
-def gap_missing_review_date(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return gaps.public(gaps.missing_review_date_gap_rows(_audit(spark, sf_dir).map))
+def gap_missing_review_date(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    return gaps.public(gaps.missing_review_date_gap_rows(_audit(spark, sf_dir, as_of).map))
 
 
-def governance_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _shared_audit(spark, sf_dir).gaps
+def governance_gaps(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    """All findings, written as the gaps table and read back."""
+    return versioned.replace(_shared_audit(spark, sf_dir, as_of).gaps, table_folder(spark, sf_dir, "gaps"))
 
 
-def remediation_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _shared_audit(spark, sf_dir).queue
+def remediation_queue(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    """The remediation queue in its order, also written as the queue table."""
+    items = materialize(_shared_audit(spark, sf_dir, as_of).queue_ordered, "queue")
+    versioned.replace(remediation.ordered_queue(items), table_folder(spark, sf_dir, "queue"))
+    return remediation.ordered_queue(items)
 
 
-def top_remediations(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFrame:
-    return remediation.top_items(_shared_audit(spark, sf_dir).queue_ordered, k)
+def top_remediations(spark: SparkSession, sf_dir: str, k: int = 20, as_of: datetime.date | None = None) -> DataFrame:
+    return remediation.top_items(_shared_audit(spark, sf_dir, as_of).queue_ordered, k)
 
 
-def critical_ticket_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return remediation.critical_tickets(_shared_audit(spark, sf_dir).queue_ordered)
+def critical_ticket_feed(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    return remediation.critical_tickets(_shared_audit(spark, sf_dir, as_of).queue_ordered)
 
 
 # ---------------------------------------------------------------- scorecards
 
-def department_app_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return scorecard.department_app_stats(_audit(spark, sf_dir).apps)
+def department_app_stats(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    return scorecard.department_app_stats(_audit(spark, sf_dir, as_of).apps)
 
 
-def department_connection_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return scorecard.department_connection_stats(_audit(spark, sf_dir).map)
+def department_connection_stats(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    return scorecard.department_connection_stats(_audit(spark, sf_dir, as_of).map)
 
 
-def department_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return scorecard.ordered_scorecard(_shared_audit(spark, sf_dir).scorecard)
+def department_scorecard(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    """The scorecard in its published order, also written as the scorecard table."""
+    rows = scorecard.ordered_scorecard(_audit(spark, sf_dir, as_of).scorecard)
+    return scorecard.ordered_scorecard(versioned.replace(rows, table_folder(spark, sf_dir, "scorecard")))
 
 
-def coverage_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return scorecard.coverage_bands(_shared_audit(spark, sf_dir).scorecard)
+def coverage_bands(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    return scorecard.coverage_bands(_audit(spark, sf_dir, as_of).scorecard)
 
 
 # ---------------------------------------------------------------- sources and quality
@@ -159,30 +168,27 @@ def parse_mixed_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validate_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine report; also written to `<output_root>/quarantine`."""
-    import os
 
     from warden.operators import quality
-    from warden.session import output_root
 
     s = Sources(spark, sf_dir)
     a = Audit(s)
     report = quality.validate_sources(s.app_inventory, s.connection_log, s.iam_products, a.policy, a.hot_apps)
-    path = os.path.join(output_root(spark), "quarantine")
-    report.write.mode("overwrite").partitionBy("issue").parquet(path)
-    return spark.read.parquet(path).select("source", "record_id", "log_seq", "issue", "rows")
+    return versioned.replace(report, table_folder(spark, sf_dir, "quarantine"), ("issue",)).select(
+        "source", "record_id", "log_seq", "issue", "rows")
 
 
-def orphan_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
+def orphan_connections(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import quality
 
-    a = _audit(spark, sf_dir)
+    a = _audit(spark, sf_dir, as_of)
     return quality.orphan_connections(a.current, a.sources.app_inventory, a.sources.iam_products, a.hot_apps)
 
 
-def duplicate_connection_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+def duplicate_connection_pairs(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import quality
 
-    return quality.duplicate_connection_pairs(_audit(spark, sf_dir).current)
+    return quality.duplicate_connection_pairs(_audit(spark, sf_dir, as_of).current)
 
 
 def late_log_entries(spark: SparkSession, sf_dir: str, lateness_hours: int = 24) -> DataFrame:
@@ -213,42 +219,42 @@ def connection_state_as_of(spark: SparkSession, sf_dir: str, at=None, by_arrival
 
 # ---------------------------------------------------------------- report tables
 
-def app_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def app_summary(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    return reports.app_summary(_audit(spark, sf_dir).map)
+    return reports.app_summary(_audit(spark, sf_dir, as_of).map)
 
 
-def app_status_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+def app_status_labels(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    return reports.app_status_labels(reports.app_summary(_audit(spark, sf_dir).map))
+    return reports.app_status_labels(reports.app_summary(_audit(spark, sf_dir, as_of).map))
 
 
-def governance_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+def governance_kpis(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    a = _shared_audit(spark, sf_dir)
+    a = _shared_audit(spark, sf_dir, as_of)
     return reports.governance_kpis(a.apps, a.map, a.gaps, a.queue_ordered, a.scorecard)
 
 
-def risk_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+def risk_distribution(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    return reports.risk_distribution(_audit(spark, sf_dir).map)
+    return reports.risk_distribution(_audit(spark, sf_dir, as_of).map)
 
 
-def data_quality_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def data_quality_counts(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    a = _audit(spark, sf_dir)
+    a = _audit(spark, sf_dir, as_of)
     return reports.data_quality_counts(a.apps, a.connections)
 
 
-def distinct_applications(spark: SparkSession, sf_dir: str) -> DataFrame:
+def distinct_applications(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    a = _audit(spark, sf_dir)
+    a = _audit(spark, sf_dir, as_of)
     return reports.distinct_applications(a.sources.app_inventory, a.current)
 
 
@@ -257,35 +263,36 @@ COVERAGE_MATRIX_PRODUCTS = ("IAM001", "IAM002", "IAM003", "IAM004", "IAM005", "I
                             "IAM009")
 
 
-def product_coverage_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def product_coverage_matrix(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    return reports.product_coverage_matrix(_audit(spark, sf_dir).map, COVERAGE_MATRIX_PRODUCTS)
+    return reports.product_coverage_matrix(_audit(spark, sf_dir, as_of).map, COVERAGE_MATRIX_PRODUCTS)
 
 
-def reviewer_workload(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reviewer_workload(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    return reports.reviewer_workload(_audit(spark, sf_dir).connections)
+    return reports.reviewer_workload(_audit(spark, sf_dir, as_of).connections)
 
 
-def stale_share_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stale_share_by_product(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    return reports.stale_share_by_product(_audit(spark, sf_dir).connections)
+    return reports.stale_share_by_product(_audit(spark, sf_dir, as_of).connections)
 
 
-def stale_since(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stale_since(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    a = _audit(spark, sf_dir)
+    a = _audit(spark, sf_dir, as_of)
     return reports.stale_since(a.map, a.policy)
 
 
-def review_due_calendar(spark: SparkSession, sf_dir: str, horizon_days: int = 91) -> DataFrame:
+def review_due_calendar(spark: SparkSession, sf_dir: str, horizon_days: int = 91,
+                        as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    a = _audit(spark, sf_dir)
+    a = _audit(spark, sf_dir, as_of)
     return reports.review_due_calendar(a.map, a.policy, horizon_days)
 
 
@@ -295,66 +302,58 @@ def review_activity_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.review_activity_by_month(cleaning.dedupe_log(Sources(spark, sf_dir).connection_log))
 
 
-def high_tier_exposure_top(spark: SparkSession, sf_dir: str, k: int = 50) -> DataFrame:
+def high_tier_exposure_top(spark: SparkSession, sf_dir: str, k: int = 50, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    a = _shared_audit(spark, sf_dir)
+    a = _shared_audit(spark, sf_dir, as_of)
     return reports.high_tier_exposure_top(a.profile, a.queue_ordered, k)
 
 
-def owner_portfolio(spark: SparkSession, sf_dir: str) -> DataFrame:
+def owner_portfolio(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    a = _shared_audit(spark, sf_dir)
+    a = _shared_audit(spark, sf_dir, as_of)
     return reports.owner_portfolio(a.apps, a.profile, a.queue_ordered)
 
 
-def gaps_by_department(spark: SparkSession, sf_dir: str) -> DataFrame:
+def gaps_by_department(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     """Findings per department; also written as one folder per department."""
-    import os
 
     from warden.operators import reports
-    from warden.session import output_root
 
-    a = _shared_audit(spark, sf_dir)
+    a = _shared_audit(spark, sf_dir, as_of)
     split = reports.gaps_by_department(a.gaps, a.profile, a.hot_apps)
-    path = os.path.join(output_root(spark), "gaps_by_department")
-    split.write.mode("overwrite").partitionBy("department").parquet(path)
-    return spark.read.parquet(path).select(*split.columns)
+    return versioned.replace(split, table_folder(spark, sf_dir, "gaps_by_department"), ("department",))
 
 
-def queue_by_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
+def queue_by_owner(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     """Queue items addressed to people; also written as one folder per responsible role."""
-    import os
 
     from warden.operators import reports
-    from warden.session import output_root
 
-    a = _shared_audit(spark, sf_dir)
+    a = _shared_audit(spark, sf_dir, as_of)
     split = reports.queue_by_owner(a.queue_ordered, a.profile, a.hot_apps)
-    path = os.path.join(output_root(spark), "queue_by_owner")
-    split.write.mode("overwrite").partitionBy("responsible_owner").parquet(path)
-    return spark.read.parquet(path).select(*split.columns)
+    return versioned.replace(split, table_folder(spark, sf_dir, "queue_by_owner"), ("responsible_owner",))
 
 
-def department_full_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def department_full_coverage(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    a = _shared_audit(spark, sf_dir)
+    a = _shared_audit(spark, sf_dir, as_of)
     return reports.department_full_coverage(a.apps, a.gaps)
 
 
-def unsupported_environment_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
+def unsupported_environment_connections(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    a = _audit(spark, sf_dir)
+    a = _audit(spark, sf_dir, as_of)
     return reports.unsupported_environment_connections(a.map, a.sources.iam_products)
 
 
-def stale_by_product_cycle(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stale_by_product_cycle(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    a = _audit(spark, sf_dir)
+    a = _audit(spark, sf_dir, as_of)
     return reports.stale_by_product_cycle(a.connections, a.sources.iam_products, a.policy)
 
 
@@ -364,10 +363,10 @@ def product_requirements(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.product_requirements(Sources(spark, sf_dir).iam_products)
 
 
-def registry_required_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+def registry_required_products(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import reports
 
-    a = _audit(spark, sf_dir)
+    a = _audit(spark, sf_dir, as_of)
     return reports.registry_required_products(a.apps, a.sources.iam_products, gaps.connected_pairs(a.current))
 
 
@@ -375,13 +374,10 @@ def registry_required_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_field_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the proposals into the stored latest-value table and return it."""
-    import os
 
     from warden.operators import fields
-    from warden.plans import versioned
-    from warden.session import output_root
 
-    table = os.path.join(output_root(spark), "field_latest_values")
+    table = table_folder(spark, sf_dir, "field_latest_values")
     incoming = fields.latest_values(Sources(spark, sf_dir).field_updates)
     stored = versioned.read_latest(spark, table)
     merged = incoming if stored is None else fields.latest_per_field(
@@ -390,10 +386,10 @@ def merge_field_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return versioned.read_latest(spark, table)
 
 
-def _conflicts(spark: SparkSession, sf_dir: str) -> tuple[Audit, DataFrame]:
+def _conflicts(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> tuple[Audit, DataFrame]:
     from warden.operators import fields
 
-    a = _audit(spark, sf_dir)
+    a = _audit(spark, sf_dir, as_of)
     s = a.sources
     latest = fields.latest_values(s.field_updates)
     return a, fields.resolve_conflicts(latest, a.apps, s.field_rules, s.conflict_procedures)
@@ -401,75 +397,73 @@ def _conflicts(spark: SparkSession, sf_dir: str) -> tuple[Audit, DataFrame]:
 
 def resolve_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Conflict log of proposed application changes; also published as a table version."""
-    import os
 
-    from warden.plans import versioned
-    from warden.session import output_root
 
     _, conflicts = _conflicts(spark, sf_dir)
-    table = os.path.join(output_root(spark), "conflict_log")
+    table = table_folder(spark, sf_dir, "conflict_log")
     versioned.publish(conflicts, table)
     return versioned.read_latest(spark, table)
 
 
 def apply_resolved_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Next inventory version with accepted changes applied, published beside its conflict log."""
-    import os
 
     from warden.operators import fields
-    from warden.plans import versioned
-    from warden.session import output_root
 
     a, conflicts = _conflicts(spark, sf_dir)
-    root = output_root(spark)
-    conflicts = conflicts.checkpoint()
-    versioned.publish(conflicts, os.path.join(root, "conflict_log"))
-    table = os.path.join(root, "inventory_versions")
+    conflicts = materialize(conflicts, "conflicts")
+    versioned.publish(conflicts, table_folder(spark, sf_dir, "conflict_log"))
+    table = table_folder(spark, sf_dir, "inventory_versions")
     versioned.publish(fields.apply_resolutions(a.apps, conflicts), table)
     return versioned.read_latest(spark, table)
 
 
-def field_survivorship(spark: SparkSession, sf_dir: str) -> DataFrame:
+def field_survivorship(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import fields
 
-    a = _audit(spark, sf_dir)
+    a = _audit(spark, sf_dir, as_of)
     return fields.owner_survivorship(a.apps, a.connections, a.sources.field_rules)
 
 
-def fields_due_for_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fields_due_for_refresh(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import fields
 
-    a = _audit(spark, sf_dir)
+    a = _audit(spark, sf_dir, as_of)
     return fields.fields_due_for_refresh(a.profile, a.sources.field_rules, a.policy)
 
 
 # ---------------------------------------------------------------- over time
 
-def scorecard_history(spark: SparkSession, sf_dir: str, from_month=None, to_month=None) -> DataFrame:
+def scorecard_history(spark: SparkSession, sf_dir: str, from_month=None, to_month=None,
+                      as_of: datetime.date | None = None) -> DataFrame:
     """Month-end scorecards; by default the twelve months ending with the run date's month."""
-    import datetime
-
     from warden.operators import history
 
     to_month = to_month or datetime.date(2026, 3, 1)
     from_month = from_month or datetime.date(2025, 4, 1)
-    a = _audit(spark, sf_dir)
+    a = _audit(spark, sf_dir, as_of)
     return history.scorecard_history(a.sources.connection_log, a.apps, a.sources.iam_products, a.policy,
                                      from_month, to_month, a.hot_apps)
 
 
+def department_trend(spark: SparkSession, sf_dir: str, from_month: datetime.date = datetime.date(2023, 1, 1),
+                     to_month: datetime.date = datetime.date(2026, 2, 1)) -> DataFrame:
+    """How coverage and rating of each department changed from one month end to the next."""
+    from warden.operators import history
+
+    return history.department_trend(scorecard_history(spark, sf_dir, from_month, to_month))
+
+
 def _gaps_at(spark: SparkSession, sf_dir: str, day) -> DataFrame:
     from warden.operators import history
 
     s = Sources(spark, sf_dir)
     state = cleaning.connection_state_as_of(s.connection_log, history.end_of_day(day))
-    return Audit(s, Policy().with_as_of(day), current=state).gaps
+    return Audit(s, Policy().with_as_of(day), current=state, materialize_map=True).gaps
 
 
 def gap_delta_between_runs(spark: SparkSession, sf_dir: str, old_as_of=None, new_as_of=None) -> DataFrame:
     """Findings opened and closed between two run dates (default: one quarter before the run date)."""
-    import datetime
-
     from warden.operators import history
 
     old_as_of = old_as_of or datetime.date(2025, 12, 9)
@@ -479,16 +473,16 @@ def gap_delta_between_runs(spark: SparkSession, sf_dir: str, old_as_of=None, new
 
 # ---------------------------------------------------------------- approximate
 
-def approx_distinct_apps_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_distinct_apps_by_product(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import approx
 
-    return approx.approx_distinct_apps_by_product(_audit(spark, sf_dir).current)
+    return approx.approx_distinct_apps_by_product(_audit(spark, sf_dir, as_of).current)
 
 
-def approx_review_age_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_review_age_percentiles(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import approx
 
-    return approx.approx_review_age_percentiles(_audit(spark, sf_dir).map)
+    return approx.approx_review_age_percentiles(_audit(spark, sf_dir, as_of).map)
 
 
 def approx_heavy_apps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -499,42 +493,34 @@ def approx_heavy_apps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- publishing runs
 
-def master_map_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    import os
+def master_map_export(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
 
     from warden.plans import run
-    from warden.session import output_root
 
-    return run.export_master_map(_audit(spark, sf_dir).map, os.path.join(output_root(spark), "master_map"))
+    return run.export_master_map(_audit(spark, sf_dir, as_of).map, table_folder(spark, sf_dir, "master_map"))
 
 
 def governance_full_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    import os
 
     from warden.plans import run
-    from warden.session import output_root
 
-    return run.full_run(Sources(spark, sf_dir), os.path.join(output_root(spark), "audit"))
+    return run.full_run(Sources(spark, sf_dir), table_folder(spark, sf_dir, "audit"))
 
 
 def run_audit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Complete one run (appending its record) and return the whole run log."""
-    import os
 
     from warden.plans import run
-    from warden.session import output_root
 
-    out = os.path.join(output_root(spark), "audit")
+    out = table_folder(spark, sf_dir, "audit")
     run.full_run(Sources(spark, sf_dir), out)
     return run.read_run_log(spark, os.path.join(out, "run_log"))
 
 
 def incremental_map_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the whole log into the stored current state, one arrival month per batch."""
-    import os
 
     from warden.plans import incremental
-    from warden.session import output_root
 
-    state_dir = os.path.join(output_root(spark), "connection_state")
+    state_dir = table_folder(spark, sf_dir, "connection_state")
     return incremental.refresh_from_log(spark, Sources(spark, sf_dir).connection_log, state_dir)

@@ -1,4 +1,4 @@
-"""Approximate aggregates for very large logs: mergeable sketches and sampled candidates."""
+"""Approximate aggregates for very large logs: mergeable sketches."""
 
 from __future__ import annotations
 
@@ -30,22 +30,9 @@ def approx_review_age_percentiles(conn_map: DataFrame, accuracy: int = PERCENTIL
                       F.col("_p")[2].alias("p99"))
 
 
-def approx_heavy_apps(log: DataFrame, min_share: float = 0.01, sample_rows: int = 1_000_000,
-                      seed: int = 17) -> DataFrame:
-    """Applications holding at least min_share of all log rows.
-
-    Candidates come from a uniform sample of about sample_rows rows (any app
-    at min_share is far above the candidate cut of 0.75 x min_share in such
-    a sample); at most 1 / (0.75 x min_share) candidates exist, so they are
-    broadcast.  Their rows are then counted exactly in one filtered pass.
-    """
-    total = log.select(F.count(F.lit(1))).scalar()
-    fraction = F.least(F.lit(1.0), F.lit(float(sample_rows)) / total)
-    sample = log.filter(F.rand(seed) < fraction)
-    sampled_total = sample.select(F.count(F.lit(1))).scalar()
-    candidates = sample.groupBy("app_id").agg(F.count(F.lit(1)).alias("_n")) \
-        .filter(F.col("_n") >= sampled_total * F.lit(0.75 * min_share)).select("app_id")
-    counted = log.join(F.broadcast(candidates), "app_id", "left_semi").groupBy("app_id").agg(
-        F.count(F.lit(1)).alias("_rows"))
-    return counted.filter(F.col("_rows") >= total * F.lit(min_share)).select(
+def approx_heavy_apps(log: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Applications holding at least min_share of all log rows, from one count per application."""
+    counts = log.groupBy("app_id").agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.select(F.sum("_rows")).scalar()
+    return counts.filter(F.col("app_id").isNotNull() & (F.col("_rows") >= total * F.lit(min_share))).select(
         "app_id", F.col("_rows").cast("double").alias("rows_estimate"))

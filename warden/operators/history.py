@@ -91,7 +91,22 @@ def finding_keys(gaps_df: DataFrame) -> DataFrame:
 
 def gap_delta(old_gaps: DataFrame, new_gaps: DataFrame) -> DataFrame:
     """Findings present at only one of two run dates: NEW at the later one, CLOSED at the earlier."""
-    old_keys, new_keys = finding_keys(old_gaps), finding_keys(new_gaps)
-    opened = new_keys.subtract(old_keys).withColumn("change", F.lit("NEW"))
-    closed = old_keys.subtract(new_keys).withColumn("change", F.lit("CLOSED"))
-    return opened.unionByName(closed)
+    both = finding_keys(old_gaps).withColumn("_new", F.lit(False)).unionByName(
+        finding_keys(new_gaps).withColumn("_new", F.lit(True)))
+    runs = both.groupBy("gap_type", "app_id", "detail").agg(F.min("_new").alias("_all_new"), F.max("_new").alias("_any_new"))
+    return runs.filter(F.col("_all_new") == F.col("_any_new")).select(
+        "gap_type", "app_id", "detail", F.when(F.col("_any_new"), "NEW").otherwise("CLOSED").alias("change"))
+
+
+def department_trend(history: DataFrame) -> DataFrame:
+    """Each scorecard beside the same department's one at the month end before.
+
+    A department has one row per month, so its window is short whatever the
+    size of the log.
+    """
+    month = Window.partitionBy("department").orderBy("as_of")
+    before = F.lag("coverage_pct").over(month)
+    return history.select(
+        "as_of", "department", "coverage_pct", before.alias("previous_coverage_pct"),
+        (F.col("coverage_pct") - before).alias("coverage_change"), "risk_rating",
+        F.lag("risk_rating").over(month).alias("previous_rating"))

@@ -155,8 +155,8 @@ class RuleCheckFailed(RuntimeError):
 
 
 def assert_rules_ok(check: DataFrame) -> None:
-    """Stop a run when any rule cell is not OK (collects only the failing cells, at most a few rows)."""
-    bad = check.filter(F.col("status") != "OK").limit(100).collect()
+    """Stop a run when any rule cell is not OK (collects only the failing cells)."""
+    bad = check.filter(F.col("status") != "OK").collect()
     if bad:
         cells = ", ".join(f"{r.gap_type}/{r.risk_range}={r.status}" for r in bad)
         raise RuleCheckFailed(f"remediation rules not usable: {cells}")

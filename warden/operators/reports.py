@@ -70,7 +70,7 @@ def governance_kpis(apps_clean: DataFrame, conn_map: DataFrame, gaps: DataFrame,
         m["medium"].alias("medium_connections"),
         m["low"].alias("low_connections"),
         m["stale"].alias("stale_connections"),
-        gaps.select(F.count(F.lit(1))).scalar().alias("total_gaps"),
+        queue.select(F.count(F.lit(1))).scalar().alias("total_gaps"),
         queue.select(F.count_if(F.col("priority") == "CRITICAL")).scalar().alias("critical_items"),
         scorecard.select(F.count_if(F.col("risk_rating") == "COMPLIANT")).scalar().alias("compliant_departments"),
     )

@@ -4,8 +4,7 @@ The connection log is dominated by a few shared applications; a plain
 shuffle join would send all of a hot application's rows to one task.  The
 hot keys are found once, from a one-column aggregate of the raw log: a key
 is hot when it holds at least min_share of the rows (so at most 1 /
-min_share keys qualify, whatever the data size) and at least min_rows rows.
-The join then spreads each hot key's rows over several salt buckets and
+min_share keys qualify, whatever the data size).  The join then spreads each hot key's rows over several salt buckets and
 replicates only the matching rows of the other side into those buckets.
 Cold keys join as usual, and with no hot key the join is a plain join.
 """
@@ -15,26 +14,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_MIN_SHARE = 0.001
-HOT_MIN_ROWS = 200_000
-MAX_SALTS = 2048
+# A key with more than this share of a fair shuffle partition is hot.
+HOT_PARTITION_SHARE = 0.25
 
 HotKeys = list[tuple[str, int]]
 
 
-def find_hot_keys(df: DataFrame, key: str, *, min_share: float = HOT_MIN_SHARE, min_rows: int = HOT_MIN_ROWS,
-                  max_salts: int = MAX_SALTS) -> HotKeys:
-    """(key, salt buckets) of the hot keys of df.
+def find_hot_keys(df: DataFrame, key: str, *, min_share: float | None = None) -> HotKeys:
+    """(key, salt buckets) of the keys that hold at least min_share of the rows.
 
-    Reads only the key column; the result has at most 1 / min_share rows and
-    is the only thing brought to the driver.
+    By default that share follows the number of shuffle partitions, and so do the
+    buckets: each holds about as much as a key that is just not hot. Reads only
+    the key column; the result has at most 1 / min_share rows and is the only
+    thing brought to the driver.
     """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min_share or HOT_PARTITION_SHARE / partitions
     counts = df.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = df.select(F.count(F.lit(1))).scalar()
-    salts = F.greatest(F.lit(2), F.least(F.lit(max_salts), F.ceil(F.col("_n") / F.lit(min_rows)))).cast("int")
-    hot = counts.filter(F.col(key).isNotNull() & (F.col("_n") >= total * F.lit(min_share))
-                        & (F.col("_n") >= F.lit(min_rows))).select(key, salts.alias("_salts"))
-    return [(r[0], int(r[1])) for r in hot.collect()]
+    hot = counts.filter(F.col(key).isNotNull() & (F.col("_n") >= total * F.lit(share)))
+    salts = F.greatest(F.lit(2), F.ceil(F.col("_n") / (total * F.lit(share)))).cast("int")
+    return [(r[0], int(r[1])) for r in hot.select(key, salts.alias("_salts")).collect()]
 
 
 def salted_join(big: DataFrame, other: DataFrame, key: str, spread_col: str, how: str = "left",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from warden.operators import cleaning, gaps, mapping, remediation, scorecard
 from warden.operators.skew import HotKeys, find_hot_keys
 from warden.policy import Policy
+from warden.session import materialize
 from warden.sources.tables import Sources
 
 
@@ -52,7 +53,7 @@ class Audit:
 
     @cached_property
     def map(self) -> DataFrame:
-        """The connection map; with materialize_map, checkpointed once to the shared checkpoint folder.
+        """The connection map; with materialize_map, written once to the shared checkpoint folder.
 
         Materializing pays one write of the map and saves recomputing the
         log reduction and joins for every consumer of the map in a job.
@@ -60,10 +61,7 @@ class Audit:
         m = mapping.connection_map(self.connections, self.apps, self.sources.iam_products, hot=self.hot_apps)
         if not self.materialize_map:
             return m
-        from warden.session import checkpoint_root
-
-        checkpoint_root(self.sources.spark)
-        return m.checkpoint(eager=True)
+        return materialize(m, "connection-map")
 
     @cached_property
     def required(self) -> DataFrame:

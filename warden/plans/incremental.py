@@ -1,11 +1,11 @@
 """Keeping the current connection state up to date from log batches.
 
-The stored state is a versioned table (see warden.plans.versioned) with one
-row per connection_id.  Merging a batch takes, per connection, the greater
-(recorded_at, log_seq) of the stored row and the batch's entries, so a
-re-delivered batch or a late entry with an older record time changes
-nothing.  Each merged batch id is recorded with its version; a restart
-skips batches already committed and a stopped merge leaves no version.
+The state is stored as parts: each merged batch adds the latest entry of the
+connections it names, and every COMPACT_EVERY parts one part with the whole
+state takes the place of those before it. Reading reduces the parts to the
+greatest (recorded_at, log_seq) of each connection, so a re-delivered batch or a
+late entry with an older record time changes nothing. Each merged batch id is
+recorded with its part; a stopped merge leaves none.
 """
 
 from __future__ import annotations
@@ -17,6 +17,15 @@ from warden.functions.dates import utc_date
 from warden.operators.cleaning import LOG_COLUMNS, latest_entries
 from warden.plans import versioned
 
+COMPACT_EVERY = 16
+COMPACTED = "whole-state"
+
+
+def read_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The current state of every connection merged so far; None before the first merge."""
+    parts = versioned.read_parts(spark, state_dir, since_tag=COMPACTED)
+    return None if parts is None else latest_entries(parts.select(*LOG_COLUMNS))
+
 
 def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: str,
                 merged: set[str] | None = None) -> bool:
@@ -24,11 +33,9 @@ def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id:
     merged = versioned.committed_tags(spark, state_dir) if merged is None else merged
     if batch_id in merged:
         return False
-    state = versioned.read_latest(spark, state_dir)
-    rows = batch.select(*LOG_COLUMNS)
-    if state is not None:
-        rows = state.select(*LOG_COLUMNS).unionByName(rows)
-    versioned.publish(latest_entries(rows), state_dir, tag=batch_id)
+    versioned.append_part(latest_entries(batch.select(*LOG_COLUMNS)), state_dir, tag=batch_id)
+    if (len(merged - {COMPACTED}) + 1) % COMPACT_EVERY == 0:
+        versioned.append_part(read_state(spark, state_dir), state_dir, tag=COMPACTED)
     return True
 
 
@@ -39,15 +46,20 @@ def arrival_batches(log: DataFrame, period: str = "month") -> DataFrame:
 
 
 def refresh_from_log(spark: SparkSession, log: DataFrame, state_dir: str, period: str = "month") -> DataFrame:
-    """Merge the log into the stored state one arrival period at a time, oldest first.
+    """Merge what the state does not have yet, one arrival period at a time, oldest first.
 
-    Only the list of period ids (one per month of arrivals) comes to the
-    driver; each merge is a Spark job.  Returns the stored state.
+    A period is known by its entries: when more of them arrive later, it is
+    merged again, which is safe. Only one row per period comes to the driver.
+    Returns the current state.
     """
     batched = arrival_batches(log, period)
-    ids = [r._batch for r in batched.select("_batch").distinct().orderBy("_batch").collect()]
+    entry = F.xxhash64("log_seq")
+    periods = batched.groupBy("_batch").agg(
+        F.count_distinct("log_seq").alias("entries"), F.max("log_seq").alias("last"),
+        F.sum(F.shiftright(entry, 24)).alias("digest")).orderBy("_batch").collect()
     merged = versioned.committed_tags(spark, state_dir)
-    for batch_id in ids:
-        if merge_batch(spark, state_dir, batched.filter(F.col("_batch") == batch_id), batch_id, merged):
+    for p in periods:
+        batch_id = f"{p._batch}:{p.entries}:{p.last}:{p.digest}"
+        if merge_batch(spark, state_dir, batched.filter(F.col("_batch").eqNullSafe(p._batch)), batch_id, merged):
             merged.add(batch_id)
-    return versioned.read_latest(spark, state_dir)
+    return read_state(spark, state_dir)

@@ -56,26 +56,42 @@ def committed_tags(spark: SparkSession, table_dir: str) -> set[str]:
     return {r.tag for r in c.select("tag").distinct().collect() if r.tag is not None}
 
 
-def publish(df: DataFrame, table_dir: str, tag: str | None = None) -> str:
+def publish(df: DataFrame, table_dir: str, tag: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
     """Write df as a new version and commit it; returns the version id."""
     spark = df.sparkSession
     now = datetime.datetime.now(datetime.timezone.utc)
     version = now.strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    df.write.mode("errorifexists").parquet(os.path.join(table_dir, f"version={version}"))
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(os.path.join(table_dir, f"version={version}"))
     record = spark.createDataFrame([(version, tag, now)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(_commits_path(table_dir))
     return version
 
 
+def replace(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Publish df as the table's new content and read it back with its own schema, also when it is empty.
+
+    Results read from earlier versions stay valid.
+    """
+    version = publish(df, table_dir, partition_by=partition_by)
+    stored = df.sparkSession.read.schema(df.schema).parquet(os.path.join(table_dir, f"version={version}"))
+    return stored.select(*df.columns)
+
+
 def append_part(df: DataFrame, table_dir: str, tag: str | None = None) -> str:
     """Add df as one more committed part of an append-only table; returns the part id."""
     return publish(df, table_dir, tag)
 
 
-def read_parts(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Union of all committed parts of an append-only table (one folder per committed batch)."""
+def read_parts(spark: SparkSession, table_dir: str, since_tag: str | None = None) -> DataFrame | None:
+    """Union of the committed parts of an append-only table (one folder per committed batch).
+
+    With since_tag, only the last part with that tag and later ones count.
+    """
     c = commits(spark, table_dir)
     if c is None:
         return None
+    if since_tag is not None:
+        base = c.filter(F.col("tag") == since_tag).agg(F.max("version")).first()[0]
+        c = c.filter(F.col("version") >= base) if base else c
     versions = [r.version for r in c.select("version").distinct().collect()]
     return spark.read.parquet(*[os.path.join(table_dir, f"version={v}") for v in versions])

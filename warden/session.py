@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -60,6 +61,16 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(root, "warden-output")
 
 
+def table_folder(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Folder of a stored table that belongs to one folder of sources.
+
+    Tables built from different sources never share a folder.
+    """
+    source = source_dir.rstrip("/")
+    digest = hashlib.sha256(source.encode()).hexdigest()[:10]
+    return os.path.join(output_root(spark), f"{os.path.basename(source)}-{digest}", name)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once as Parquet into a new folder on the shared storage and read it back.
 

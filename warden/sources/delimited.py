@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Writer and reader options: RFC 4180 quoting with doubled quotes, no
 # whitespace trimming, quoted line breaks, UTF-8, and null written as the
-# marker \N so that it stays distinct from the empty text (written "").
+# marker \N so that it stays distinct from the empty text (written ""). Texts
+# that begin with a backslash get one more, so that none reads as the marker.
 NULL_MARKER = "\\N"
 CSV_OPTIONS = {
     "header": "true",
@@ -37,9 +39,17 @@ MASTER_MAP_SCHEMA = T.StructType([
 def write_csv(df: DataFrame, path: str, order_by: str | None = None) -> None:
     """Replace the CSV file set at path with df, rows in order_by order across part files."""
     out = df.orderBy(order_by) if order_by else df
+    out = _on_texts(out, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
     out.write.mode("overwrite").options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"}).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a file set written by write_csv with its declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    rows = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return _on_texts(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
+
+
+def _on_texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[
+        change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema
+    ])

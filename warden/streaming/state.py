@@ -1,6 +1,6 @@
 """Streams that maintain the current connection state and what is derived from it.
 
-Each micro-batch is merged into the versioned state table (see
+Each micro-batch is merged into the stored state (see
 warden.plans.incremental) under a tag naming its epoch: a re-executed epoch
 finds its tag committed and changes nothing, and the streaming checkpoint
 makes sure no input file is skipped.  Derived tables (the map, the queue)
@@ -18,6 +18,7 @@ from warden.operators import remediation
 from warden.plans import incremental, versioned
 from warden.plans.audit import Audit
 from warden.policy import Policy
+from warden.session import materialize
 from warden.sources.tables import Sources
 from warden.streaming.log_stream import read_log_stream, run_available
 
@@ -31,39 +32,49 @@ def _state_dir(root: str) -> str:
     return os.path.join(root, "state")
 
 
-def maintain(spark: SparkSession, landing_dir: str, root: str, derive) -> None:
-    """Run the stream to the end of the available input, merging and deriving per micro-batch."""
+def maintain(spark: SparkSession, landing_dir: str, root: str, derive, files_per_trigger: int = 64) -> None:
+    """Run the stream to the end of the available input, merging and deriving per micro-batch.
+
+    derive(state, touched, tag) gets the merged state and the app_ids whose links
+    the batch changes: those it names, and those its links belonged to before.
+    """
     state_dir = _state_dir(root)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         tag = f"epoch-{epoch}"
-        incremental.merge_batch(spark, state_dir, batch, tag)
-        state = versioned.read_latest(spark, state_dir)
-        if state is not None:
-            derive(state, batch, tag)
-
-    q = (read_log_stream(spark, landing_dir).writeStream.foreachBatch(on_batch)
+        touched_dir = os.path.join(root, "touched", tag)
+        if tag not in versioned.committed_tags(spark, state_dir):
+            touched = batch.select("app_id")
+            before = incremental.read_state(spark, state_dir)
+            if before is not None:
+                touched = touched.unionByName(
+                    before.join(batch.select("connection_id").distinct(), "connection_id", "left_semi").select("app_id"))
+            touched.distinct().write.mode("overwrite").parquet(touched_dir)
+            incremental.merge_batch(spark, state_dir, batch, tag)
+        derive(incremental.read_state(spark, state_dir), spark.read.schema("app_id string").parquet(touched_dir), tag)
+
+    q = (read_log_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start())
     run_available(q)
 
 
 def connection_map_stream(spark: SparkSession, landing_dir: str, static: Sources, root: str,
-                          policy: Policy | None = None) -> DataFrame:
+                          policy: Policy | None = None, files_per_trigger: int = 64) -> DataFrame:
     """Maintain the connection map from the log stream; returns the maintained map."""
     map_dir = os.path.join(root, "map")
 
-    def derive(state: DataFrame, batch: DataFrame, tag: str) -> None:
+    def derive(state: DataFrame, touched: DataFrame, tag: str) -> None:
         if tag in versioned.committed_tags(spark, map_dir):
             return
         m = Audit(static, policy, current=state).map.select(*STREAM_MAP_COLUMNS)
         versioned.publish(m, map_dir, tag=tag)
 
-    maintain(spark, landing_dir, root, derive)
+    maintain(spark, landing_dir, root, derive, files_per_trigger)
     return versioned.read_latest(spark, map_dir)
 
 
 def remediation_feed_stream(spark: SparkSession, landing_dir: str, static: Sources, root: str,
-                            policy: Policy | None = None) -> DataFrame:
+                            policy: Policy | None = None, files_per_trigger: int = 64) -> DataFrame:
     """Maintain the remediation queue from the log stream and emit newly detected items.
 
     Every finding belongs to one application, so after each micro-batch the
@@ -77,18 +88,17 @@ def remediation_feed_stream(spark: SparkSession, landing_dir: str, static: Sourc
 
     hot = Audit(static, policy).hot_apps
 
-    def derive(state: DataFrame, batch: DataFrame, tag: str) -> None:
+    def derive(state: DataFrame, touched: DataFrame, tag: str) -> None:
         previous = versioned.read_latest(spark, queue_dir)
-        touched = batch.select("app_id").distinct()
         if previous is None:
             # First batch: every application, including those that have no links yet.
             a = Audit(static, policy, current=state)
         else:
-            # Findings partition by application: only the applications of this batch can change.
+            # Findings partition by application: only those whose links the batch changed can differ.
             local = static.with_tables(app_inventory=static.app_inventory.join(touched, "app_id", "left_semi"))
             a = Audit(local, policy, current=state.join(touched, "app_id", "left_semi"))
         a.__dict__["hot_apps"] = hot
-        changed = remediation.ordered_queue(a.queue_ordered).checkpoint()
+        changed = materialize(remediation.ordered_queue(a.queue_ordered), "queue-changes")
         if tag not in versioned.committed_tags(spark, queue_dir):
             kept = None if previous is None else previous.join(touched, "app_id", "left_anti")
             queue = changed if kept is None else kept.select(*changed.columns).unionByName(changed)
@@ -103,7 +113,7 @@ def remediation_feed_stream(spark: SparkSession, landing_dir: str, static: Sourc
             fresh = changed.join(emitted.select(*FINDING_KEY), list(FINDING_KEY), "left_anti")
         versioned.append_part(fresh.select(*changed.columns).withColumn("emitted_in", F.lit(tag)), feed_dir, tag=tag)
 
-    maintain(spark, landing_dir, root, derive)
+    maintain(spark, landing_dir, root, derive, files_per_trigger)
     return versioned.read_latest(spark, queue_dir)
 
 
