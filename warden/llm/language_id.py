@@ -28,6 +28,8 @@ BUCKETS = 1 << 14
 # does not drown all other evidence.
 INDEPENDENT_TRIGRAMS = 100
 PRIOR_WEIGHT = 10.0
+# Occurrences that a trigram counts for when a language's texts have none.
+UNSEEN = 0.01
 UNKNOWN_PRIOR = 1e-3
 # Share of a text's trigrams that may be noise, such as numbers, keys and names.
 NOISE = 0.3
@@ -57,7 +59,7 @@ def learn_languages(texts: DataFrame, least_share: float = 0.001) -> LanguageMod
     languages = tuple(sorted(k for k, n in sizes.items() if k and n >= least_share * sum(sizes.values())))
     if not languages:
         raise ValueError("texts with a declared language are needed")
-    table = np.full((BUCKETS, len(languages)), 0.5)
+    table = np.full((BUCKETS, len(languages)), UNSEEN)
     for row in counts.where("bucket >= 0").where(F.col("declared").isin(*languages)).toLocalIterator():
         table[row["bucket"], languages.index(row["declared"])] += row["n"]
     return LanguageModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
@@ -133,7 +135,7 @@ def _smoothed(counts: str, parent: Column) -> Column:
 def _declaration_fit(scored: DataFrame, languages: tuple[str, ...]) -> Column:
     """For a row's declaration, the log of how likely each language's texts declare it."""
     named = F.when(F.col("declared").isin(*languages), F.col("declared")).otherwise("")
-    counts = np.ones((len(languages), len(languages) + 1))
+    counts = 1 + PRIOR_WEIGHT * np.eye(len(languages), len(languages) + 1)  # as if some were seen to agree
     places = {name: i for i, name in enumerate((*languages, ""))}
     for row in scored.where("guess >= 0").groupBy("guess", named.alias("said")).count().collect():
         counts[row["guess"], places[row["said"]]] += row["count"]

@@ -74,15 +74,16 @@ def _cut_tokens(ranks_path: str, capacity: int) -> Callable:
     return run
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, slack: int = 8) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, slack: int | None = None) -> DataFrame:
     """Place pieces into as few sequences of at most `capacity` tokens as the rounds find.
 
     `pieces` needs length (1 to `capacity`); all its columns stay, and
     sequence_id (long) and offset (long, gapless from 0) are added. Equal rows
-    are placed one by one. A bin with at most `slack` free tokens is emitted at
-    once; 0 keeps all that are not full for further rounds. An empty table stays
+    are placed one by one. A bin with at most `slack` free tokens (by default
+    1/256 of the capacity) is emitted at once; the others go into further rounds. An empty table stays
     empty; lengths out of range fail.
     """
+    slack = capacity // 256 if slack is None else slack
     names = [c for c in pieces.columns if c not in ("offset", "sequence_id")]
     items = pieces.select(
         F.col("length").cast("long").alias("used"), F.array(F.struct(*names, F.lit(0).cast("long").alias("offset"))).alias("members")
