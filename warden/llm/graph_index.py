@@ -137,8 +137,11 @@ def build_graph(points: np.ndarray, degree: int = 32, beam: int = 64, relax: flo
         fits = size <= room
         packed = np.take_along_axis(both, np.argsort(both < 0, axis=1, kind="stable"), 1)[:, :degree]
         edges[nodes[fits]] = packed[fits]
-        for some in np.array_split(np.flatnonzero(~fits), 1 + (~fits).sum() // batch):
+        full = np.flatnonzero(~fits)
+        full = full[np.argsort(size[full], kind="stable")]  # nodes with as many new edges are as wide
+        for some in np.array_split(full, 1 + len(full) // 256):
             if len(some):
-                edges[nodes[some]] = robust_prune(points, nodes[some], both[some], degree, relax)
+                wide = degree + int(size[some].max())
+                edges[nodes[some]] = robust_prune(points, nodes[some], both[some, :wide], degree, relax)
         done = int(new[-1]) + 1
     return edges
