@@ -22,7 +22,8 @@ from warden.session import materialize
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 BINS_PER_TASK = 20_000
-FLUSH_TOKENS = 2_000_000
+BINS_PER_BATCH = 512
+FLUSH_TOKENS = 500_000
 
 
 def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
@@ -117,31 +118,36 @@ def _best_fit(capacity: int) -> Callable:
         items = pa.Table.from_batches(found) if (found := list(batches)) else None
         if items is None or not len(items):
             return
-        used = items.column("used").to_numpy()
-        bins = np.array(best_fit(used.tolist(), capacity))
+        bins = np.array(best_fit(items.column("used").to_pylist(), capacity))
+        members = items.column("members").combine_chunks()
+        del items, found
         order = np.argsort(bins, kind="stable")
-        members = items.column("members").combine_chunks().take(pa.array(order))
-        in_item = np.diff(members.offsets.to_numpy())
-        members = members.flatten()
-        owner = np.repeat(bins[order], in_item)
-        lengths = members.field("length").to_numpy(zero_copy_only=False).astype(np.int64)
-        before = np.cumsum(lengths) - lengths
-        starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
-        counts = np.diff(np.append(starts, len(owner)))
-        offset = pa.array(before - np.repeat(before[starts], counts), pa.int64())
-        fields = list(members.type)
-        columns = [offset if f.name == "offset" else members.field(i) for i, f in enumerate(fields)]
-        packed = pa.ListArray.from_arrays(
-            pa.array(np.append(starts, len(owner)), pa.int32()), pa.StructArray.from_arrays(columns, fields=fields)
-        )
-        total = np.add.reduceat(lengths, starts)
-        result = pa.RecordBatch.from_arrays([pa.array(total, pa.int64()), packed], ["used", "members"])
-        for first in range(0, len(result), 10_000):
-            yield result.slice(first, 10_000)
+        cuts = np.searchsorted(bins[order], np.arange(0, bins.max() + 1 + BINS_PER_BATCH, BINS_PER_BATCH))
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            if last > first:
+                yield _bins(members.take(pa.array(order[first:last])), bins[order[first:last]])
 
     return run
 
 
+def _bins(members: pa.ListArray, bins: np.ndarray) -> pa.RecordBatch:
+    """One row for each bin, given the members of its items in order of bins."""
+    in_item = np.diff(members.offsets.to_numpy())
+    members = members.flatten()
+    owner = np.repeat(bins, in_item)
+    lengths = members.field("length").to_numpy(zero_copy_only=False).astype(np.int64)
+    before = np.cumsum(lengths) - lengths
+    starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+    counts = np.diff(np.append(starts, len(owner)))
+    offset = pa.array(before - np.repeat(before[starts], counts), pa.int64())
+    fields = list(members.type)
+    columns = [offset if f.name == "offset" else members.field(i) for i, f in enumerate(fields)]
+    packed = pa.ListArray.from_arrays(
+        pa.array(np.append(starts, len(owner)), pa.int32()), pa.StructArray.from_arrays(columns, fields=fields)
+    )
+    return pa.RecordBatch.from_arrays([pa.array(np.add.reduceat(lengths, starts), pa.int64()), packed], ["used", "members"])
+
+
 def best_fit(sizes: list[int], capacity: int) -> list[int]:
     """Bin number of each item: largest first, each into the fullest bin that still takes it."""
     if min(sizes) < 1 or max(sizes) > capacity:
