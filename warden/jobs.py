@@ -425,6 +425,44 @@ def field_survivorship(spark: SparkSession, sf_dir: str, as_of: datetime.date |
     return fields.owner_survivorship(a.apps, a.connections, a.sources.field_rules)
 
 
+def application_master(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    """One master record per application."""
+    from warden.operators import fields
+
+    return fields.application_master(Sources(spark, sf_dir).app_inventory, field_survivorship(spark, sf_dir, as_of))
+
+
+def apply_connection_updates(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    """Current connections with the accepted changes, cleaned.
+
+    Each overwrite is logged in the table connection_overwrites; proposals that a
+    person must decide are listed in connection_reviews.
+    """
+    from warden.operators import fields
+
+    a = _audit(spark, sf_dir, as_of)
+    current = materialize(a.current, "current-connections")
+    latest = fields.latest_values(a.sources.field_updates)
+    decided = materialize(fields.decide_connection_updates(current, latest, a.sources.field_rules), "connection-updates")
+    accepted = decided.filter(F.col("decision") == "OVERWRITE").drop("decision")
+    versioned.replace(accepted, table_folder(spark, sf_dir, "connection_overwrites"))
+    versioned.replace(decided.filter(F.col("decision") == "REVIEW").drop("decision"), table_folder(spark, sf_dir, "connection_reviews"))
+    return cleaning.clean_connections(fields.overwrite_connections(current, accepted), a.policy)
+
+
+def approval_impact(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    """Findings that would close or appear if every proposed change were approved; nothing is changed."""
+    from warden.operators import fields, history
+
+    before = _shared_audit(spark, sf_dir, as_of)
+    latest = materialize(fields.latest_values(before.sources.field_updates), "field-latest-values")
+    of_apps = latest.filter(F.col("entity_type") == "application").withColumnRenamed("entity_id", "app_id")
+    of_links = latest.filter(F.col("entity_type") == "connection").withColumnRenamed("entity_id", "connection_id")
+    after = Audit(before.sources, before.policy, current=fields.overwrite_connections(before.current, of_links),
+                  inventory=fields.overwrite_applications(before.sources.app_inventory, of_apps), materialize_map=True)
+    return history.gap_delta(before.gaps, after.gaps)
+
+
 def fields_due_for_refresh(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     from warden.operators import fields
 
@@ -471,6 +509,15 @@ def gap_delta_between_runs(spark: SparkSession, sf_dir: str, old_as_of=None, new
     return history.gap_delta(_gaps_at(spark, sf_dir, old_as_of), _gaps_at(spark, sf_dir, new_as_of))
 
 
+def open_findings_age(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None,
+                      first_run: datetime.date = datetime.date(2023, 1, 2)) -> DataFrame:
+    """Since which weekly audit each finding of the run date has been open."""
+    from warden.operators import history
+
+    a = _audit(spark, sf_dir, as_of)
+    return history.open_findings_age(a.sources.connection_log, a.apps, a.policy, first_run)
+
+
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_apps_by_product(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:

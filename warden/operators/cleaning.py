@@ -25,26 +25,24 @@ CLEAN_CONNECTION_COLUMNS = (
 )
 
 
-def clean_applications(apps: DataFrame) -> DataFrame:
-    """Inventory rows with null tokens nulled, defaults filled and types parsed.
+APPLICATION_DEFAULTS = {"owner": "UNKNOWN", "department": "UNKNOWN", "business_critical": "No"}
+
+
+def standardise_applications(apps: DataFrame) -> DataFrame:
+    """Inventory rows with null tokens nulled and types parsed, without defaults.
 
-    Owner and department default to UNKNOWN, business_critical to No;
     data_sensitivity is stripped and upper-cased; last_updated becomes a date.
     Repeated rows are kept; no other value is trimmed or re-cased.
     """
     c = {name: null_if_token(F.col(name)) for name in APP_TEXT_COLUMNS}
-    return apps.select(
-        c["app_id"].alias("app_id"),
-        c["app_name"].alias("app_name"),
-        F.coalesce(c["owner"], F.lit("UNKNOWN")).alias("owner"),
-        F.coalesce(c["department"], F.lit("UNKNOWN")).alias("department"),
-        c["sub_department"].alias("sub_department"),
-        c["environment"].alias("environment"),
-        F.upper(strip(c["data_sensitivity"])).alias("data_sensitivity"),
-        F.coalesce(c["business_critical"], F.lit("No")).alias("business_critical"),
-        c["region"].alias("region"),
-        parse_iso_date(c["last_updated"]).alias("last_updated"),
-    )
+    c["data_sensitivity"] = F.upper(strip(c["data_sensitivity"]))
+    c["last_updated"] = parse_iso_date(c["last_updated"])
+    return apps.select(*[value.alias(name) for name, value in c.items()])
+
+
+def clean_applications(apps: DataFrame) -> DataFrame:
+    """Standardised inventory rows; owner and department default to UNKNOWN, business_critical to No."""
+    return standardise_applications(apps).fillna(APPLICATION_DEFAULTS)
 
 
 def dedupe_log(log: DataFrame) -> DataFrame:

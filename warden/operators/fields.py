@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warden.functions.dates import utc_date
-from warden.functions.text import strip
+from warden.functions.dates import parse_iso_date, utc_date
+from warden.functions.text import null_if_token, strip
+from warden.operators.cleaning import APPLICATION_DEFAULTS, standardise_applications
 from warden.policy import Policy
 
 # Fields a proposal may change, per entity type.
@@ -88,6 +89,73 @@ def apply_resolutions(apps_clean: DataFrame, conflicts: DataFrame) -> DataFrame:
     return joined.select(*[changed.get(c, F.col(c)) for c in apps_clean.columns])
 
 
+def decide_connection_updates(current: DataFrame, latest: DataFrame, field_rules: DataFrame) -> DataFrame:
+    """Each proposal for a known connection, with the value it meets and what its field's rule decides.
+
+    OVERWRITE: the rule is `use_most_recent` and the proposal is later than the
+    connection's entry. REVIEW: the rule leaves it to a person. KEEP: all others.
+    """
+    rules = field_rules.select("field_name", F.col("conflict_resolution").alias("resolution"))
+    proposals = latest.filter(F.col("entity_type") == "connection").select(
+        F.col("entity_id").alias("connection_id"), "field_name", "new_value", "proposed_at").join(rules, "field_name", "left")
+    overwrite = (F.col("resolution") == "use_most_recent") & (F.col("proposed_at") > F.col("recorded_at"))
+    decision = F.when(overwrite, "OVERWRITE").when(F.col("resolution") == "flag_for_review", "REVIEW").otherwise("KEEP")
+    return proposals.join(current.select("connection_id", "recorded_at", *CONNECTION_FIELDS), "connection_id").select(
+        "connection_id", "field_name", _field_value(F.col("field_name"), CONNECTION_FIELDS).alias("old_value"),
+        "new_value", "proposed_at", decision.alias("decision"))
+
+
+def _proposals_by_entity(proposals: DataFrame, key: str, fields: tuple[str, ...]) -> DataFrame:
+    """One row per entity: for each field `_<field>`, the struct (new_value, proposed_at) or null."""
+    change = F.struct("new_value", "proposed_at")
+    return proposals.groupBy(key).agg(*[F.max(F.when(F.col("field_name") == f, change)).alias(f"_{f}") for f in fields])
+
+
+def overwrite_connections(current: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Current connections with every proposal set that is later than the connection's entry.
+
+    `proposals` has connection_id, field_name, new_value and proposed_at, one row per field.
+    """
+    changes = _proposals_by_entity(proposals, "connection_id", CONNECTION_FIELDS)
+    return current.join(changes, "connection_id", "left").withColumns({
+        f: F.when(F.col(f"_{f}.proposed_at") > F.col("recorded_at"), F.col(f"_{f}.new_value")).otherwise(F.col(f))
+        for f in CONNECTION_FIELDS
+    }).select(*current.columns)
+
+
+def overwrite_applications(apps: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Raw inventory rows with every proposal set, except on rows updated after the proposal's day.
+
+    `proposals` has app_id, field_name, new_value and proposed_at, one row per field.
+    """
+    changes = _proposals_by_entity(proposals, "app_id", APPLICATION_FIELDS)
+    updated = parse_iso_date(null_if_token(F.col("last_updated")))
+
+    def changed(f: str) -> Column:
+        applies = F.col(f"_{f}").isNotNull() & (updated.isNull() | (updated <= utc_date(F.col(f"_{f}.proposed_at"))))
+        return F.when(applies, F.col(f"_{f}.new_value")).otherwise(F.col(f))
+
+    return apps.join(changes, "app_id", "left").withColumns({f: changed(f) for f in APPLICATION_FIELDS}).select(*apps.columns)
+
+
+def application_master(apps: DataFrame, owners: DataFrame) -> DataFrame:
+    """One record per application from its repeated and conflicting inventory rows.
+
+    The owner comes from `owners` (app_id, owner). Every other text field takes
+    the value of the most recently updated row that has one; undated rows come
+    last and ties go to the smallest value. `versions` counts the application's
+    distinct rows as stored.
+    """
+    texts = [f for f in APPLICATION_FIELDS if f != "owner"]
+    age = F.coalesce(-F.unix_date("last_updated"), F.lit(2**31 - 1))
+    rows = standardise_applications(apps.distinct()).withColumn("_age", age)
+    best = rows.groupBy("app_id").agg(
+        *[F.min(F.when(F.col(f).isNotNull(), F.struct("_age", f)))[f].alias(f) for f in texts],
+        F.max("last_updated").alias("last_updated"), F.count("*").alias("versions"))
+    return best.join(owners.select("app_id", "owner"), "app_id").fillna(APPLICATION_DEFAULTS).select(
+        "app_id", *APPLICATION_FIELDS, "last_updated", "versions")
+
+
 def owner_survivorship(apps_clean: DataFrame, conns_clean: DataFrame, field_rules: DataFrame) -> DataFrame:
     """Each application's owner: the inventory's, else (by the owner rule) the log's latest reviewer."""
     fallback = field_rules.filter(F.col("field_name") == "owner").select(F.max("fallback_source")).scalar()

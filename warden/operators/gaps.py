@@ -22,6 +22,12 @@ from warden.policy import Policy
 GAP_COLUMNS = ("gap_type", "risk_range", "app_id", "app_name", "detail", "recommended_action")
 ORDER_COLUMNS = ("_block", "_k1", "_k2")
 
+# Details that identify findings, with the product or connection id to fill in.
+MISSING_PRODUCT = "Required IAM product %s not connected"
+NO_STATUS = "Connection %s has no documented status"
+NO_REVIEW_DATE = "Active connection %s has no review date recorded"
+NO_OWNER = "No registered application owner"
+
 
 def required_pairs(profile: DataFrame, policy: Policy) -> DataFrame:
     """(app_id, app_name, tier, product_id) for every product an application's tier requires.
@@ -71,7 +77,7 @@ def _project(df: DataFrame) -> DataFrame:
 def missing_gap_rows(missing: DataFrame) -> DataFrame:
     """Blocks 1 and 2: one finding per required product an application lacks."""
     product = F.col("product_id")
-    detail = F.format_string("Required IAM product %s not connected", product)
+    detail = F.format_string(MISSING_PRODUCT, product)
     high = F.col("tier") == "HIGH"
     action = F.when(high, F.format_string("Connect %s to %s immediately", F.col("app_id"), product)) \
         .otherwise(F.format_string("Connect %s to %s within 30 days", F.col("app_id"), product))
@@ -90,7 +96,7 @@ def _stale(policy: Policy) -> tuple[Column, Column]:
 
 def _undocumented() -> tuple[Column, Column]:
     cond = F.upper(F.col("connection_status")) == "UNDOCUMENTED"
-    detail = F.format_string("Connection %s has no documented status", F.col("connection_id"))
+    detail = F.format_string(NO_STATUS, F.col("connection_id"))
     return cond, _gap(4, F.col("connection_id"), F.lit(None), "UNDOCUMENTED_CONNECTION",
                       F.col("risk_range"), detail,
                       F.lit("Review and document connection status within 14 days"))
@@ -98,7 +104,7 @@ def _undocumented() -> tuple[Column, Column]:
 
 def _missing_review_date() -> tuple[Column, Column]:
     cond = (F.upper(F.col("connection_status")) == "ACTIVE") & F.col("last_reviewed").isNull()
-    detail = F.format_string("Active connection %s has no review date recorded", F.col("connection_id"))
+    detail = F.format_string(NO_REVIEW_DATE, F.col("connection_id"))
     return cond, _gap(6, F.col("connection_id"), F.lit(None), "MISSING_REVIEW_DATE",
                       F.col("risk_range"), detail, F.lit("Confirm review date with application owner"))
 
@@ -143,7 +149,7 @@ def unknown_owner_gap_rows(conn_map: DataFrame, profile: DataFrame) -> DataFrame
     apps = conn_map.filter(F.col("owner") == "UNKNOWN").select("app_id").distinct()
     named = apps.join(profile.select("app_id", "app_name"), "app_id", "left")
     g = _gap(5, F.col("app_id"), F.lit(None), "UNKNOWN_OWNER", F.lit("MEDIUM"),
-             F.lit("No registered application owner"),
+             F.lit(NO_OWNER),
              F.lit("Assign owner in application inventory within 7 days"))
     return _project(named.select("app_id", "app_name", g.alias("g")))
 

@@ -21,10 +21,11 @@ from warden.sources.tables import Sources
 
 class Audit:
     def __init__(self, sources: Sources, policy: Policy | None = None, *, current: DataFrame | None = None,
-                 hot_options: dict | None = None, materialize_map: bool = False):
+                 inventory: DataFrame | None = None, hot_options: dict | None = None, materialize_map: bool = False):
         self.sources = sources
         self.policy = policy or Policy()
         self._current = current
+        self._inventory = inventory
         self.hot_options = hot_options or {}
         self.materialize_map = materialize_map
 
@@ -35,7 +36,7 @@ class Audit:
 
     @cached_property
     def apps(self) -> DataFrame:
-        return cleaning.clean_applications(self.sources.app_inventory)
+        return cleaning.clean_applications(self.sources.app_inventory if self._inventory is None else self._inventory)
 
     @cached_property
     def profile(self) -> DataFrame:
