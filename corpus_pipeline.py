@@ -24,10 +24,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     is. So do rows without doc_id.
     """
     texts = docs.select("text", F.col("lang").alias("declared"))
-    if texts.where("text is not null and declared is not null").isEmpty():
+    model = language_id.learn_languages(texts)
+    if not model.languages:
         return docs
     records = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    found = language_id.identify_languages(records, language_id.learn_languages(texts))
+    found = language_id.identify_languages(records, model)
     unknown = found.where(F.col("language") == language_id.UNDETERMINED).select(F.col("id").alias("_id"), "text_hash")
     unknown = materialize(unknown.distinct(), "undetermined")
     return docs.join(unknown, (docs["doc_id"] == unknown["_id"]) & (F.xxhash64(docs["text"]) == unknown["text_hash"]), "left_anti")

@@ -146,3 +146,11 @@ def test_empty_tables(docs):
     for result in (ngram_join.jaccard_groups(none), line_dedup.drop_repeated_lines(none), source_mix.mix_sources(none),
                    sequence_packing.pack(sequence_packing.token_pieces(none)), secrets.find_secrets(none)):
         assert result.count() == 0
+
+
+def test_no_declared_language_to_learn_from(docs):
+    records = docs[0].select(F.col("doc_id").alias("id"), "text", F.lit(None).cast("string").alias("declared"), F.col("source").alias("host"))
+    model = language_id.learn_languages(records)
+    assert model.languages == ()
+    found = language_id.identify_languages(records, model).collect()
+    assert len(found) == records.count() and {r.language for r in found} == {"und"}

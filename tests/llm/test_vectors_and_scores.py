@@ -88,3 +88,13 @@ def test_scores_of_held_out_texts(labelled, score, column):
     assert rows.count() == docs.count() and rows.where("score is null or score < 0 or score > 1").count() == 0
     known = rows.join(labels, "doc_id").where(out).collect()
     assert len(known) > 80 and sum(r.predicted == r[column] for r in known) / len(known) > 0.95
+
+
+@pytest.mark.parametrize("score", [quality.quality_scores, toxicity.toxicity_scores])
+def test_scores_without_labels_of_both_kinds(labelled, score):
+    docs, labels = labelled
+    bad = labels.where("quality = 0 and toxic = 0")
+    for known, expected in ((labels.limit(0), 0.5), (bad, 0.0)):
+        rows = score(docs, known, F.lit(True)).collect()
+        assert len(rows) == docs.count() and {r.score for r in rows} == {expected}
+    assert score(docs.limit(0), labels, F.lit(True)).count() == 0

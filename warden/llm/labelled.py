@@ -30,6 +30,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, learnable:
     return texts.join(chosen, "doc_id").withColumn("part", F.pmod(F.xxhash64(F.lit(8), "doc_id"), F.lit(10)))
 
 
+def has_both_labels(sample: DataFrame, *parts: str) -> bool:
+    """Whether each condition on `part` leaves texts of both labels."""
+    return min(sample.agg(*[F.count_distinct(F.when(F.expr(p), F.col("label"))) for p in parts]).first()) == 2
+
+
+def share_as_score(docs: DataFrame, sample: DataFrame, threshold: float) -> DataFrame:
+    """Scores where nothing can be learned: each document gets the share of label 1 in the sample, or 0.5 without one."""
+    share = sample.agg(F.avg("label")).first()[0]
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0.5 if share is None else share).alias("calibrated"))
+    return with_decision(rows, threshold).select("doc_id", "score", "predicted")
+
+
 def fit_calibration(scored: DataFrame, score: str) -> IsotonicRegressionModel:
     """A rising step function from `score` to the share of label 1, fitted on a bounded sample."""
     return IsotonicRegression(featuresCol=score, labelCol="label", predictionCol="calibrated").fit(

@@ -50,6 +50,7 @@ def learn_languages(texts: DataFrame, least_share: float = 0.001) -> LanguageMod
 
     `texts` needs text and declared; rows where either is null are left out. The
     model's size depends on the number of languages alone, at most 1 / least_share.
+    Without any declared language the model knows none.
     """
     known = texts.where("text is not null and declared is not null").select("text", language_code(F.col("declared")).alias("declared"))
     counts = known.mapInArrow(_count_trigrams, "declared string, bucket int, n long, texts long")
@@ -58,7 +59,7 @@ def learn_languages(texts: DataFrame, least_share: float = 0.001) -> LanguageMod
     sizes = {r["declared"]: r["texts"] for r in counts.where("bucket < 0").collect()}
     languages = tuple(sorted(k for k, n in sizes.items() if k and n >= least_share * sum(sizes.values())))
     if not languages:
-        raise ValueError("texts with a declared language are needed")
+        return LanguageModel((), np.zeros((BUCKETS, 0), np.float32))
     table = np.full((BUCKETS, len(languages)), UNSEEN)
     for row in counts.where("bucket >= 0").where(F.col("declared").isin(*languages)).toLocalIterator():
         table[row["bucket"], languages.index(row["declared"])] += row["n"]
@@ -76,9 +77,16 @@ def identify_languages(records: DataFrame, model: LanguageModel) -> DataFrame:
     `records` needs id, text, declared and host; any may be null. Returns id,
     text_hash, language (a code or `und`), probability and text_language, what
     the text alone suggests. Equal rows each give a row; texts without letters
-    are judged by the other evidence.
+    are judged by the other evidence. A model that knows no language leaves all
+    records undetermined.
     """
     languages = model.languages
+    if not languages:
+        unknown = F.lit(UNDETERMINED)
+        return records.select(
+            "id", F.xxhash64("text").alias("text_hash"), unknown.alias("language"), F.lit(1.0).alias("probability"),
+            unknown.alias("text_language"),
+        )
     host = F.lower(F.coalesce("host", F.lit("")))
     rows = records.select(
         "id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text"),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warden.llm.labelled import fit_calibration, labelled_sample, with_decision
+from warden.llm.labelled import fit_calibration, has_both_labels, labelled_sample, share_as_score, with_decision
 from warden.session import materialize
 
 DICTIONARY_BYTES = 110_000
@@ -31,15 +31,16 @@ def quality_scores(
     for which `learnable` (over doc_id) holds are learned from, and at most
     `per_class` of each label: seven tenths build the dictionaries, the rest
     calibrates. A null or empty text scores like one that both dictionaries
-    serve alike. Without texts of both labels to learn from, it fails.
+    serve alike. With too few labels to have both kinds in either part, every
+    document gets the share of label 1 among them.
     """
     sample = materialize(labelled_sample(docs, labels, "quality", learnable, per_class), "quality-sample")
+    if not has_both_labels(sample, "part < 7", "part >= 7"):
+        return share_as_score(docs, sample, threshold)
     dictionaries = {
         row["label"]: bytes(row["dictionary"])
         for row in sample.where("part < 7").groupBy("label").applyInArrow(_dictionary, "label int, dictionary binary").collect()
     }
-    if set(dictionaries) != {0, 1}:
-        raise ValueError("labelled texts of both qualities are needed")
     measure = _differences(dictionaries)
     known = sample.where("part >= 7").select("doc_id", "text", "label")
     calibration = fit_calibration(known.mapInArrow(measure, "doc_id long, label int, difference double"), "difference")

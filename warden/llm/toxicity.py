@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warden.llm.labelled import fit_calibration, labelled_sample, with_decision
+from warden.llm.labelled import fit_calibration, has_both_labels, labelled_sample, share_as_score, with_decision
 from warden.llm.shingles import SpanHasher, text_chunks, word_spans
 from warden.session import materialize
 
@@ -56,10 +56,13 @@ def toxicity_scores(
     `docs` needs doc_id and text, `labels` doc_id and toxic (0 or 1). Only rows
     for which `learnable` (over doc_id) holds are learned from, at most
     `per_class` of each label: four tenths give the lexicon, three the trees,
-    three the calibration. A null or empty text has all features 0. Without texts
-    of both labels to learn from, it fails.
+    three the calibration. A null or empty text has all features 0. With too few
+    labels to have both kinds in each part, every document gets the share of
+    label 1 among them.
     """
     sample = materialize(labelled_sample(docs, labels, "toxic", learnable, per_class), "toxicity-sample")
+    if not has_both_labels(sample, "part < 4", "part between 4 and 6", "part >= 7"):
+        return share_as_score(docs, sample, threshold)
     lexicon = learn_lexicon(sample.where("part < 4"))
     measure = _features(lexicon)
     schema = "doc_id long, label int, part long, features array<double>"
@@ -83,12 +86,10 @@ def toxicity_scores(
 def learn_lexicon(sample: DataFrame, least_documents: int = 4, least_odds: float = 2.0) -> dict[int, float]:
     """Hashes of the words and stems that mark label 1, with their log odds.
 
-    At most MAX_LEXICON terms that `least_documents` texts of label 1 have; a
+    `sample` needs texts of both labels. At most MAX_LEXICON terms that `least_documents` texts of label 1 have; a
     term's odds compare the shares of texts that have it.
     """
     totals = {row["label"]: row["n"] for row in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if set(totals) != {0, 1}:
-        raise ValueError("labelled texts of both kinds are needed")
     terms = sample.select("text", "label").mapInArrow(_term_counts, "term long, toxic long, clean long")
     terms = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     odds = F.log((F.col("toxic") + 0.5) / (totals[1] + 1)) - F.log((F.col("clean") + 0.5) / (totals[0] + 1))
