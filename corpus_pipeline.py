@@ -60,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every piece of every document, and its place in a 2048-token sequence."""
-    return sequence_packing.pack(sequence_packing.token_pieces(docs))
+    return sequence_packing.packed_documents(docs)
 
 
 STAGES = [

@@ -84,8 +84,7 @@ def test_repeated_lines_go_but_for_the_last_document(docs):
 
 def test_packing_is_an_exact_round_trip(docs):
     frame, texts = docs
-    pieces = sequence_packing.token_pieces(frame, capacity=64)
-    packed = sequence_packing.pack(pieces, capacity=64).collect()
+    packed = sequence_packing.packed_documents(frame, capacity=64).collect()
     whole, bins = defaultdict(bytes), defaultdict(list)
     for row in sorted(packed, key=lambda r: (r.doc_id or -1, r.piece)):
         assert row.start * 4 == len(whole[row.doc_id])
@@ -144,7 +143,7 @@ def test_languages_from_text_and_other_evidence(spark):
 def test_empty_tables(docs):
     none = docs[0].limit(0)
     for result in (ngram_join.jaccard_groups(none), line_dedup.drop_repeated_lines(none), source_mix.mix_sources(none),
-                   sequence_packing.pack(sequence_packing.token_pieces(none)), secrets.find_secrets(none)):
+                   sequence_packing.packed_documents(none), secrets.find_secrets(none)):
         assert result.count() == 0
 
 

@@ -26,6 +26,18 @@ BINS_PER_BATCH = 512
 FLUSH_TOKENS = 500_000
 
 
+def packed_documents(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `token_pieces` with their sequence_id and offset.
+
+    Only the lengths go through the packing rounds; the token ids are written
+    once and meet their places at the end, so no task holds many of them.
+    """
+    pieces = token_pieces(docs, capacity, tokenizer_dir).withColumn("row", F.monotonically_increasing_id())
+    pieces = materialize(pieces, "token-pieces")
+    places = pack(pieces.select("row", "length"), capacity).select("row", "offset", "sequence_id")
+    return pieces.join(places, "row").drop("row")
+
+
 def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
     """The token ids of each document, ended by id 0 and cut into pieces of at most `capacity`.
 
