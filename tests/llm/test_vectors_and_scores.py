@@ -90,6 +90,19 @@ def test_scores_of_held_out_texts(labelled, score, column):
     assert len(known) > 80 and sum(r.predicted == r[column] for r in known) / len(known) > 0.95
 
 
+@pytest.mark.parametrize(("score", "column"), [(quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
+def test_a_capped_class_keeps_its_share(spark, score, column):
+    # Made-up texts that tell nothing about their labels, a tenth of which are 1.
+    random = np.random.default_rng(4)
+    words = [f"{a}{b}" for a in ("ta", "re", "mon", "lis") for b in ("ver", "den", "so", "mi", "kal")]
+    docs = spark.createDataFrame([(i, " ".join(random.choice(words, 40))) for i in range(1200)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias(column))
+    for known in (labels, labels.where(f"{column} = 0 or doc_id = 0")):  # one label 1 is too few to learn from
+        share = known.agg(F.avg(column)).first()[0]
+        scores = score(docs, known, F.lit(True), per_class=120)
+        assert abs(scores.agg(F.avg("score")).first()[0] - share) < (0.07 if share > 0.01 else 0.0001)
+
+
 @pytest.mark.parametrize("score", [quality.quality_scores, toxicity.toxicity_scores])
 def test_scores_without_labels_of_both_kinds(labelled, score):
     docs, labels = labelled

@@ -34,16 +34,17 @@ def quality_scores(
     serve alike. With too few labels to have both kinds in either part, every
     document gets the share of label 1 among them.
     """
-    sample = materialize(labelled_sample(docs, labels, "quality", learnable, per_class), "quality-sample")
+    sample, weights = labelled_sample(docs, labels, "quality", learnable, per_class)
+    sample = materialize(sample, "quality-sample")
     if not has_both_labels(sample, "part < 7", "part >= 7"):
-        return share_as_score(docs, sample, threshold)
+        return share_as_score(docs, sample, weights, threshold)
     dictionaries = {
         row["label"]: bytes(row["dictionary"])
         for row in sample.where("part < 7").groupBy("label").applyInArrow(_dictionary, "label int, dictionary binary").collect()
     }
     measure = _differences(dictionaries)
     known = sample.where("part >= 7").select("doc_id", "text", "label")
-    calibration = fit_calibration(known.mapInArrow(measure, "doc_id long, label int, difference double"), "difference")
+    calibration = fit_calibration(known.mapInArrow(measure, "doc_id long, label int, difference double"), "difference", weights)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = rows.withColumn("label", F.lit(None).cast("int"))
     scored = calibration.transform(rows.mapInArrow(measure, "doc_id long, label int, difference double"))

@@ -60,9 +60,10 @@ def toxicity_scores(
     labels to have both kinds in each part, every document gets the share of
     label 1 among them.
     """
-    sample = materialize(labelled_sample(docs, labels, "toxic", learnable, per_class), "toxicity-sample")
+    sample, weights = labelled_sample(docs, labels, "toxic", learnable, per_class)
+    sample = materialize(sample, "toxicity-sample")
     if not has_both_labels(sample, "part < 4", "part between 4 and 6", "part >= 7"):
-        return share_as_score(docs, sample, threshold)
+        return share_as_score(docs, sample, weights, threshold)
     lexicon = learn_lexicon(sample.where("part < 4"))
     measure = _features(lexicon)
     schema = "doc_id long, label int, part long, features array<double>"
@@ -74,7 +75,7 @@ def toxicity_scores(
         scored = trees_model.transform(rows)
         return scored.withColumn("raw", vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction")
 
-    calibration = fit_calibration(raw_score(known.where("part >= 7")), "raw")
+    calibration = fit_calibration(raw_score(known.where("part >= 7")), "raw", weights)
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.lit(None).cast("int").alias("label"), F.lit(None).cast("long").alias("part"),
