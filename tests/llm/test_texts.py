@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from warden.llm import language_id, line_dedup, ngram_join, secrets, sequence_packing, source_mix
 
 DOCS = "doc_id long, text string, source string, row string"
@@ -140,6 +141,22 @@ def test_languages_from_text_and_other_evidence(spark):
     assert found == {1: "en", 2: "de", 3: "de", 4: "und", 5: "en"}
 
 
+def test_rare_languages_are_kept(spark):
+    # Made-up documents: one in 3000 is Russian, two are English but declare Irish.
+    english, russian = "the cat and the dog sat on the mat with them ", "съешь же ещё этих мягких французских булок "
+    rows = [(i, english * 3, "en", "s") for i in range(3000)] + [(3000, russian * 3, "ru", "s")]
+    rows += [(i, english * 3, "ga", "s") for i in (3001, 3002)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == set(range(3003))
+    texts = docs.select("text", F.col("lang").alias("declared"))
+    records = [(1, russian, None, None), (2, english, None, None), (3, "ქართული ენა არის ძველი ენა " * 3, "ka", None)]
+    records = spark.createDataFrame(records, "id long, text string, declared string, host string")
+    for most, first in ((1000, "ru"), (1, "und")):
+        found = language_id.identify_languages(records, language_id.learn_languages(texts, most))
+        assert {r.id: r.language for r in found.collect()} == {1: first, 2: "en", 3: "ka"}
+
+
 def test_empty_tables(docs):
     none = docs[0].limit(0)
     for result in (ngram_join.jaccard_groups(none), line_dedup.drop_repeated_lines(none), source_mix.mix_sources(none),

@@ -6,7 +6,8 @@ a prior for each host, smoothed towards its domain, that towards its address
 suffix, and that towards all texts; all counts come from grouped aggregation.
 Declarations weigh as much as they agree with the texts across the corpus.
 
-A text that fits no known language better than random letters is undetermined.
+A text that fits no known language better than random letters is undetermined,
+unless it declares a language that the model does not know: then it has that one.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ PRIOR_WEIGHT = 10.0
 # Occurrences that a trigram counts for when a language's texts have none.
 UNSEEN = 0.01
 UNKNOWN_PRIOR = 1e-3
+# So many languages are compared with a chunk of texts at a time.
+LANGUAGE_SLICE = 16
 # Share of a text's trigrams that may be noise, such as numbers, keys and names.
 NOISE = 0.3
 
@@ -43,13 +46,15 @@ _LOWER[[9, 10, 11, 12, 13, *range(48, 58)]] = 32  # white space and digits tell
 class LanguageModel:
     languages: tuple[str, ...]
     log_likelihood: np.ndarray  # (BUCKETS, languages)
+    log_share: np.ndarray  # of the texts that declare each language
 
 
-def learn_languages(texts: DataFrame, least_share: float = 0.001) -> LanguageModel:
-    """Trigram model of the languages that at least `least_share` of the texts declare.
+def learn_languages(texts: DataFrame, most: int = 1000) -> LanguageModel:
+    """Trigram model of all languages that the texts declare, however few do.
 
     `texts` needs text and declared; rows where either is null are left out. The
-    model's size depends on the number of languages alone, at most 1 / least_share.
+    model's size depends on the number of languages alone. Of more than `most`
+    it knows the most frequent; texts in the others count as what they declare.
     Without any declared language the model knows none.
     """
     known = texts.where("text is not null and declared is not null").select("text", language_code(F.col("declared")).alias("declared"))
@@ -57,13 +62,16 @@ def learn_languages(texts: DataFrame, least_share: float = 0.001) -> LanguageMod
     counts = counts.groupBy("declared", "bucket").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
     counts = materialize(counts, "trigram-counts")
     sizes = {r["declared"]: r["texts"] for r in counts.where("bucket < 0").collect()}
-    languages = tuple(sorted(k for k, n in sizes.items() if k and n >= least_share * sum(sizes.values())))
+    named = sorted(sizes.keys() - {"", UNDETERMINED}, key=lambda k: (-sizes[k], k))
+    languages = tuple(sorted(named[:most]))
     if not languages:
-        return LanguageModel((), np.zeros((BUCKETS, 0), np.float32))
+        return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     table = np.full((BUCKETS, len(languages)), UNSEEN)
+    places = {name: i for i, name in enumerate(languages)}
     for row in counts.where("bucket >= 0").where(F.col("declared").isin(*languages)).toLocalIterator():
-        table[row["bucket"], languages.index(row["declared"])] += row["n"]
-    return LanguageModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
+        table[row["bucket"], places[row["declared"]]] += row["n"]
+    texts_of = np.array([sizes[name] for name in languages], dtype=float)
+    return LanguageModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32), np.log(texts_of / texts_of.sum()))
 
 
 def language_code(declared: Column) -> Column:
@@ -117,19 +125,22 @@ def identify_languages(records: DataFrame, model: LanguageModel) -> DataFrame:
     priors = by_host.join(by_domain, ["domain", "suffix"]).join(by_suffix, "suffix").select("host", prior.alias("prior"))
     priors = materialize(priors, "host-priors")
 
-    trust = _declaration_fit(scored, languages)
-    declared = F.array(*[F.col("trust")[i] for i in range(len(languages))])
-    known = F.transform(
-        F.arrays_zip(F.col("fit").alias("fit"), F.col("prior").alias("prior"), declared.alias("declared")),
-        lambda x: x["fit"] + F.log(x["prior"]) + x["declared"],
+    # No declaration, or one that the model does not know, tells nothing.
+    trust = F.coalesce("trust", F.array_repeat(F.lit(0.0), len(languages) + 1))
+    fused = scored.join(priors, "host").join(F.broadcast(_declaration_fit(scored, languages)), "declared", "left")
+    weight = F.zip_with(
+        F.concat("fit", F.array(F.lit(0.0))), F.concat(F.transform("prior", lambda p: F.log(p)), F.array(F.lit(float(np.log(UNKNOWN_PRIOR))))),
+        lambda fit, prior: fit + prior,
     )
-    fused = scored.join(priors, "host").withColumn("trust", trust).withColumn("weight", F.concat(known, F.array(F.lit(float(np.log(UNKNOWN_PRIOR))))))
+    fused = fused.withColumn("weight", F.zip_with(weight, trust, lambda w, t: w + t))
     top = fused.withColumn("top", F.array_max("weight"))
     names = F.array(*[F.lit(x) for x in (*languages, UNDETERMINED)])
+    language = names[F.array_position("weight", F.col("top")).cast("int") - 1]
+    untaught = (F.col("declared") != "") & ~F.col("declared").isin(*languages)
     evidence = F.aggregate("weight", F.lit(0.0), lambda a, w: a + F.exp(w - F.col("top")))
     text_language = F.when(F.col("guess") >= 0, names[F.greatest("guess", F.lit(0))]).otherwise(UNDETERMINED)
     return top.select(
-        "id", "text_hash", names[F.array_position("weight", F.col("top")).cast("int") - 1].alias("language"),
+        "id", "text_hash", F.when((language == UNDETERMINED) & untaught, F.col("declared")).otherwise(language).alias("language"),
         (1 / evidence).alias("probability"), text_language.alias("text_language"),
     )
 
@@ -140,18 +151,16 @@ def _smoothed(counts: str, parent: Column) -> Column:
     return F.zip_with(F.col(counts), parent, lambda n, p: (n + PRIOR_WEIGHT * p) / (total + PRIOR_WEIGHT))
 
 
-def _declaration_fit(scored: DataFrame, languages: tuple[str, ...]) -> Column:
-    """For a row's declaration, the log of how likely each language's texts declare it."""
+def _declaration_fit(scored: DataFrame, languages: tuple[str, ...]) -> DataFrame:
+    """For each declaration, the log of how likely each language's texts, and last any text, declare it."""
     named = F.when(F.col("declared").isin(*languages), F.col("declared")).otherwise("")
     counts = 1 + PRIOR_WEIGHT * np.eye(len(languages), len(languages) + 1)  # as if some were seen to agree
     places = {name: i for i, name in enumerate((*languages, ""))}
     for row in scored.where("guess >= 0").groupBy("guess", named.alias("said")).count().collect():
         counts[row["guess"], places[row["said"]]] += row["count"]
-    logs = np.log(counts / counts.sum(axis=1, keepdims=True))
-    fit = F.array(*[F.lit(0.0)] * len(languages))  # no or another declaration tells nothing
-    for name in languages:
-        fit = F.when(F.col("declared") == name, F.array(*[F.lit(float(x)) for x in logs[:, places[name]]])).otherwise(fit)
-    return fit
+    logs = np.log(np.vstack((counts / counts.sum(axis=1, keepdims=True), counts.sum(axis=0) / counts.sum())))
+    rows = [(name, logs[:, places[name]].tolist()) for name in languages]
+    return scored.sparkSession.createDataFrame(rows, "declared string, trust array<double>")
 
 
 def _trigrams(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +203,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _score_texts(model: LanguageModel) -> Callable:
-    """fit: log likelihood ratio of each language to random letters; guess: the best, or -1."""
+    """fit: log likelihood ratio of each language to random letters; guess: the likeliest, or -1."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = len(model.languages)
@@ -207,11 +216,14 @@ def _score_texts(model: LanguageModel) -> Callable:
                 total = np.zeros((len(ends), width))
                 some = bounds > lows
                 if some.any():
-                    total[some] = np.add.reduceat(ratio[buckets], lows[some], axis=0, dtype=np.float64)
+                    for i in range(0, width, LANGUAGE_SLICE):
+                        part = ratio[:, i : i + LANGUAGE_SLICE]
+                        total[some, i : i + LANGUAGE_SLICE] = np.add.reduceat(part[buckets], lows[some], axis=0, dtype=np.float64)
                 n = np.maximum(bounds - lows, 1)[:, None]
                 fits.append(total / n * np.minimum(n, INDEPENDENT_TRIGRAMS))
             fit = np.concatenate(fits)
-            guess = np.where(fit.max(axis=1, initial=0) > 0, fit.argmax(axis=1), -1) if len(fit) else np.zeros(0)
+            likely = np.where(fit > 0, fit + model.log_share, -np.inf)
+            guess = np.where((fit > 0).any(axis=1), likely.argmax(axis=1), -1)
             lists = pa.ListArray.from_arrays(np.arange(len(fit) + 1, dtype=np.int32) * width, pa.array(fit.ravel()))
             names = ["id", "text_hash", "declared", "host"]
             yield pa.RecordBatch.from_arrays(
