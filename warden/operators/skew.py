@@ -50,7 +50,8 @@ def salted_join(big: DataFrame, other: DataFrame, key: str, spread_col: str, how
     if not hot:
         return big.join(other, key, how)
     spark = big.sparkSession
-    hot_df = F.broadcast(spark.createDataFrame(hot, f"{key} string, _salts int"))
+    key_type = big.schema[key].dataType.simpleString()
+    hot_df = F.broadcast(spark.createDataFrame(hot, f"{key} {key_type}, _salts int"))
     salted_big = (
         big.join(hot_df, key, "left")
         .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
