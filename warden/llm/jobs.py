@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warden.llm import exact_topk, graph_search, language_id, line_dedup, ngram_join, quality, secrets, sequence_packing, source_mix, toxicity
+from warden.llm import exact_topk, filter_audit, graph_search, language_id, line_dedup, ngram_join, quality, secrets, sequence_packing, simhash, source_mix, toxicity
 from warden.llm.labelled import held_out
+from warden.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +83,15 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
         language_id.markup_records(_table(spark, folder, "pages")), language_id.learn_languages(texts)
     )
     return found.select(F.col("id").alias("page_id"), "language", "probability", "text_language")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes, by language, at each step of all their orders."""
+    failed = filter_audit.failure_combinations(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_audit.removals_by_order(materialize(failed, "failure-combinations"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group of near duplicates."""
+    groups = simhash.simhash_groups(_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

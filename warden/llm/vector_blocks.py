@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 INFINITY = float("inf")
 
 
-def usable_vectors(vectors: DataFrame, zeros: bool) -> DataFrame:
-    """vec_id, dims and vector (doubles) of the rows that can be compared.
+def usable_vectors(vectors: DataFrame, zeros: bool, keep: Sequence[str] = ()) -> DataFrame:
+    """vec_id, dims, vector (doubles) and the columns to keep of the rows that can be compared.
 
     Rows with a null vec_id, a null or empty vector or a null or non-finite
     component are left out; so are zero vectors unless `zeros`.
@@ -20,6 +22,7 @@ def usable_vectors(vectors: DataFrame, zeros: bool) -> DataFrame:
         F.col("vec_id").cast("long").alias("vec_id"),
         F.size("embedding").alias("dims"),
         F.col("embedding").cast("array<double>").alias("vector"),
+        *keep,
     ).where("vec_id is not null and dims > 0")
     odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == INFINITY))
     rows = rows.where(~odd)
