@@ -512,10 +512,21 @@ def gap_delta_between_runs(spark: SparkSession, sf_dir: str, old_as_of=None, new
 def open_findings_age(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None,
                       first_run: datetime.date = datetime.date(2023, 1, 2)) -> DataFrame:
     """Since which weekly audit each finding of the run date has been open."""
-    from warden.operators import history
+    from warden.operators import episodes
+
+    a = _audit(spark, sf_dir, as_of)
+    return episodes.open_findings_age(a.sources.connection_log, a.apps, a.policy, first_run)
+
+
+def findings_register(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None,
+                      first_run: datetime.date = datetime.date(2023, 1, 2)) -> DataFrame:
+    """When each finding of the weekly audits opened, was due and closed, written as the register table."""
+    from warden.operators import episodes
 
     a = _audit(spark, sf_dir, as_of)
-    return history.open_findings_age(a.sources.connection_log, a.apps, a.policy, first_run)
+    register = episodes.findings_register(a.sources.connection_log, a.apps, a.sources.remediation_rules, a.policy,
+                                          first_run, a.hot_apps)
+    return versioned.replace(register, table_folder(spark, sf_dir, "findings_register"))
 
 
 # ---------------------------------------------------------------- approximate

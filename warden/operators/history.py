@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from warden.functions.dates import utc_date
 from warden.functions.rules import coverage_pct, department_rating
-from warden.operators import cleaning, gaps, mapping, scorecard
+from warden.operators import cleaning, mapping, scorecard
 from warden.policy import Policy
-from warden.session import materialize
 
 
 def end_of_day(d: datetime.date) -> datetime.datetime:
@@ -99,69 +98,6 @@ def gap_delta(old_gaps: DataFrame, new_gaps: DataFrame) -> DataFrame:
         "gap_type", "app_id", "detail", F.when(F.col("_any_new"), "NEW").otherwise("CLOSED").alias("change"))
 
 
-def open_findings_age(log: DataFrame, apps_clean: DataFrame, policy: Policy, first_run: datetime.date) -> DataFrame:
-    """How long each finding of the run date has been open, by weekly audits.
-
-    Audits run on the run date and every seventh day before it, back to
-    `first_run`. Instead of repeating them, each log entry gives the range of
-    runs at which it raises a finding, and adjoining ranges are joined. Equal
-    ranges collapse first, so a finding has at most as many as there are pairs of
-    runs, however many links its application has.
-    """
-    last_run = (policy.as_of - first_run).days // 7
-    if last_run < 0:
-        raise ValueError("the run date lies before the first run")
-    start = policy.as_of - datetime.timedelta(weeks=last_run)
-
-    def run_from(day: F.Column) -> F.Column:
-        """Number of the first run on or after `day`."""
-        return F.greatest(F.ceil(F.datediff(day, F.lit(start)) / 7).cast("int"), F.lit(0))
-
-    # A re-sent copy of an entry ends at the run where it begins, so only one copy has a range.
-    entry = Window.partitionBy("connection_id").orderBy("recorded_at", "log_seq")
-    spans = log.withColumn("first", run_from(utc_date(F.col("recorded_at"))))
-    until = F.least(F.coalesce(F.lead("first").over(entry) - 1, F.lit(last_run)), F.lit(last_run))
-    spans = spans.withColumn("last", until).filter(F.col("first") <= F.col("last"))
-    links = cleaning.clean_connections(spans, policy, keep=("first", "last")).select(
-        "connection_id", "app_id", F.col("iam_product_id").alias("product_id"), F.upper("connection_status").alias("status"),
-        "last_reviewed", "first", "last")
-    links = materialize(links, "link-ranges")
-
-    def finding(condition: F.Column, gap_type: str, detail: F.Column, first: F.Column) -> F.Column:
-        return F.when(condition, F.struct(F.lit(gap_type).alias("gap_type"), detail.alias("detail"), first.alias("first")))
-
-    reviewed = F.col("last_reviewed").isNotNull()
-    stale_from = F.greatest("first", run_from(F.date_add("last_reviewed", policy.stale_after_days + 1)))
-    found = F.array(
-        finding(reviewed, "STALE_REVIEW", F.lit(None).cast("string"), stale_from),
-        finding(F.col("status") == "UNDOCUMENTED", "UNDOCUMENTED_CONNECTION",
-                F.format_string(gaps.NO_STATUS, "connection_id"), F.col("first")),
-        finding((F.col("status") == "ACTIVE") & ~reviewed, "MISSING_REVIEW_DATE",
-                F.format_string(gaps.NO_REVIEW_DATE, "connection_id"), F.col("first")))
-    by_link = links.select("app_id", "last", F.explode(F.filter(found, lambda f: f.isNotNull())).alias("f")).select(
-        "f.gap_type", "app_id", "f.detail", "f.first", "last")
-    ownerless = apps_clean.filter(F.col("owner") == "UNKNOWN").select("app_id").distinct()
-    by_app = links.select("app_id", "first", "last").distinct().join(ownerless, "app_id", "left_semi").select(
-        F.lit("UNKNOWN_OWNER").alias("gap_type"), "app_id", F.lit(gaps.NO_OWNER).alias("detail"), "first", "last")
-
-    key = ["gap_type", "app_id", "detail"]
-    ranges = by_link.unionByName(by_app).filter(F.col("first") <= F.col("last")).distinct()
-    earlier = Window.partitionBy(*key).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
-    adjoins = F.coalesce(F.col("first") <= F.max("last").over(earlier) + 1, F.lit(False))
-    still_open = ranges.withColumn("since", F.when(~adjoins, F.col("first"))).groupBy(*key).agg(
-        F.max("since").alias("since"), F.max("last").alias("last")).filter(F.col("last") == last_run).drop("last")
-
-    connected = links.groupBy("app_id", "product_id").agg((F.max("last") + 1).alias("since"))
-    required = gaps.required_pairs(cleaning.app_profile(apps_clean), policy).select("app_id", "product_id").distinct()
-    missing = required.join(connected, ["app_id", "product_id"], "left").fillna(0, subset=["since"]).filter(
-        F.col("since") <= last_run).select(
-        F.lit("MISSING_CONNECTION").alias("gap_type"), "app_id",
-        F.format_string(gaps.MISSING_PRODUCT, "product_id").alias("detail"), "since")
-    return still_open.unionByName(missing).select(
-        *key, F.date_add(F.lit(start), F.col("since") * 7).alias("open_since"),
-        ((F.lit(last_run) - F.col("since")) * 7).cast("int").alias("days_open"))
-
-
 def department_trend(history: DataFrame) -> DataFrame:
     """Each scorecard beside the same department's one at the month end before.
 

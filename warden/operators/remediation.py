@@ -20,26 +20,33 @@ def unique_rules(rules: DataFrame) -> DataFrame:
     return rules.dropDuplicates(["gap_type", "risk_range"])
 
 
-def queue_with_order(gaps: DataFrame, rules: DataFrame, policy: Policy) -> DataFrame:
-    """Findings joined to their remediation rule by gap_type and upper-cased risk_range.
+def with_rule(findings: DataFrame, rules: DataFrame, policy: Policy) -> DataFrame:
+    """Findings with priority, responsible_owner, rule_action and deadline_days of their remediation rule.
 
     The rules table is a small fixed policy table; the planner broadcasts it
     by its measured size.  A finding without a rule gets the policy default.
-    Keeps the order columns for sorting.
     """
     r = unique_rules(rules).select(
         "gap_type", "risk_range", F.col("deadline_days").alias("_days"), F.col("priority").alias("_priority"),
         F.col("owner").alias("_owner"), F.col("action").alias("_action"))
-    q = gaps.withColumn("risk_range", F.upper("risk_range")).join(r, ["gap_type", "risk_range"], "left")
-    days = F.coalesce(F.col("_days"), F.lit(policy.default_deadline_days))
-    priority = F.coalesce(F.col("_priority"), F.lit(policy.default_priority))
-    return q.select(
-        priority.alias("priority"), "gap_type", "risk_range", "app_id", "app_name", "detail",
-        F.coalesce(F.col("_action"), F.lit(policy.default_action)).alias("recommended_action"),
+    return findings.join(r, ["gap_type", "risk_range"], "left").select(
+        *findings.columns,
+        F.coalesce(F.col("_priority"), F.lit(policy.default_priority)).alias("priority"),
         F.coalesce(F.col("_owner"), F.lit(policy.default_owner)).alias("responsible_owner"),
-        F.date_add(F.lit(policy.as_of), days).alias("deadline"),
-        days.alias("deadline_days"),
-        priority_rank(priority).alias("_rank"), "_block", "_k1", "_k2",
+        F.coalesce(F.col("_action"), F.lit(policy.default_action)).alias("rule_action"),
+        F.coalesce(F.col("_days"), F.lit(policy.default_deadline_days)).alias("deadline_days"))
+
+
+def queue_with_order(gaps: DataFrame, rules: DataFrame, policy: Policy) -> DataFrame:
+    """Findings joined to their remediation rule by gap_type and upper-cased risk_range.
+
+    Keeps the order columns for sorting.
+    """
+    q = with_rule(gaps.drop("recommended_action").withColumn("risk_range", F.upper("risk_range")), rules, policy)
+    return q.select(
+        "priority", "gap_type", "risk_range", "app_id", "app_name", "detail", F.col("rule_action").alias("recommended_action"),
+        "responsible_owner", F.date_add(F.lit(policy.as_of), F.col("deadline_days")).alias("deadline"), "deadline_days",
+        priority_rank(F.col("priority")).alias("_rank"), "_block", "_k1", "_k2",
     )
 
 
