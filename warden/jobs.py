@@ -370,6 +370,50 @@ def registry_required_products(spark: SparkSession, sf_dir: str, as_of: datetime
     return reports.registry_required_products(a.apps, a.sources.iam_products, gaps.connected_pairs(a.current))
 
 
+def remediation_schedule(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None, per_day: int = 10) -> DataFrame:
+    """When each queue item can be done if every assignee finishes `per_day` items a day."""
+    from warden.operators import reports, schedule
+
+    a = _shared_audit(spark, sf_dir, as_of)
+    return schedule.remediation_schedule(reports.addressed_queue(a.queue_ordered, a.profile, a.hot_apps), a.policy, per_day)
+
+
+def coverage_rollup(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    from warden.operators import coverage
+
+    a = _audit(spark, sf_dir, as_of)
+    return coverage.coverage_rollup(a.apps, a.required, a.missing)
+
+
+def unknown_app_matches(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    """Inventory entries that links with an unknown application id may belong to."""
+    from warden.operators import matching
+
+    a = _audit(spark, sf_dir, as_of)
+    return matching.unknown_app_matches(materialize(a.current, "current-connections"), a.sources.app_inventory, a.missing)
+
+
+# ---------------------------------------------------------------- reviews over time
+
+def review_survival(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    from warden.operators import reviews
+
+    return reviews.review_survival(Sources(spark, sf_dir).connection_log, _policy(as_of))
+
+
+def reviewer_bursts(spark: SparkSession, sf_dir: str, gap_minutes: int = 60, min_links: int = 5) -> DataFrame:
+    from warden.operators import reviews
+
+    return reviews.reviewer_bursts(Sources(spark, sf_dir).connection_log, gap_minutes, min_links)
+
+
+def status_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links whose access was withdrawn and later restored."""
+    from warden.operators import reviews
+
+    return reviews.restored_access(Sources(spark, sf_dir).connection_log)
+
+
 # ---------------------------------------------------------------- governed fields
 
 def merge_field_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -492,12 +536,17 @@ def department_trend(spark: SparkSession, sf_dir: str, from_month: datetime.date
     return history.department_trend(scorecard_history(spark, sf_dir, from_month, to_month))
 
 
-def _gaps_at(spark: SparkSession, sf_dir: str, day) -> DataFrame:
+def _audit_at(spark: SparkSession, sf_dir: str, day: datetime.date, materialize_map: bool = False) -> Audit:
+    """An audit of the links as they stood at the end of a past day."""
     from warden.operators import history
 
     s = Sources(spark, sf_dir)
     state = cleaning.connection_state_as_of(s.connection_log, history.end_of_day(day))
-    return Audit(s, Policy().with_as_of(day), current=state, materialize_map=True).gaps
+    return Audit(s, Policy().with_as_of(day), current=state, materialize_map=materialize_map)
+
+
+def _gaps_at(spark: SparkSession, sf_dir: str, day: datetime.date) -> DataFrame:
+    return _audit_at(spark, sf_dir, day, materialize_map=True).gaps
 
 
 def gap_delta_between_runs(spark: SparkSession, sf_dir: str, old_as_of=None, new_as_of=None) -> DataFrame:
@@ -529,6 +578,26 @@ def findings_register(spark: SparkSession, sf_dir: str, as_of: datetime.date | N
     return versioned.replace(register, table_folder(spark, sf_dir, "findings_register"))
 
 
+def connection_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every past state of every link with its period of validity, written as the history table."""
+    from warden.operators import history
+
+    versions = history.connection_history(Sources(spark, sf_dir).connection_log)
+    return versioned.replace(versions, table_folder(spark, sf_dir, "connection_history"))
+
+
+def map_change_feed(spark: SparkSession, sf_dir: str, old_as_of: datetime.date = datetime.date(2026, 3, 2),
+                    new_as_of: datetime.date = datetime.date(2026, 3, 9)) -> DataFrame:
+    """Map rows that connected systems must add or remove since an earlier run, written as a feed.
+
+    The review age changes daily and is left out.
+    """
+    from warden.operators import history
+
+    old, new = (mapping.master_map(_audit_at(spark, sf_dir, day).map).drop("days_since_review") for day in (old_as_of, new_as_of))
+    return versioned.replace(history.row_changes(old, new), table_folder(spark, sf_dir, "map_changes"))
+
+
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_apps_by_product(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:

@@ -110,3 +110,36 @@ def department_trend(history: DataFrame) -> DataFrame:
         "as_of", "department", "coverage_pct", before.alias("previous_coverage_pct"),
         (F.col("coverage_pct") - before).alias("coverage_change"), "risk_rating",
         F.lag("risk_rating").over(month).alias("previous_rating"))
+
+
+VERSIONED_COLUMNS = ("app_id", "iam_product_id", "connection_status", "last_reviewed", "reviewed_by", "notes")
+
+
+def connection_history(log: DataFrame) -> DataFrame:
+    """The log as versions of each link with the time from which and until which they held.
+
+    Entries that repeat the values before them do not start a version, and of
+    entries recorded at the same instant only the last one counts, so copies need
+    no removal of their own. All steps share one shuffle by connection_id.
+    """
+    link = Window.partitionBy("connection_id").orderBy("recorded_at", "log_seq")
+    following = F.lead("recorded_at").over(link)
+    entries = log.select("connection_id", "recorded_at", "log_seq", F.struct(*VERSIONED_COLUMNS).alias("values"))
+    entries = entries.withColumn("_next", following).filter(F.col("_next").isNull() | (F.col("_next") > F.col("recorded_at")))
+    changed = F.lag("log_seq").over(link).isNull() | ~F.col("values").eqNullSafe(F.lag("values").over(link))
+    versions = entries.withColumn("_changed", changed).filter("_changed")
+    return versions.select(
+        "connection_id", F.row_number().over(link).alias("version"), F.col("recorded_at").alias("valid_from"),
+        F.lead("recorded_at").over(link).alias("valid_to"), "values.*")
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What to remove from `old` and add to it to get `new`, repeated rows and nulls included.
+
+    Returns `change` (ADD or REMOVE), the number of `copies` and the row. Equal
+    rows cancel out in the partial sums, before the shuffle where they meet.
+    """
+    both = new.withColumn("_copies", F.lit(1)).unionByName(old.withColumn("_copies", F.lit(-1)))
+    sums = both.groupBy(*new.columns).agg(F.sum("_copies").alias("_copies")).filter("_copies <> 0")
+    change = F.when(F.col("_copies") > 0, "ADD").otherwise("REMOVE")
+    return sums.select(change.alias("change"), F.abs("_copies").alias("copies"), *new.columns)

@@ -212,14 +212,18 @@ def gaps_by_department(gaps: DataFrame, profile: DataFrame, hot: HotKeys | None
                          "gap_type", "risk_range", "app_id", "app_name", "detail", "recommended_action")
 
 
-def queue_by_owner(queue: DataFrame, profile: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Queue items with the owner and department of their application."""
+def addressed_queue(queue: DataFrame, profile: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The queue with the app_owner and department of each item's application."""
     people = profile.select("app_id", F.col("owner").alias("_owner"), F.col("department").alias("_dept"))
     joined = salted_join(queue, people, "app_id", spread_col="detail", how="left", hot=hot)
-    return joined.select(
-        "responsible_owner", F.coalesce(F.col("_owner"), F.lit("UNKNOWN")).alias("app_owner"),
-        F.coalesce(F.col("_dept"), F.lit("UNKNOWN")).alias("department"),
-        "priority", "gap_type", "app_id", "detail", "deadline")
+    return joined.select(*queue.columns, F.coalesce(F.col("_owner"), F.lit("UNKNOWN")).alias("app_owner"),
+                         F.coalesce(F.col("_dept"), F.lit("UNKNOWN")).alias("department"))
+
+
+def queue_by_owner(queue: DataFrame, profile: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Queue items with the owner and department of their application."""
+    return addressed_queue(queue, profile, hot).select(
+        "responsible_owner", "app_owner", "department", "priority", "gap_type", "app_id", "detail", "deadline")
 
 
 def department_full_coverage(apps_clean: DataFrame, gaps: DataFrame) -> DataFrame:
