@@ -6,7 +6,7 @@ A stream that has read the whole table must end where the batch audit ends.
 from __future__ import annotations
 
 from warden.operators.audit_sql import (
-    APPS_CLEAN_CTE, CURRENT_CONNECTIONS_SQL, FULL_CTES, REMEDIATION_QUEUE_SQL, _strip, _tok,
+    APPS_CLEAN_CTE, AS_OF, CURRENT_CONNECTIONS_SQL, FULL_CTES, REMEDIATION_QUEUE_SQL, _strip, _tok,
 )
 
 LOG_DEDUP_SQL = "SELECT DISTINCT * FROM connection_log"
@@ -31,3 +31,23 @@ SELECT e.log_seq, e.connection_id, e.app_id, coalesce(d.department, 'UNKNOWN') A
        e.loaded_at
 FROM e LEFT JOIN d ON d.app_id = e.app_id
 WHERE {_strip(_tok('e.connection_status'))} IS NULL OR upper({_strip(_tok('e.connection_status'))}) = 'UNDOCUMENTED'"""
+
+_NO_STATUS = f"coalesce(upper({_strip(_tok('connection_status'))}), 'UNDOCUMENTED') = 'UNDOCUMENTED'"
+
+OVERDUE_ALERTS_SQL = f"""WITH {APPS_CLEAN_CTE},
+e AS (SELECT DISTINCT log_seq, connection_id, app_id, recorded_at, {_NO_STATUS} AS undocumented FROM connection_log),
+marked AS (SELECT *, lag(undocumented) OVER (PARTITION BY connection_id ORDER BY recorded_at, log_seq) AS before FROM e),
+risky AS (SELECT DISTINCT app_id FROM apps_clean WHERE data_sensitivity = 'HIGH'
+          AND {_strip('business_critical')} = 'Yes' AND {_strip('environment')} = 'Production'),
+spells AS (
+  SELECT m.log_seq, m.connection_id, m.app_id, m.recorded_at AS undocumented_since,
+         CASE WHEN r.app_id IS NULL THEN 'MEDIUM' ELSE 'HIGH' END AS risk_range
+  FROM marked m LEFT JOIN risky r ON r.app_id = m.app_id WHERE undocumented AND NOT coalesce(before, false)),
+due AS (
+  SELECT s.*, r.owner AS responsible_owner, undocumented_since + to_hours(24 * r.deadline_days) AS due_at
+  FROM spells s JOIN (SELECT DISTINCT * FROM remediation_rules) r
+    ON r.gap_type = 'UNDOCUMENTED_CONNECTION' AND r.risk_range = s.risk_range)
+SELECT log_seq, connection_id, app_id, undocumented_since, risk_range, responsible_owner, due_at FROM due d
+WHERE CAST(timezone('UTC', due_at) AS DATE) <= {AS_OF} AND NOT EXISTS (
+  SELECT 1 FROM e WHERE e.connection_id = d.connection_id AND NOT e.undocumented AND e.recorded_at <= d.due_at
+                    AND (e.recorded_at, e.log_seq) > (d.undocumented_since, d.log_seq))"""
