@@ -132,3 +132,30 @@ def test_feed_drops_findings_of_a_moved_link(spark, sf0001):
     final = state.remediation_feed_stream(spark, landing, sources, os.path.join(root, "job"), files_per_trigger=1)
     expected = Audit(sources, current=cleaning.current_connections(log)).queue
     assert same_rows(spark_rows(final), spark_rows(expected.select(*final.columns)))
+
+
+def test_a_batch_writes_only_what_it_touches(spark, sf0001):
+    from warden.plans import versioned
+    from warden.policy import Policy
+    from warden.plans.audit import Audit
+    from warden.sources.tables import Sources
+    from warden.streaming import state
+
+    sources = Sources(spark, sf0001)
+    app = sources.app_inventory.agg(F.min("app_id")).first()[0]
+    # A made-up link that appears after the whole log.
+    late = spark.createDataFrame([("C1", app, "IAM001", None, None, None, None, 10**9, _t(3), _t(3, 1))], LOG_SCHEMA)
+    root = tempfile.mkdtemp(prefix="touched-")
+    landing = os.path.join(root, "landing")
+    policy = Policy(as_of=datetime.date(2025, 12, 1))
+    log = sources.connection_log.select(*late.columns)
+    for part in (log, late):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        final_map = state.connection_map_stream(spark, landing, sources, os.path.join(root, "map"), policy)
+        final_queue = state.remediation_feed_stream(spark, landing, sources, os.path.join(root, "queue"), policy)
+    a = Audit(sources, policy, current=cleaning.current_connections(log.unionByName(late)))
+    assert same_rows(spark_rows(final_map), spark_rows(a.map.select(*final_map.columns)))
+    assert same_rows(spark_rows(final_queue), spark_rows(a.queue.select(*final_queue.columns)))
+    second = [versioned.read_parts(spark, os.path.join(root, *p)).filter("_part = 1") for p in (("map", "map"), ("queue", "queue"))]
+    assert {r[0] for r in second[0].select("connection_id").collect()} == {"C1"}
+    assert {r[0] for r in second[1].select("app_id").collect()} == {app}

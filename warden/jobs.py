@@ -96,7 +96,7 @@ def gap_undocumented(spark: SparkSession, sf_dir: str, as_of: datetime.date | No
 
 
 def gap_unknown_owner(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
-    a = _shared_audit(spark, sf_dir, as_of)
+    a = _audit(spark, sf_dir, as_of)
     return gaps.public(gaps.unknown_owner_gap_rows(a.map, a.profile))
 
 
@@ -166,13 +166,13 @@ def parse_mixed_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def validate_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+def validate_sources(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     """Quarantine report; also written to `<output_root>/quarantine`."""
 
     from warden.operators import quality
 
-    s = Sources(spark, sf_dir)
-    a = Audit(s)
+    a = _audit(spark, sf_dir, as_of)
+    s = a.sources
     report = quality.validate_sources(s.app_inventory, s.connection_log, s.iam_products, a.policy, a.hot_apps)
     return versioned.replace(report, table_folder(spark, sf_dir, "quarantine"), ("issue",)).select(
         "source", "record_id", "log_seq", "issue", "rows")
@@ -521,9 +521,9 @@ def scorecard_history(spark: SparkSession, sf_dir: str, from_month=None, to_mont
     """Month-end scorecards; by default the twelve months ending with the run date's month."""
     from warden.operators import history
 
-    to_month = to_month or datetime.date(2026, 3, 1)
-    from_month = from_month or datetime.date(2025, 4, 1)
     a = _audit(spark, sf_dir, as_of)
+    to_month = to_month or a.policy.as_of.replace(day=1)
+    from_month = from_month or (to_month.replace(year=to_month.year - 1) + datetime.timedelta(days=31)).replace(day=1)
     return history.scorecard_history(a.sources.connection_log, a.apps, a.sources.iam_products, a.policy,
                                      from_month, to_month, a.hot_apps)
 
@@ -627,20 +627,20 @@ def master_map_export(spark: SparkSession, sf_dir: str, as_of: datetime.date | N
     return run.export_master_map(_audit(spark, sf_dir, as_of).map, table_folder(spark, sf_dir, "master_map"))
 
 
-def governance_full_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def governance_full_run(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
 
     from warden.plans import run
 
-    return run.full_run(Sources(spark, sf_dir), table_folder(spark, sf_dir, "audit"))
+    return run.full_run(Sources(spark, sf_dir), table_folder(spark, sf_dir, "audit"), _policy(as_of))
 
 
-def run_audit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_audit_log(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     """Complete one run (appending its record) and return the whole run log."""
 
     from warden.plans import run
 
     out = table_folder(spark, sf_dir, "audit")
-    run.full_run(Sources(spark, sf_dir), out)
+    run.full_run(Sources(spark, sf_dir), out, _policy(as_of))
     return run.read_run_log(spark, os.path.join(out, "run_log"))
 
 

@@ -17,12 +17,6 @@ EXPECTED_GAP_TYPES = ("MISSING_CONNECTION", "STALE_REVIEW", "UNDOCUMENTED_CONNEC
 EXPECTED_RISK_RANGES = ("HIGH", "MEDIUM", "LOW")
 
 
-def _issues(df: DataFrame, source: str, record_id: str, log_seq, issue: str, rows) -> DataFrame:
-    return df.select(F.lit(source).alias("source"), F.col(record_id).alias("record_id"),
-                     (log_seq if log_seq is not None else F.lit(None)).cast("bigint").alias("log_seq"),
-                     F.lit(issue).alias("issue"), rows.cast("bigint").alias("rows"))
-
-
 def inventory_issues(apps_raw: DataFrame) -> DataFrame:
     """DUPLICATE_ROW, CONFLICTING_KEY, BAD_DATE and BAD_SENSITIVITY rows of the inventory, per app_id."""
     copies = apps_raw.groupBy(*apps_raw.columns).agg(F.count(F.lit(1)).alias("_n"))

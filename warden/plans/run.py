@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from warden.operators import mapping, quality, remediation, scorecard
 from warden.plans.audit import Audit
 from warden.policy import Policy
+from warden.session import materialize
 from warden.sources.delimited import MASTER_MAP_SCHEMA, read_csv, write_csv
 from warden.sources.tables import Sources
 
@@ -59,11 +60,10 @@ def full_run(sources: Sources, out_dir: str, policy: Policy | None = None, check
 
     paths = {name: os.path.join(out_dir, name) for name in OUTPUTS}
     write_csv(mapping.master_map(conn_map), paths["master_map"], order_by="connection_id")
-    gaps_ordered = audit.gaps_ordered.persist()
+    audit.__dict__["gaps_ordered"] = materialize(audit.gaps_ordered, "findings")  # two outputs read them
     audit.gaps.write.mode("overwrite").parquet(paths["gaps"])
     scorecard.ordered_scorecard(audit.scorecard).write.mode("overwrite").parquet(paths["scorecard"])
     audit.queue.write.mode("overwrite").parquet(paths["queue"])
-    gaps_ordered.unpersist()
 
     written_queue = spark.read.parquet(paths["queue"])
     totals = audit.apps.agg(F.count_distinct("app_id").alias("apps")).select(

@@ -3,8 +3,9 @@
 Each micro-batch is merged into the stored state (see
 warden.plans.incremental) under a tag naming its epoch: a re-executed epoch
 finds its tag committed and changes nothing, and the streaming checkpoint
-makes sure no input file is skipped.  Derived tables (the map, the queue)
-are then recomputed from the stored state and published as new versions.
+makes sure no input file is skipped.  Of the derived tables (the map, the
+queue) only the rows of the links or applications that the batch touched are
+recomputed from the stored state and written.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warden.operators import remediation
-from warden.plans import incremental, versioned
+from warden.plans import incremental, keyed_parts, versioned
 from warden.plans.audit import Audit
 from warden.policy import Policy
 from warden.session import materialize
@@ -35,8 +36,9 @@ def _state_dir(root: str) -> str:
 def maintain(spark: SparkSession, landing_dir: str, root: str, derive, files_per_trigger: int = 64) -> None:
     """Run the stream to the end of the available input, merging and deriving per micro-batch.
 
-    derive(state, touched, tag) gets the merged state and the app_ids whose links
-    the batch changes: those it names, and those its links belonged to before.
+    derive(state, touched, tag, epoch) gets the merged state and the links that the
+    batch names (connection_id, app_id), with the applications they belong to now
+    and those they belonged to before.
     """
     state_dir = _state_dir(root)
 
@@ -44,14 +46,15 @@ def maintain(spark: SparkSession, landing_dir: str, root: str, derive, files_per
         tag = f"epoch-{epoch}"
         touched_dir = os.path.join(root, "touched", tag)
         if tag not in versioned.committed_tags(spark, state_dir):
-            touched = batch.select("app_id")
+            touched = batch.select("connection_id", "app_id")
             before = incremental.read_state(spark, state_dir)
             if before is not None:
                 touched = touched.unionByName(
-                    before.join(batch.select("connection_id").distinct(), "connection_id", "left_semi").select("app_id"))
+                    before.join(batch.select("connection_id").distinct(), "connection_id", "left_semi").select("connection_id", "app_id"))
             touched.distinct().write.mode("overwrite").parquet(touched_dir)
             incremental.merge_batch(spark, state_dir, batch, tag)
-        derive(incremental.read_state(spark, state_dir), spark.read.schema("app_id string").parquet(touched_dir), tag)
+        touched = spark.read.schema("connection_id string, app_id string").parquet(touched_dir)
+        derive(incremental.read_state(spark, state_dir), touched, tag, epoch)
 
     q = (read_log_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start())
@@ -63,14 +66,13 @@ def connection_map_stream(spark: SparkSession, landing_dir: str, static: Sources
     """Maintain the connection map from the log stream; returns the maintained map."""
     map_dir = os.path.join(root, "map")
 
-    def derive(state: DataFrame, touched: DataFrame, tag: str) -> None:
-        if tag in versioned.committed_tags(spark, map_dir):
-            return
-        m = Audit(static, policy, current=state).map.select(*STREAM_MAP_COLUMNS)
-        versioned.publish(m, map_dir, tag=tag)
+    def derive(state: DataFrame, touched: DataFrame, tag: str, epoch: int) -> None:
+        links = touched.select("connection_id").distinct()
+        changed = Audit(static, policy, current=state.join(links, "connection_id", "left_semi")).map
+        keyed_parts.put(changed.select(*STREAM_MAP_COLUMNS), links, map_dir, tag, epoch)
 
     maintain(spark, landing_dir, root, derive, files_per_trigger)
-    return versioned.read_latest(spark, map_dir)
+    return keyed_parts.read(spark, map_dir, "connection_id").select(*STREAM_MAP_COLUMNS)
 
 
 def remediation_feed_stream(spark: SparkSession, landing_dir: str, static: Sources, root: str,
@@ -88,33 +90,27 @@ def remediation_feed_stream(spark: SparkSession, landing_dir: str, static: Sourc
 
     hot = Audit(static, policy).hot_apps
 
-    def derive(state: DataFrame, touched: DataFrame, tag: str) -> None:
-        previous = versioned.read_latest(spark, queue_dir)
-        if previous is None:
+    def derive(state: DataFrame, touched: DataFrame, tag: str, epoch: int) -> None:
+        apps = touched.select("app_id").distinct()
+        if epoch == 0:
             # First batch: every application, including those that have no links yet.
             a = Audit(static, policy, current=state)
         else:
             # Findings partition by application: only those whose links the batch changed can differ.
-            local = static.with_tables(app_inventory=static.app_inventory.join(touched, "app_id", "left_semi"))
-            a = Audit(local, policy, current=state.join(touched, "app_id", "left_semi"))
+            local = static.with_tables(app_inventory=static.app_inventory.join(apps, "app_id", "left_semi"))
+            a = Audit(local, policy, current=state.join(apps, "app_id", "left_semi"))
         a.__dict__["hot_apps"] = hot
-        changed = materialize(remediation.ordered_queue(a.queue_ordered), "queue-changes")
-        if tag not in versioned.committed_tags(spark, queue_dir):
-            kept = None if previous is None else previous.join(touched, "app_id", "left_anti")
-            queue = changed if kept is None else kept.select(*changed.columns).unionByName(changed)
-            versioned.publish(queue, queue_dir, tag=tag)
+        changed = materialize(a.queue_ordered, "queue-changes")
+        keyed_parts.put(changed, apps, queue_dir, tag, epoch)
+        changed = changed.select(*remediation.QUEUE_COLUMNS)
         if tag in versioned.committed_tags(spark, feed_dir):
             return
         emitted = versioned.read_parts(spark, feed_dir)
-        if emitted is None:
-            # Nothing emitted yet: every item of the stored queue is new.
-            fresh = versioned.read_latest(spark, queue_dir)
-        else:
-            fresh = changed.join(emitted.select(*FINDING_KEY), list(FINDING_KEY), "left_anti")
+        fresh = changed if emitted is None else changed.join(emitted.select(*FINDING_KEY), list(FINDING_KEY), "left_anti")
         versioned.append_part(fresh.select(*changed.columns).withColumn("emitted_in", F.lit(tag)), feed_dir, tag=tag)
 
     maintain(spark, landing_dir, root, derive, files_per_trigger)
-    return versioned.read_latest(spark, queue_dir)
+    return remediation.ordered_queue(keyed_parts.read(spark, queue_dir, "app_id"))
 
 
 def emitted_items(spark: SparkSession, root: str) -> DataFrame | None:
