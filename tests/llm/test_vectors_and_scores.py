@@ -90,6 +90,18 @@ def test_scores_of_held_out_texts(labelled, score, column):
     assert len(known) > 80 and sum(r.predicted == r[column] for r in known) / len(known) > 0.95
 
 
+@pytest.mark.parametrize("characters", [24_000, 145_000])
+def test_long_texts_are_judged_like_short_ones(spark, labelled, characters):
+    docs, labels = labelled
+    out = held_out(F.col("doc_id"), 5, 0)
+    texts = {q: [r.text for r in docs.join(labels, "doc_id").where(out & (F.col("quality") == q)).orderBy("doc_id").collect()] for q in (0, 1)}
+    joined = [(10_000 + 2 * i + q, "\n".join(np.random.default_rng(i).choice(texts[q], 2 * characters // len(texts[q][0])))[:characters])
+              for q in (0, 1) for i in range(6)]
+    long = spark.createDataFrame(joined, "doc_id long, text string")
+    scores = quality.quality_scores(docs.select("doc_id", "text").unionAll(long), labels, ~out, training_characters=20_000)
+    assert all(r.predicted == r.doc_id % 2 for r in scores.where("doc_id >= 10000").collect())
+
+
 @pytest.mark.parametrize(("score", "column"), [(quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
 def test_a_capped_class_keeps_its_share(spark, score, column):
     # Made-up texts that tell nothing about their labels, a tenth of which are 1.
