@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter, defaultdict
 
@@ -100,6 +101,30 @@ def test_packing_is_an_exact_round_trip(docs):
     assert len(bins) <= 1.01 * in_one_task  # what a first round has put together stays together
 
 
+@pytest.mark.parametrize(("least", "most"), [(1, 64), (20, 45), (30, 64)])
+def test_no_two_sequences_fit_together(spark, monkeypatch, least, most):
+    monkeypatch.setattr(sequence_packing, "PIECES_PER_TASK", 90)
+    monkeypatch.setattr(sequence_packing, "BINS_PER_TASK", 20)
+    length = F.pmod(F.xxhash64("id"), F.lit(most - least + 1)) + least
+    packed = sequence_packing.pack(spark.range(3000).select("id", length.alias("length")), capacity=64, slack=0)
+    assert packed.select("id").distinct().count() == packed.count() == 3000
+    used = sorted(r[1] for r in packed.groupBy("sequence_id").agg(F.sum("length")).collect())
+    assert used[0] + used[1] > 64 >= used[-1]
+
+
+def test_token_ids_are_those_of_the_tokenizer(docs):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    frame, texts = docs
+    got = defaultdict(bytes)
+    for row in sorted(sequence_packing.token_pieces(frame).collect(), key=lambda r: (r.doc_id or -1, r.piece)):
+        got[row.doc_id] += bytes(row.ids)
+    for doc_id, text in texts.items():
+        ids = whole.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(got[doc_id], "<u4").tolist() == [*ids, 0]
+
+
 def test_best_fit_fills_the_fullest_bin():
     assert sequence_packing.best_fit([6, 5, 4, 5, 4], 10) == [0, 1, 0, 1, 2]
     with pytest.raises(ValueError):

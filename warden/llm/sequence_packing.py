@@ -1,10 +1,14 @@
 """Packing of tokenised documents into sequences of fixed length.
 
-Hierarchical residual packing: every partition packs its own pieces best-fit,
+Hierarchical residual packing: every task packs its share of the pieces best-fit,
 largest first, and emits its nearly full bins. The underfull bins become items
-themselves; as many tasks as their number needs gather them and pack them
-best-fit again, until one task holds all that is left or a round no longer
-merges anything. Tasks hold a bounded number of bins, whatever the input.
+themselves and are packed best-fit again, round after round, until no two of them
+fit together.
+
+After a round, no two bins of the same task fit together, so each task has left
+at most one that is no more than half full. Only these can still merge, and if
+they can at all, then with the emptiest of the others: no more than so many of
+both go into the next round. Tasks hold a bounded number of bins, whatever the input.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from warden.session import materialize
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+PIECES_PER_TASK = 50_000  # many to choose from: tasks with few pieces fill their bins badly
 BINS_PER_TASK = 20_000
 BINS_PER_BATCH = 512
 FLUSH_TOKENS = 500_000
@@ -88,34 +93,38 @@ def _cut_tokens(ranks_path: str, capacity: int) -> Callable:
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, slack: int | None = None) -> DataFrame:
-    """Place pieces into as few sequences of at most `capacity` tokens as the rounds find.
+    """Place pieces into sequences of at most `capacity` tokens, until no two sequences would fit into one.
 
     `pieces` needs length (1 to `capacity`); all its columns stay, and
     sequence_id (long) and offset (long, gapless from 0) are added. Equal rows
     are placed one by one. A bin with at most `slack` free tokens (by default
-    1/256 of the capacity) is emitted at once; the others go into further rounds. An empty table stays
-    empty; lengths out of range fail.
+    1/256 of the capacity) is emitted at once, though a very short piece might
+    still fit. An empty table stays empty; lengths out of range fail.
     """
     slack = capacity // 256 if slack is None else slack
     names = [c for c in pieces.columns if c not in ("offset", "sequence_id")]
-    items = pieces.select(
+    pieces = materialize(pieces, "pieces-to-pack")
+    items = pieces.repartition(1 + pieces.count() // PIECES_PER_TASK).select(
         F.col("length").cast("long").alias("used"), F.array(F.struct(*names, F.lit(0).cast("long").alias("offset"))).alias("members")
     )
     schema = items.schema
-    bins = materialize(items.mapInArrow(_best_fit(capacity), schema), "bins")
-    done = [bins.where(F.col("used") >= capacity - slack)]
-    left = bins.where(F.col("used") < capacity - slack)
-    tasks, count = 0, left.count()
-    while count > 1 and tasks != 1:
-        tasks = -(-count // BINS_PER_TASK)
-        merged = left.repartition(tasks).mapInArrow(_best_fit(capacity), schema)
-        bins = materialize(merged, "bins")
+    done: list[DataFrame] = []
+    tasks = None
+    while True:
+        bins = items.mapInArrow(_best_fit(capacity), schema).withColumn("bin", F.monotonically_increasing_id())
+        bins = materialize(bins, "bins")
         done.append(bins.where(F.col("used") >= capacity - slack))
         left = bins.where(F.col("used") < capacity - slack)
-        before, count = count, left.count()
-        if tasks > 1 and before - count < before // 100:
+        half_full = left.where(F.col("used") <= capacity // 2).count()
+        place = F.struct("used", "bin")
+        last = left.select(place.alias("place")).orderBy("place").limit(2 * half_full).agg(F.max("place")).first()[0]
+        if tasks == 1 or last is None:
+            done.append(left)
             break
-    done.append(left)
+        again = (F.col("used") < last.used) | ((F.col("used") == last.used) & (F.col("bin") <= last.bin))
+        done.append(left.where(~again))
+        tasks = -(-2 * half_full // BINS_PER_TASK)
+        items = left.where(again).select(*schema.names).repartition(tasks)
     sequences = done[0]
     for part in done[1:]:
         sequences = sequences.unionAll(part)
