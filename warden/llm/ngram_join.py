@@ -37,7 +37,7 @@ from warden.session import materialize
 # Sizes of the pieces that one task holds in memory at a time.
 COLUMN_BLOCK_NGRAMS = 2_000_000
 CHUNK_NGRAMS = 1_000_000
-ROW_BLOCK_DOCS = 1024
+ROW_BLOCK_DOCS = 512
 ROW_BLOCK_NGRAMS = 2_000_000
 COLUMN_SLICE = 2048
 
@@ -127,6 +127,8 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
         "component", F.least("cut", "other").alias("left"), F.greatest("cut", "other").alias("right"),
         "cut", "row_id", "n_shingles", "ngrams",
     )
+    # The rows lie by component; without this shuffle one task would multiply all blocks of a large group.
+    paired = paired.repartition("component", "left", "right")
     return paired.groupBy("component", "left", "right").applyInArrow(_block_product(percent), "a long, b long")
 
 
