@@ -154,6 +154,33 @@ def test_secret_spans(spark):
     assert found == {1: ("assign:2:22,access:48:68,hex:69:93", ""), 2: ("", f"random:4:{4 + len(key)}"), 3: ("", "")}
 
 
+def test_random_keys_among_identifiers(spark):
+    # Made-up keys, one in five texts, and an identifier or a path in every text.
+    rng = np.random.default_rng(0)
+    names = ("get user account by name list open file path local system value count index order item report total price update "
+             "node read write stream buffer config default handler event queue table").split()
+    signs = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    texts, keys = {}, set()
+    for i in range(1500):
+        words = rng.choice(names, 60).tolist()
+        some = rng.choice(names, int(rng.integers(4, 7))).tolist()
+        words[30] = ["".join(w.title() for w in some), "_".join(some), "/".join(some)][i % 3]
+        if i % 5 == 0:
+            words[10] = "".join(rng.choice(signs, int(rng.choice([24, 32, 40]))))
+            keys.add(words[10])
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    reported = [texts[r.doc_id][s.start : s.end] for r in secrets.find_secrets(docs).collect() for s in r.random]
+    assert len(keys & set(reported)) > 0.85 * len(keys)
+    assert sum(x not in keys for x in reported) < 0.1 * len(reported)
+
+
+def test_spans_of_many_matches(spark):
+    text = "".join(f"{'é' * (i % 7)} token=made_up{i}" for i in range(1500))
+    found = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s.start, s.end) for s in found.base] == [m.span() for m in re.finditer(r"token=\w+?(?=é| |$)", text)]
+
+
 def test_languages_from_text_and_other_evidence(spark):
     english, german = "the cat and the dog sat on the mat with them ", "der hund und die katze sitzen auf der matte mit ihnen "
     texts = spark.createDataFrame([(english * 3, "en"), (german * 3, "DE-de")] * 5, "text string, declared string")
