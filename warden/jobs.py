@@ -414,6 +414,13 @@ def status_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reviews.restored_access(Sources(spark, sf_dir).connection_log)
 
 
+def review_circles(spark: SparkSession, sf_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    """Applications reviewed only by people who review each other's applications."""
+    from warden.operators import circles
+
+    return circles.review_circles(Sources(spark, sf_dir).connection_log, field_survivorship(spark, sf_dir, as_of))
+
+
 # ---------------------------------------------------------------- governed fields
 
 def merge_field_updates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ date and parameters, written independently of the DataFrame code.
 from __future__ import annotations
 
 from warden.operators.audit_sql import AS_OF, FULL_CTES, _iso, _strip, _tok, base_ctes
+from warden.operators.reports_sql import FIELD_SURVIVORSHIP_SQL
 
 _REVIEWED = _iso(_tok("last_reviewed"))
 
@@ -96,6 +97,20 @@ FROM decisive d JOIN losses l ON l.connection_id = d.connection_id
                              AND (l.recorded_at, l.log_seq) < (d.recorded_at, d.log_seq)
 WHERE d.active AND NOT d.was_active GROUP BY d.log_seq, d.connection_id, d.app_id, d.recorded_at, d.reviewed"""
 
+REVIEW_CIRCLES_SQL = f"""WITH RECURSIVE owners AS (
+  SELECT app_id, lower({_strip('owner')}) AS owner FROM ({FIELD_SURVIVORSHIP_SQL}) WHERE lower({_strip('owner')}) <> 'unknown'),
+reviews AS (
+  SELECT DISTINCT app_id, owner, lower({_strip('reviewed_by')}) AS reviewer FROM connection_log JOIN owners USING (app_id)
+  WHERE {_tok('reviewed_by')} IS NOT NULL AND lower({_strip('reviewed_by')}) NOT IN ('', 'unknown')),
+checks AS (SELECT DISTINCT reviewer AS a, owner AS b FROM reviews
+           WHERE reviewer IN (SELECT owner FROM reviews) AND owner IN (SELECT reviewer FROM reviews)),
+leads AS (SELECT a, b FROM checks UNION SELECT l.a, c.b FROM leads l JOIN checks c ON c.a = l.b),
+members AS (SELECT x.a AS person, min(x.b) AS circle, count(*) AS people
+            FROM leads x JOIN leads y ON y.a = x.b AND y.b = x.a GROUP BY x.a HAVING count(*) > 1)
+SELECT r.app_id, r.owner, o.circle, o.people, count(*) AS reviewers
+FROM reviews r JOIN members o ON o.person = r.owner LEFT JOIN members m ON m.person = r.reviewer
+GROUP BY ALL HAVING bool_and(coalesce(m.circle = o.circle, false)) AND bool_or(r.reviewer <> r.owner)"""
+
 _VALUES = "app_id, iam_product_id, connection_status, last_reviewed, reviewed_by, notes"
 
 CONNECTION_HISTORY_SQL = f"""WITH last_of_instant AS (
