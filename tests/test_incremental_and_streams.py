@@ -106,6 +106,34 @@ def test_rows_added_to_a_merged_month_are_merged(spark):
     assert same_rows(spark_rows(got), spark_rows(cleaning.current_connections(log)))
 
 
+def test_new_month_reads_only_its_rows(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="state-")
+    stored, state_dir = os.path.join(root, "log"), os.path.join(root, "state")
+    old = _made_up_log(spark)
+    new = old.filter("log_seq = 3").withColumn("log_seq", F.lit(9).cast("long")).withColumn(
+        "loaded_at", F.expr("loaded_at + interval 40 days"))
+    undated = new.withColumn("log_seq", F.lit(10).cast("long")).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    old.write.parquet(stored)
+    incremental.refresh_from_log(spark, spark.read.parquet(stored), state_dir)
+    new.unionByName(undated).write.mode("append").parquet(stored)
+
+    merged = []
+    merge = incremental.merge_batch
+
+    def watch(spark, state_dir, batch, batch_id, done):
+        changed = merge(spark, state_dir, batch, batch_id, done)
+        if changed:
+            merged.append((sorted(r.log_seq for r in batch.collect()), batch._jdf.queryExecution().executedPlan().toString()))
+        return changed
+
+    monkeypatch.setattr(incremental, "merge_batch", watch)
+    got = incremental.refresh_from_log(spark, spark.read.parquet(stored), state_dir)
+    assert sorted(rows for rows, _ in merged) == [[9], [10]]
+    assert all("PushedFilters: [Is" in plan for _, plan in merged)
+    assert any("GreaterThanOrEqual(loaded_at" in plan for _, plan in merged)
+    assert same_rows(spark_rows(got), spark_rows(cleaning.current_connections(spark.read.parquet(stored))))
+
+
 def test_state_survives_compaction(spark):
     log = _made_up_log(spark)
     state_dir = os.path.join(tempfile.mkdtemp(prefix="state-"), "state")

@@ -10,7 +10,7 @@ recorded with its part; a stopped merge leaves none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warden.functions.dates import utc_date
@@ -48,18 +48,26 @@ def arrival_batches(log: DataFrame, period: str = "month") -> DataFrame:
 def refresh_from_log(spark: SparkSession, log: DataFrame, state_dir: str, period: str = "month") -> DataFrame:
     """Merge what the state does not have yet, one arrival period at a time, oldest first.
 
-    A period is known by its entries: when more of them arrive later, it is
-    merged again, which is safe. Only one row per period comes to the driver.
-    Returns the current state.
+    A period is known by its rows: when more of them arrive later, it is merged
+    again, which is safe. Finding out reads two narrow columns, summed up before
+    any shuffle; beyond that only the rows of new or changed periods are read,
+    by a range of loaded_at that reaches the file scan. Only one row per period
+    comes to the driver. Returns the current state.
     """
-    batched = arrival_batches(log, period)
-    entry = F.xxhash64("log_seq")
-    periods = batched.groupBy("_batch").agg(
-        F.count_distinct("log_seq").alias("entries"), F.max("log_seq").alias("last"),
-        F.sum(F.shiftright(entry, 24)).alias("digest")).orderBy("_batch").collect()
+    arrived = F.unix_micros("loaded_at")
+    periods = arrival_batches(log, period).groupBy("_batch").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.shiftright(F.xxhash64("log_seq"), 24)).alias("digest"),
+        F.min(arrived).alias("first"), F.max(arrived).alias("last")).orderBy("_batch").collect()
     merged = versioned.committed_tags(spark, state_dir)
     for p in periods:
-        batch_id = f"{p._batch}:{p.entries}:{p.last}:{p.digest}"
-        if merge_batch(spark, state_dir, batched.filter(F.col("_batch").eqNullSafe(p._batch)), batch_id, merged):
+        batch_id = f"{p._batch}:{p.rows}:{p.digest}"
+        if merge_batch(spark, state_dir, log.filter(_arrived_between(p["first"], p["last"])), batch_id, merged):
             merged.add(batch_id)
     return read_state(spark, state_dir)
+
+
+def _arrived_between(first: int | None, last: int | None) -> Column:
+    """Whether loaded_at lies between two instants in microseconds; without any, whether it is null."""
+    if first is None:
+        return F.col("loaded_at").isNull()
+    return F.col("loaded_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
