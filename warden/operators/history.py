@@ -23,29 +23,21 @@ def _month_index(d) -> F.Column:
     return F.year(d) * 12 + F.month(d)
 
 
-def month_end_states(log: DataFrame, from_month: datetime.date, months: int) -> DataFrame:
-    """The state of every connection at the end of each month-end day, in one pass.
-
-    Each distinct entry is valid from its recorded_at until the next entry of
-    its connection (by recorded_at, log_seq).  The month ends that fall in that
-    interval are computed arithmetically and exploded, so no join with a
-    calendar is needed.  Returns the log columns plus `as_of` (the month-end
-    date) for every (connection, month end) at which the connection existed.
+def month_end_spans(log: DataFrame, from_month: datetime.date, months: int) -> DataFrame:
+    """Log entries that held at some month end, with the first and last one (`_first`, `_last`, from 0).
+
+    An entry holds until the next one of its connection (by recorded_at,
+    log_seq). Copies of an entry follow each other and end at once, all but the
+    last, so they need no removal of their own and the log shuffles once.
     """
-    entries = cleaning.dedupe_log(log)
     w = Window.partitionBy("connection_id").orderBy("recorded_at", "log_seq")
     base = _month_index(F.lit(from_month))
-    start_idx = _month_index(utc_date(F.col("recorded_at"))) - base
+    start = _month_index(utc_date(F.col("recorded_at"))) - base
     # The entry covers month i while recorded_at < start of month i+1 <= next recorded_at.
-    next_rec = F.lead("recorded_at").over(w)
-    end_idx = F.when(next_rec.isNull(), F.lit(months - 1)).otherwise(
-        _month_index(utc_date(next_rec)) - base - 1)
-    spans = entries.withColumn("_first", F.greatest(start_idx, F.lit(0))) \
-        .withColumn("_last", F.least(end_idx, F.lit(months - 1))) \
+    end = _month_index(utc_date(F.lead("recorded_at").over(w))) - base - 1
+    return log.withColumn("_first", F.greatest(start, F.lit(0))) \
+        .withColumn("_last", F.least(F.coalesce(end, F.lit(months - 1)), F.lit(months - 1))) \
         .filter(F.col("_first") <= F.col("_last"))
-    exploded = spans.withColumn("_i", F.explode(F.sequence("_first", "_last")))
-    as_of = F.last_day(F.add_months(F.lit(from_month), F.col("_i")))
-    return exploded.withColumn("as_of", as_of).drop("_first", "_last", "_i")
 
 
 def months_between(from_month: datetime.date, to_month: datetime.date) -> int:
@@ -56,20 +48,26 @@ def scorecard_history(log: DataFrame, apps_clean: DataFrame, products: DataFrame
                       from_month: datetime.date, to_month: datetime.date, hot=None) -> DataFrame:
     """Department scorecards at every month end from from_month to to_month.
 
-    All months are computed in one job: connection states are exploded per
-    month end, cleaned against that date, joined once to the inventory and
-    aggregated by (as_of, department).  Every inventory department appears
-    at every month end, with zeros when it had no connections.
+    Each log entry is joined to the inventory once, whatever number of months it
+    covers. Entries of a department that cover the same months and turn stale in
+    the same one are counted together, and only these counts are repeated for each
+    month. Every inventory department appears at every month end, with zeros when
+    it had no connections.
     """
     n = months_between(from_month, to_month)
-    states = month_end_states(log, from_month, n)
-    conns = cleaning.clean_connections(states, policy, as_of=F.col("as_of"), keep=("as_of",))
-    cmap = mapping.connection_map(conns, apps_clean, products, keep=("as_of",), hot=hot)
-    status = F.upper(F.col("connection_status"))
-    conn_stats = cmap.filter(F.col("department").isNotNull()).groupBy("as_of", "department").agg(
-        F.count("connection_id").alias("total_connections"),
-        F.count_if(status == "ACTIVE").alias("active_connections"),
-        F.count_if(F.col("is_stale")).alias("stale_connections"))
+    span = ("_first", "_last")
+    conns = cleaning.clean_connections(month_end_spans(log, from_month, n), policy, keep=span)
+    cmap = mapping.connection_map(conns, apps_clean, products, keep=span, hot=hot)
+    stale_from = _month_index(F.date_add("last_reviewed", policy.stale_after_days + 1)) - _month_index(F.lit(from_month))
+    fresh_until = F.least(F.coalesce(stale_from, F.lit(n)), F.col("_last") + 1)
+    alike = cmap.filter(F.col("department").isNotNull()).groupBy(
+        "department", *span, F.greatest(fresh_until, F.col("_first")).alias("_stale_from")).agg(
+        F.count("connection_id").alias("total"),
+        F.count_if(F.upper("connection_status") == "ACTIVE").alias("active"))
+    conn_stats = alike.withColumn("_month", F.explode(F.sequence(*span))).groupBy("_month", "department").agg(
+        F.sum("total").alias("total_connections"), F.sum("active").alias("active_connections"),
+        F.sum(F.when(F.col("_month") >= F.col("_stale_from"), F.col("total")).otherwise(0)).alias("stale_connections"))
+    conn_stats = conn_stats.withColumn("as_of", F.last_day(F.add_months(F.lit(from_month), F.col("_month")))).drop("_month")
     app_stats = scorecard.department_app_stats(apps_clean).withColumn(
         "as_of", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).withColumn(
         "as_of", F.last_day(F.add_months(F.lit(from_month), F.col("as_of"))))

@@ -101,14 +101,16 @@ def late_log_entries(log: DataFrame, lateness_hours: int = 24) -> DataFrame:
 
     superseded: by record order, a later entry of the same connection had
     already arrived before this one.  The window is partitioned by
-    connection, whose history holds a handful of entries.
+    connection, whose history holds a handful of entries.  Copies of an entry
+    follow each other there, and the last one stands for all.
     """
-    entries = log.dropDuplicates(["log_seq"]).select("log_seq", "connection_id", "recorded_at", "loaded_at")
-    later = Window.partitionBy("connection_id").orderBy("recorded_at", "log_seq") \
-        .rowsBetween(1, Window.unboundedFollowing)
-    earliest_later_arrival = F.min("loaded_at").over(later)
+    entries = log.select("log_seq", "connection_id", "recorded_at", "loaded_at")
+    in_order = Window.partitionBy("connection_id").orderBy("recorded_at", "log_seq")
+    earliest_later_arrival = F.min("loaded_at").over(in_order.rowsBetween(1, Window.unboundedFollowing))
+    copied = F.coalesce(F.lead("log_seq").over(in_order) == F.col("log_seq"), F.lit(False))
     limit = F.col("recorded_at") + F.make_dt_interval(hours=F.lit(lateness_hours))
-    return entries.withColumn("_later", earliest_later_arrival).filter(F.col("loaded_at") > limit).select(
+    entries = entries.withColumn("_later", earliest_later_arrival).withColumn("_copied", copied)
+    return entries.filter(~F.col("_copied") & (F.col("loaded_at") > limit)).select(
         "log_seq", "connection_id", "recorded_at", "loaded_at",
         whole_seconds_between(F.col("recorded_at"), F.col("loaded_at")).alias("delay_seconds"),
         F.coalesce(F.col("_later") < F.col("loaded_at"), F.lit(False)).alias("superseded"))
@@ -120,8 +122,11 @@ def normalized_status(status):
 
 
 def status_transitions(log: DataFrame) -> DataFrame:
-    """Per connection, every first entry and every entry whose status differs from the previous one."""
-    entries = log.dropDuplicates(["log_seq"]).select(
+    """Per connection, every first entry and every entry whose status differs from the previous one.
+
+    Copies of an entry follow it with the same status, so none of them counts.
+    """
+    entries = log.select(
         "log_seq", "connection_id", "recorded_at", normalized_status(F.col("connection_status")).alias("status"))
     w = Window.partitionBy("connection_id").orderBy("recorded_at", "log_seq")
     with_prev = entries.withColumn("from_status", F.lag("status").over(w)) \
