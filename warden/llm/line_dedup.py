@@ -1,17 +1,19 @@
 """Removal of lines that many documents repeat, with DataFrame expressions only.
 
 Every sufficiently long line is reduced to a 128-bit hash. The occurrences are
-partitioned by ranges of (hash, document, position) and sorted within them, so
-a line that a third of all documents carry is spread over many partitions and
-still streams by in document order. One aggregate over these sorted streams
-finds each repeated line's keeper, the largest doc_id that holds it; the others
-lose the line. What comes back is a compressed bitmap of kept lines for each
-document that loses any, not its text.
+partitioned by ranges of (hash, document) and sorted by document and position
+within them, so a line that a third of all documents carry is spread over many
+partitions. Each partition streams past once and marks the first occurrence in
+each document; from then on a line is counted by these marks, summed up per
+partition. The partitions that hold a line follow each other, so the verdict on it
+goes to each of them by number, and no task ever gathers a common line. A repeated
+line stays in its keeper, the largest doc_id that holds it. What comes back is a
+compressed bitmap of kept lines for each document that loses any, not its text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warden.session import materialize
@@ -54,18 +56,19 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int =
         F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check"), "doc_id", "text_hash", "position"
     )
     occurrences = materialize(occurrences, "line-hashes")
-    place = ["hash", "check", "doc_id", "position"]
-    occurrences = materialize(occurrences.repartitionByRange(*place).sortWithinPartitions(*place), "line-occurrences")
+    line_in_document = ["hash", "check", "doc_id"]
+    in_document = Window.partitionBy(*line_in_document).orderBy("position")  # needs no shuffle beyond the ranges
+    ranges = occurrences.repartitionByRange(*line_in_document).withColumn("first", F.row_number().over(in_document) == 1)
+    occurrences = materialize(ranges.withColumn("range", F.spark_partition_id()), "line-occurrences")
 
     repeated = (
-        occurrences.groupBy("hash", "check", "doc_id").agg(F.lit(1).alias("one"))
-        .groupBy("hash", "check")
-        .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
+        occurrences.where("first").groupBy("hash", "check")
+        .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"), F.min("range").alias("low"), F.max("range").alias("high"))
         .where(F.col("documents") >= min_documents)
-        .drop("documents")
+        .select("hash", "check", "keeper", F.explode(F.sequence("low", "high")).alias("range"))
     )
     repeated = materialize(repeated, "repeated-lines")
-    dropped = occurrences.join(repeated, ["hash", "check"]).where("doc_id < keeper")
+    dropped = occurrences.join(repeated, ["range", "hash", "check"]).where("doc_id < keeper")
     words = dropped.groupBy("doc_id", "text_hash", F.floor(F.col("position") / 64).cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, position % 64)")).alias("bits")
     )
