@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from row_compare import joins
 
-from warden.llm import exact_topk, graph_search, quality, toxicity
+from warden.llm import exact_topk, graph_search, quality, toxicity, vector_blocks
 from warden.llm.labelled import held_out
 
 
@@ -25,6 +26,11 @@ def _best(scores: np.ndarray, own: int, k: int) -> list[int]:
     return [int(i) for i in order if i != own][:k]
 
 
+def test_repeated_queries_are_not_broadcast(spark):
+    blocks = spark.range(3).select(F.lit(12).alias("dims"), F.col("id").alias("block"), F.lit(b"").alias("ids"), F.lit(b"").alias("vectors"))
+    assert joins(vector_blocks.meet(blocks, 3, blocks, 3)) == {("SortMergeJoin", "block")}
+
+
 @pytest.mark.parametrize("shard", [8192, 100])
 def test_exact_search_equals_brute_force(vectors, monkeypatch, shard):
     monkeypatch.setattr(exact_topk, "SHARD_VECTORS", shard)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
 import glob
+import io
 import math
 import os
+import re
 
 import duckdb
 
@@ -41,3 +44,11 @@ def _key(row):
 
 def same_rows(left: list[tuple], right: list[tuple]) -> bool:
     return sorted(left, key=_key) == sorted(right, key=_key)
+
+
+def joins(df) -> set[tuple[str, str]]:
+    """The strategy and first key of each join in the plan of a DataFrame."""
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        df.explain()
+    return set(re.findall(r"(\w+Join) \[(\w+)#", shown.getvalue()))

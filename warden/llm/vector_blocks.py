@@ -59,14 +59,18 @@ def _pack(table: pa.Table) -> pa.Table:
 
 
 def meet(shards: DataFrame, shard_count: int, queries: DataFrame, query_blocks: int) -> DataFrame:
-    """Each block of queries beside each shard of vectors as long as they are."""
+    """Each block of queries beside each shard of vectors as long as they are.
+
+    The planner sizes the queries as if they were not repeated for each shard, so
+    the join is told not to broadcast them.
+    """
     asked = queries.select(
         "dims",
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shard_count - 1).cast("long"))).alias("block"),
         F.col("ids").alias("query_ids"),
         F.col("vectors").alias("queries"),
     )
-    return asked.join(shards, ["dims", "block"]).repartition(shard_count * query_blocks)
+    return asked.join(shards.hint("merge"), ["dims", "block"]).repartition(shard_count * query_blocks)
 
 
 def best_found(found: DataFrame, k: int) -> DataFrame:
