@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 from pyspark.sql import functions as F
+from row_compare import joins
 from xxhash import xxh64_intdigest
 
 from warden.llm import simhash
@@ -62,6 +63,11 @@ def test_every_pair_of_two_bits_meets(spark):
     assert links == {frozenset((int(a), int(b))) for a, b in zip(*np.nonzero(bits)) if a < b}
 
 
+def test_cell_entries_are_not_broadcast(spark):
+    points = spark.range(100).select(F.xxhash64("id").alias("fingerprint"), F.col("id").alias("first"))
+    assert ("SortMergeJoin", "cell") in joins(simhash.near_links(points))
+
+
 def test_long_text_is_hashed_whole(monkeypatch):
     text = " ".join(f"w{i % 97}" for i in range(3000)) + " end"
     whole = simhash.simhash(text.encode())

@@ -72,9 +72,11 @@ def near_links(points: DataFrame) -> DataFrame:
 
     # Two cells one step apart meet in one of them, cells two steps apart in the one
     # between, which one of the two reaches by a step up. Equal cells meet at home.
+    # The planner sizes both sides as if each fingerprint had one entry, so the join
+    # is told not to broadcast them.
     left = entries(own + up)
     right = entries(own + up + down).select("cell", *[F.col(c).alias(f"other_{c}") for c in ("step", "fingerprint", "first")])
-    met = salted_join(left, right, "cell", "fingerprint", "inner", hot=find_hot_keys(left, "cell"))
+    met = salted_join(left, right, "cell", "fingerprint", "inner", hot=find_hot_keys(left, "cell"), hint="merge")
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint"))) <= 2
     met = met.where("step = 0 or step <> other_step").where(near & F.expr("first <> other_first"))
     return met.select(F.col("first").alias("a"), F.col("other_first").alias("b"))

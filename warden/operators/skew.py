@@ -38,17 +38,18 @@ def find_hot_keys(df: DataFrame, key: str, *, min_share: float | None = None) ->
 
 
 def salted_join(big: DataFrame, other: DataFrame, key: str, spread_col: str, how: str = "left",
-                hot: HotKeys | None = None) -> DataFrame:
+                hot: HotKeys | None = None, hint: str | None = None) -> DataFrame:
     """Equi-join big with other on key ('inner' or 'left' from big's side), salting hot keys.
 
     Rows of a hot key of big are spread over its salt buckets by a hash of
     spread_col; the rows of other with that key are replicated into each
-    bucket.  The result equals big.join(other, key, how).
+    bucket.  The result equals big.join(other, key, how).  `hint` names the
+    join strategy, for sides whose size the planner cannot tell.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
     if not hot:
-        return big.join(other, key, how)
+        return big.join(other.hint(hint) if hint else other, key, how)
     spark = big.sparkSession
     key_type = big.schema[key].dataType.simpleString()
     hot_df = F.broadcast(spark.createDataFrame(hot, f"{key} {key_type}, _salts int"))
@@ -61,4 +62,4 @@ def salted_join(big: DataFrame, other: DataFrame, key: str, spread_col: str, how
     buckets = F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
         F.sequence(F.lit(0), F.col("_salts") - 1))
     salted_other = other.join(hot_df, key, "left").withColumn("_salt", F.explode(buckets)).drop("_salts")
-    return salted_big.join(salted_other, [key, "_salt"], how).drop("_salt")
+    return salted_big.join(salted_other.hint(hint) if hint else salted_other, [key, "_salt"], how).drop("_salt")
