@@ -7,7 +7,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
-from row_compare import duck_rows, same_rows, spark_rows
+from row_compare import duck_rows, joins, same_rows, spark_rows
 
 from warden import jobs
 from warden.operators import history, matching, planning_sql, reviews, schedule
@@ -103,3 +103,10 @@ def test_typing_errors(spark, typed, near):
     missing = spark.createDataFrame([("app12", "IAM001")], "app_id string, product_id string")
     found = matching.unknown_app_matches(links, inventory, missing).filter("app_id = 'app12'").collect()
     assert [(r.links, r.explained) for r in found] == ([(1, 1)] if near else [])
+
+
+def test_keys_and_missing_products_are_not_broadcast(spark):
+    ids = spark.range(50).select(F.col("id").cast("string").alias("app_id"), F.lit("IAM001").alias("iam_product_id"))
+    missing = ids.withColumnRenamed("iam_product_id", "product_id")
+    found = matching.unknown_app_matches(ids, ids.filter("app_id > '3'"), missing)
+    assert {("SortMergeJoin", "key"), ("SortMergeJoin", "known_app_id")} <= joins(found)

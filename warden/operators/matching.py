@@ -33,7 +33,9 @@ def unknown_app_matches(current: DataFrame, inventory: DataFrame, missing: DataF
     known = inventory.select("app_id").distinct()
     links = current.join(known, "app_id", "left_anti").groupBy("app_id", "iam_product_id").agg(F.count(F.lit(1)).alias("links"))
     unknown = links.groupBy("app_id").agg(F.sum("links").alias("links"))
-    met = _keys(unknown, "unknown").join(_keys(known, "known"), "key")
+    # An id has many keys and misses many products. The planner sizes both as if it
+    # had one, so these joins are told not to broadcast them.
+    met = _keys(unknown, "unknown").join(_keys(known, "known").hint("merge"), "key")
     replaced = F.col("unknown_place") == F.col("known_place")  # or equal, where nothing was left out
     one_longer = F.least("unknown_place", "known_place") == 0
     swapped = (F.abs(F.col("unknown_place") - F.col("known_place")) == 1) & (F.col("unknown_char") == F.col("known_char"))
@@ -41,7 +43,7 @@ def unknown_app_matches(current: DataFrame, inventory: DataFrame, missing: DataF
         F.max(F.greatest("unknown_place", "known_place") == 0).alias("equal"))
     closes = (
         close.join(links.select(F.col("app_id").alias("unknown_app_id"), F.col("iam_product_id").alias("product_id")), "unknown_app_id")
-        .join(missing.select(F.col("app_id").alias("known_app_id"), "product_id").distinct(), ["known_app_id", "product_id"])
+        .join(missing.select(F.col("app_id").alias("known_app_id"), "product_id").distinct().hint("merge"), ["known_app_id", "product_id"])
         .groupBy("unknown_app_id", "known_app_id").agg(F.count(F.lit(1)).alias("explained")))
     scored = close.join(closes, ["unknown_app_id", "known_app_id"], "left").fillna(0, subset=["explained"])
     return scored.filter(F.col("equal") | (F.col("explained") > 0)).join(
