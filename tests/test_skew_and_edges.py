@@ -163,3 +163,14 @@ def test_csv_round_trip_is_exact(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "map")
     write_csv(df, path, order_by="connection_id")
     assert sorted(spark_rows(read_csv(spark, path, MASTER_MAP_SCHEMA)), key=str) == sorted(spark_rows(df), key=str)
+
+
+def test_shared_audit_reduces_the_log_without_notes(spark):
+    at = datetime.datetime(2026, 1, 10, tzinfo=datetime.timezone.utc)
+    log = spark.createDataFrame(
+        [("C1", "A1", "IAM001", "ACTIVE", None, None, "made up", i, at, at) for i in range(2)],
+        "connection_id string, app_id string, iam_product_id string, connection_status string, last_reviewed string, "
+        "reviewed_by string, notes string, log_seq long, recorded_at timestamp, loaded_at timestamp")
+    sources = Sources(spark, "").with_tables(connection_log=log)
+    shared, whole = (Audit(sources, materialize_map=m).current.first() for m in (True, False))
+    assert (shared.log_seq, shared.notes, whole.notes) == (1, None, "made up")

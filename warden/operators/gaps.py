@@ -166,13 +166,17 @@ def dedupe_gaps(rows: DataFrame) -> DataFrame:
                        "_m.recommended_action", "_m._block", "_m._k1", "_m._k2")
 
 
-def gaps_with_order(conn_map: DataFrame, profile: DataFrame, current: DataFrame, policy: Policy) -> DataFrame:
-    """All deduplicated findings, with their order key columns."""
+def gap_rows(conn_map: DataFrame, profile: DataFrame, current: DataFrame, policy: Policy) -> DataFrame:
+    """The findings of all detectors, repeats included, with their order key columns."""
     missing = missing_pairs(required_pairs(profile, policy), current)
-    rows = (missing_gap_rows(missing)
+    return (missing_gap_rows(missing)
             .unionByName(row_gap_rows(conn_map, policy))
             .unionByName(unknown_owner_gap_rows(conn_map, profile)))
-    return dedupe_gaps(rows)
+
+
+def gaps_with_order(conn_map: DataFrame, profile: DataFrame, current: DataFrame, policy: Policy) -> DataFrame:
+    """All deduplicated findings, with their order key columns."""
+    return dedupe_gaps(gap_rows(conn_map, profile, current, policy))
 
 
 def public(gaps: DataFrame) -> DataFrame:

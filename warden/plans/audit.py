@@ -46,7 +46,8 @@ class Audit:
     def current(self) -> DataFrame:
         if self._current is not None:
             return self._current
-        return cleaning.current_connections(self.sources.connection_log)
+        log = self.sources.connection_log
+        return cleaning.current_connections(cleaning.without_notes(log) if self.materialize_map else log)
 
     @cached_property
     def connections(self) -> DataFrame:
@@ -57,7 +58,8 @@ class Audit:
         """The connection map; with materialize_map, written once to the shared checkpoint folder.
 
         Materializing pays one write of the map and saves recomputing the
-        log reduction and joins for every consumer of the map in a job.
+        log reduction and joins for every consumer of the map in a job. Such a map
+        serves findings and published tables, so its notes are left empty.
         """
         m = mapping.connection_map(self.connections, self.apps, self.sources.iam_products, hot=self.hot_apps)
         if not self.materialize_map:
@@ -72,10 +74,18 @@ class Audit:
     def missing(self) -> DataFrame:
         return gaps.missing_pairs(self.required, self.current)
 
+    @cached_property
+    def gap_rows(self) -> DataFrame:
+        """Every finding as often as it was detected, for readers that collapse repeats themselves."""
+        return gaps.gap_rows(self.map, self.profile, self._links, self.policy)
+
     @cached_property
     def gaps_ordered(self) -> DataFrame:
-        links = self.map if self.materialize_map else self.current
-        return gaps.gaps_with_order(self.map, self.profile, links, self.policy)
+        return gaps.gaps_with_order(self.map, self.profile, self._links, self.policy)
+
+    @property
+    def _links(self) -> DataFrame:
+        return self.map if self.materialize_map else self.current
 
     @cached_property
     def gaps(self) -> DataFrame:
