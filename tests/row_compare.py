@@ -48,7 +48,11 @@ def same_rows(left: list[tuple], right: list[tuple]) -> bool:
 
 def joins(df) -> set[tuple[str, str]]:
     """The strategy and first key of each join in the plan of a DataFrame."""
+    return set(re.findall(r"(\w+Join) \[(\w+)#", plan(df)))
+
+
+def plan(df) -> str:
     shown = io.StringIO()
     with contextlib.redirect_stdout(shown):
         df.explain()
-    return set(re.findall(r"(\w+Join) \[(\w+)#", shown.getvalue()))
+    return shown.getvalue()

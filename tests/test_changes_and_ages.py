@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime
 
-from row_compare import same_rows, spark_rows
+from pyspark.sql import functions as F
+from row_compare import plan, same_rows, spark_rows
 from warden import jobs
 from warden.operators import cleaning, fields, history
 from warden.policy import Policy
@@ -71,3 +72,11 @@ def test_approval_impact_names_each_finding_once(spark, odd_dir):
     rows = spark_rows(jobs.approval_impact(spark, odd_dir))
     assert {row[3] for row in rows} == {"NEW", "CLOSED"}
     assert len({row[:3] for row in rows}) == len(rows)
+
+
+def test_run_dates_are_compared_in_one_shuffle(spark):
+    found = spark.range(20).select(
+        F.lit("STALE_REVIEW").alias("gap_type"), (F.col("id") % 3).cast("string").alias("app_id"), F.col("id").cast("string").alias("detail"))
+    delta = history.gap_delta(found.filter("app_id < '2'"), found.filter("app_id > '0'"))
+    assert plan(delta).count("Exchange hashpartitioning") == 1
+    assert sorted((r.app_id, r.change) for r in delta.collect()) == [("0", "CLOSED"), ("2", "NEW")]
