@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from warden.operators import cleaning
 from warden.plans import incremental
-from warden.streaming import log_stream
+from warden.streaming import log_stream, state
 
 LOG_SCHEMA = ("connection_id string, app_id string, iam_product_id string, connection_status string, "
               "last_reviewed string, reviewed_by string, notes string, log_seq bigint, recorded_at timestamp, "
@@ -187,3 +187,12 @@ def test_a_batch_writes_only_what_it_touches(spark, sf0001):
     second = [versioned.read_parts(spark, os.path.join(root, *p)).filter("_part = 1") for p in (("map", "map"), ("queue", "queue"))]
     assert {r[0] for r in second[0].select("connection_id").collect()} == {"C1"}
     assert {r[0] for r in second[1].select("app_id").collect()} == {app}
+
+
+def test_streamed_state_is_stored_without_notes(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(root, "landing")
+    _made_up_log(spark).withColumn("notes", F.lit("made up")).write.parquet(landing)
+    seen = []
+    state.maintain(spark, landing, root, lambda links, *_: seen.extend(links.select("connection_id", "notes").collect()))
+    assert sorted((r.connection_id, r.notes) for r in seen) == [("C1", None), ("C2", None), ("C3", None)]

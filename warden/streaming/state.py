@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warden.operators import remediation
+from warden.operators.cleaning import without_notes
 from warden.plans import incremental, keyed_parts, versioned
 from warden.plans.audit import Audit
 from warden.policy import Policy
@@ -43,6 +44,7 @@ def maintain(spark: SparkSession, landing_dir: str, root: str, derive, files_per
     state_dir = _state_dir(root)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
+        batch = without_notes(batch)
         tag = f"epoch-{epoch}"
         touched_dir = os.path.join(root, "touched", tag)
         if tag not in versioned.committed_tags(spark, state_dir):
