@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from row_compare import duck_rows, joins, same_rows, spark_rows
 
 from warden import jobs
-from warden.operators import history, matching, planning_sql, reviews, schedule
+from warden.operators import history, matching, planning_sql, reviews, schedule, skew
 from warden.operators.cleaning import connection_state_as_of
 from warden.policy import Policy
 from warden.sources.tables import Sources
@@ -110,3 +110,13 @@ def test_keys_and_missing_products_are_not_broadcast(spark):
     missing = ids.withColumnRenamed("iam_product_id", "product_id")
     found = matching.unknown_app_matches(ids, ids.filter("app_id > '3'"), missing)
     assert {("SortMergeJoin", "key"), ("SortMergeJoin", "known_app_id")} <= joins(found)
+
+
+def test_bursts_take_more_tasks_the_longer_the_log(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    rows = [(f"c{i}", "ACTIVE", "ann", 30 * i) for i in range(200)]  # one series over five days
+    log = _entries(spark, rows)
+    got = reviews.reviewer_bursts(log, 60, 5)
+    assert skew.spread_rows(log, log, "app_id").rdd.getNumPartitions() == 20
+    assert "RepartitionByExpression [reviewer" in got._jdf.queryExecution().toString()
+    assert [(r.links, r.apps, r.ended - r.started) for r in got.collect()] == [(200, 200, datetime.timedelta(minutes=199 * 30))]

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # A key with more than this share of a fair shuffle partition is hot.
 HOT_PARTITION_SHARE = 0.25
 
+# Rows that one task may have to sort.
+ROWS_PER_TASK = 250_000
+
 HotKeys = list[tuple[str, int]]
 
 
@@ -63,3 +66,15 @@ def salted_join(big: DataFrame, other: DataFrame, key: str, spread_col: str, how
         F.sequence(F.lit(0), F.col("_salts") - 1))
     salted_other = other.join(hot_df, key, "left").withColumn("_salt", F.explode(buckets)).drop("_salts")
     return salted_big.join(salted_other.hint(hint) if hint else salted_other, [key, "_salt"], how).drop("_salt")
+
+
+def spread_rows(df: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
+    """df partitioned by keys, into more partitions the more rows its `source` has.
+
+    Adaptive execution sizes partitions by their compressed bytes. Narrow rows
+    compress so well that millions of them would meet in one task and fill its
+    memory; here a task gets about ROWS_PER_TASK of them, whatever the size of the log.
+    """
+    rows = source.select(F.count(F.lit(1))).first()[0]
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    return df.repartition(tasks, *keys)
