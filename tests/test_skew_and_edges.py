@@ -174,3 +174,18 @@ def test_shared_audit_reduces_the_log_without_notes(spark):
     sources = Sources(spark, "").with_tables(connection_log=log)
     shared, whole = (Audit(sources, materialize_map=m).current.first() for m in (True, False))
     assert (shared.log_seq, shared.notes, whole.notes) == (1, None, "made up")
+
+
+def test_missing_products_need_one_row_per_application(spark):
+    policy = Policy(high_tier_products=("P.1", "P2", "P3"), medium_tier_products=("P2", "P.1"))
+    profile = spark.createDataFrame(
+        [("H", "High", True, False), ("M", "Medium", False, True), ("B", "Both", True, True), (None, "No id", False, True)],
+        "app_id string, app_name string, high_tier boolean, medium_tier boolean")
+    links = spark.createDataFrame(
+        [("H", "P.1"), ("H", "P.1"), ("H", "p2"), ("H", None), ("M", "P2"), ("M", "other"), ("X", "P3"), (None, "P2")],
+        "app_id string, iam_product_id string")
+    got = gaps.missing_pairs(profile, links, policy)
+    assert sorted(tuple(map(str, r)) for r in got.select("app_id", "tier", "product_id").collect()) == sorted([
+        ("H", "HIGH", "P2"), ("H", "HIGH", "P3"), ("M", "MEDIUM", "P.1"), ("B", "HIGH", "P.1"), ("B", "HIGH", "P2"),
+        ("B", "HIGH", "P3"), ("B", "MEDIUM", "P.1"), ("B", "MEDIUM", "P2"), ("None", "MEDIUM", "P.1"), ("None", "MEDIUM", "P2")])
+    assert "hashpartitioning(app_id#" in (plan := got._jdf.queryExecution().toString()) and "LeftAnti" not in plan

@@ -29,11 +29,12 @@ NO_REVIEW_DATE = "Active connection %s has no review date recorded"
 NO_OWNER = "No registered application owner"
 
 
-def required_pairs(profile: DataFrame, policy: Policy) -> DataFrame:
+def required_pairs(profile: DataFrame, policy: Policy, keep: tuple[str, ...] = ()) -> DataFrame:
     """(app_id, app_name, tier, product_id) for every product an application's tier requires.
 
     The tier lists are fixed by the policy.  Built from the one-row-per-app
-    profile, so each triple appears once without another shuffle.
+    profile, so each triple appears once without another shuffle.  `keep`
+    names extra columns of the profile to carry along.
     """
     high = F.array(*[F.lit(p) for p in policy.high_tier_products])
     medium = F.array(*[F.lit(p) for p in policy.medium_tier_products])
@@ -41,8 +42,8 @@ def required_pairs(profile: DataFrame, policy: Policy) -> DataFrame:
         F.when(F.col("high_tier"), F.struct(F.lit("HIGH").alias("tier"), high.alias("products"))),
         F.when(F.col("medium_tier"), F.struct(F.lit("MEDIUM").alias("tier"), medium.alias("products"))),
     )
-    per_tier = profile.select("app_id", "app_name", F.explode(F.filter(tiers, lambda t: t.isNotNull())).alias("t"))
-    return per_tier.select("app_id", "app_name", F.col("t.tier").alias("tier"),
+    per_tier = profile.select(*keep, "app_id", "app_name", F.explode(F.filter(tiers, lambda t: t.isNotNull())).alias("t"))
+    return per_tier.select(*keep, "app_id", "app_name", F.col("t.tier").alias("tier"),
                            F.explode(F.array_distinct("t.products")).alias("product_id"))
 
 
@@ -55,9 +56,18 @@ def connected_pairs(current: DataFrame) -> DataFrame:
     return current.select("app_id", F.col("iam_product_id").alias("product_id")).distinct()
 
 
-def missing_pairs(required: DataFrame, current: DataFrame) -> DataFrame:
-    """Required pairs without any current connection; ids compared exactly."""
-    return required.join(connected_pairs(current), ["app_id", "product_id"], "left_anti").select(*required.columns)
+def missing_pairs(profile: DataFrame, current: DataFrame, policy: Policy) -> DataFrame:
+    """Required pairs without any current connection; ids compared exactly.
+
+    The links collapse to one row per application that tells which of the tiers'
+    products it has. Map-side combining removes the skew of shared applications,
+    and the join needs neither a row per pair nor a shuffle of the profile.
+    """
+    products = sorted({*policy.high_tier_products, *policy.medium_tier_products})
+    linked = current.groupBy("app_id").agg(*[F.max(F.col("iam_product_id") == p).alias(f"_has_{i}") for i, p in enumerate(products)])
+    has = F.array_compact(F.array(*[F.when(F.col(f"_has_{i}"), F.lit(p)) for i, p in enumerate(products)]))
+    pairs = required_pairs(profile.join(linked, "app_id", "left").withColumn("_linked", has), policy, keep=("_linked",))
+    return pairs.filter(~F.array_contains("_linked", F.col("product_id"))).drop("_linked")
 
 
 def _gap(block: int, k1: Column, k2: Column, gap_type: str, risk: Column, detail: Column,
@@ -168,7 +178,7 @@ def dedupe_gaps(rows: DataFrame) -> DataFrame:
 
 def gap_rows(conn_map: DataFrame, profile: DataFrame, current: DataFrame, policy: Policy) -> DataFrame:
     """The findings of all detectors, repeats included, with their order key columns."""
-    missing = missing_pairs(required_pairs(profile, policy), current)
+    missing = missing_pairs(profile, current, policy)
     return (missing_gap_rows(missing)
             .unionByName(row_gap_rows(conn_map, policy))
             .unionByName(unknown_owner_gap_rows(conn_map, profile)))

@@ -72,7 +72,7 @@ class Audit:
 
     @cached_property
     def missing(self) -> DataFrame:
-        return gaps.missing_pairs(self.required, self.current)
+        return gaps.missing_pairs(self.profile, self.current, self.policy)
 
     @cached_property
     def gap_rows(self) -> DataFrame:
