@@ -8,6 +8,7 @@ run persists the map so that every published output reads it once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -21,13 +22,15 @@ from warden.sources.tables import Sources
 
 class Audit:
     def __init__(self, sources: Sources, policy: Policy | None = None, *, current: DataFrame | None = None,
-                 inventory: DataFrame | None = None, hot_options: dict | None = None, materialize_map: bool = False):
+                 inventory: DataFrame | None = None, hot_options: dict | None = None, materialize_map: bool = False,
+                 store: Callable[[DataFrame, str], DataFrame] = materialize):
         self.sources = sources
         self.policy = policy or Policy()
         self._current = current
         self._inventory = inventory
         self.hot_options = hot_options or {}
         self.materialize_map = materialize_map
+        self.store = store
 
     @cached_property
     def hot_apps(self) -> HotKeys:
@@ -64,7 +67,7 @@ class Audit:
         m = mapping.connection_map(self.connections, self.apps, self.sources.iam_products, hot=self.hot_apps)
         if not self.materialize_map:
             return m
-        return materialize(m, "connection-map")
+        return self.store(m, "connection-map")
 
     @cached_property
     def required(self) -> DataFrame:
