@@ -6,7 +6,7 @@ import datetime
 import os
 import tempfile
 
-from row_compare import same_rows, spark_rows
+from row_compare import plan, same_rows, spark_rows
 from pyspark.sql import functions as F
 
 from warden.operators import cleaning, gaps, mapping, remediation, scorecard
@@ -189,3 +189,17 @@ def test_missing_products_need_one_row_per_application(spark):
         ("H", "HIGH", "P2"), ("H", "HIGH", "P3"), ("M", "MEDIUM", "P.1"), ("B", "HIGH", "P.1"), ("B", "HIGH", "P2"),
         ("B", "HIGH", "P3"), ("B", "MEDIUM", "P.1"), ("B", "MEDIUM", "P2"), ("None", "MEDIUM", "P.1"), ("None", "MEDIUM", "P2")])
     assert "hashpartitioning(app_id#" in (plan := got._jdf.queryExecution().toString()) and "LeftAnti" not in plan
+
+
+def test_findings_are_shuffled_without_their_texts(spark):
+    # A made-up application with one undocumented link.
+    tables = {
+        "app_inventory": _apps(spark, [("A1", "App", "o@x", "D", None, "Production", "HIGH", "Yes", None, None)]),
+        "connection_log": _log(spark, [("C1", "A1", "IAM001", None, None, "r@x")]),
+        "iam_products": spark.createDataFrame([("IAM001", "P1", "T", 90)], "product_id string, product_name string, type string, review_cycle_days int"),
+    }
+    audit = Audit(Sources(spark, "unused").with_tables(**tables))
+    lines = plan(audit.gaps_ordered).splitlines()
+    texts = [i for i, line in enumerate(lines) if "format_string" in line]
+    assert texts and max(texts) < next(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert "Connection C1 has no documented status" in {g.detail for g in audit.gaps.collect()}

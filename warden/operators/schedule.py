@@ -43,7 +43,8 @@ def remediation_schedule(addressed: DataFrame, policy: Policy, per_day: int) ->
     assignee = (
         F.when(role == "application_owner", F.lower(strip(F.col("app_owner"))))
         .when(role == "department_head", F.col("department")).otherwise(role))
-    items = addressed.withColumn("assignee", assignee).drop("app_owner", "department")
+    shown = ("responsible_owner", "gap_type", "app_id", "detail", "priority", "deadline")
+    items = addressed.select(*shown, *QUEUE_ORDER, assignee.alias("assignee"))
     numbered = number_within(materialize(items, "worklists"), ["responsible_owner", "assignee"], list(QUEUE_ORDER), "position")
     planned = F.date_add(F.lit(policy.as_of), F.ceil(F.col("position") / per_day).cast("int"))
     return numbered.select("responsible_owner", "assignee", "position", "gap_type", "app_id", "detail", "priority", "deadline",
