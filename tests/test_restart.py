@@ -37,6 +37,7 @@ def _stop_in_queue(spark, sources: Sources, out: str) -> set[str]:
     stopped = run.AuditRun(sources, out)
     stopped.publish_map()
     stopped.publish_gaps()
+    assert "detail" not in stopped.audit.findings.columns and stopped.audit.findings.columns == stopped.progress.stored("findings").columns
     stopped.audit.queue.limit(1).write.mode("overwrite").parquet(stopped.paths["queue"])
     return set(os.listdir(stopped.paths["master_map"]))
 

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warden.session import checkpoint_root
+from warden.session import SCRATCH_CODEC, checkpoint_root
 
 NOTE_SCHEMA = "attempt string, step string, inputs string"
 BEGUN, CLOSED = "begun", "closed"
@@ -80,7 +80,7 @@ class Progress:
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate table that a restart can read again."""
-        df.write.mode("overwrite").parquet(self._table_path(name))
+        df.write.mode("overwrite").option("compression", SCRATCH_CODEC).parquet(self._table_path(name))
         self._note(name)
         return self.spark.read.schema(df.schema).parquet(self._table_path(name))
 

@@ -61,7 +61,7 @@ class AuditRun:
                          "iam_products": sources.iam_products, "remediation_rules": sources.remediation_rules})
         self.progress = Progress(self.spark, os.path.join(out_dir, "_progress"), f"{self.policy} {inputs}")
         self.audit = Audit(sources, self.policy, hot_options=hot_options, materialize_map=True, store=self.progress.store)
-        for name, result in (("connection-map", "map"), ("findings", "gaps_ordered")):
+        for name, result in (("connection-map", "map"), ("findings", "findings")):
             if (kept := self.progress.stored(name)) is not None:
                 self.audit.__dict__[result] = kept
 
@@ -70,8 +70,8 @@ class AuditRun:
             mapping.master_map(self.audit.map), self.paths["master_map"], order_by="connection_id"))
 
     def publish_gaps(self) -> None:
-        if "gaps_ordered" not in self.audit.__dict__:  # two outputs read them
-            self.audit.__dict__["gaps_ordered"] = self.progress.store(self.audit.gaps_ordered, "findings")
+        if "findings" not in self.audit.__dict__:  # two outputs read them
+            self.audit.__dict__["findings"] = self.progress.store(self.audit.findings, "findings")
         self._publish("gaps", lambda: self.audit.gaps)
 
     def publish_scorecard(self) -> None:
