@@ -196,3 +196,51 @@ def test_streamed_state_is_stored_without_notes(spark):
     seen = []
     state.maintain(spark, landing, root, lambda links, *_: seen.extend(links.select("connection_id", "notes").collect()))
     assert sorted((r.connection_id, r.notes) for r in seen) == [("C1", None), ("C2", None), ("C3", None)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_single_part_is_read_without_a_shuffle(spark):
+    from warden.plans import keyed_parts
+
+    root = tempfile.mkdtemp(prefix="state-")
+    state_dir, table_dir = os.path.join(root, "state"), os.path.join(root, "table")
+    log = _made_up_log(spark)
+    incremental.merge_batch(spark, state_dir, log, "b1")
+    state_now = incremental.read_state(spark, state_dir)
+    assert "Exchange" not in _plan(state_now)
+    assert same_rows(spark_rows(state_now), spark_rows(cleaning.current_connections(log)))
+    keyed_parts.put(spark.createDataFrame([("A", 1), ("B", 2)], "k string, v int"), spark.createDataFrame([("A",)], "k string"), table_dir, "t0", 0)
+    rows = keyed_parts.read(spark, table_dir, "k")
+    assert "Exchange" not in _plan(rows)
+    assert sorted(map(tuple, rows.collect())) == [("A", 1), ("B", 2)]
+
+
+def test_later_parts_replace_their_keys(spark, monkeypatch):
+    from warden.plans import keyed_parts
+
+    monkeypatch.setattr(keyed_parts, "COMPACT_EVERY", 3)
+    table_dir = os.path.join(tempfile.mkdtemp(prefix="parts-"), "table")
+    want = {}
+    for n in range(5):
+        keys = ["abcde"[n % 5], "abcde"[(n + 1) % 5]]  # the second one loses its rows
+        keyed_parts.put(spark.createDataFrame([(keys[0], n), (keys[0], n + 100)], "k string, v int"),
+                        spark.createDataFrame([(k,) for k in keys], "k string"), table_dir, f"t{n}", n)
+        want[keys[0]], want[keys[1]] = [n, n + 100], []
+        if n in (1, 2, 4):
+            got = sorted(map(tuple, keyed_parts.read(spark, table_dir, "k").collect()))
+            assert got == sorted((k, v) for k, vs in want.items() for v in vs)
+            assert sorted(r.v for r in keyed_parts.read_part(spark, table_dir, f"t{n}").collect()) == [n, n + 100]
+
+
+def test_touched_links_name_earlier_applications(spark):
+    state_dir = os.path.join(tempfile.mkdtemp(prefix="state-"), "state")
+    log = _made_up_log(spark)
+    incremental.merge_batch(spark, state_dir, log, "b1")
+    moved = log.filter("log_seq = 2").withColumns({"app_id": F.lit("Z"), "log_seq": F.lit(99).cast("long")})
+    incremental.merge_batch(spark, state_dir, moved, "b2")
+    incremental.merge_batch(spark, state_dir, log.filter("log_seq = 6"), "b3")
+    touched = incremental.touched_links(spark, state_dir, "b2")
+    assert {tuple(r) for r in touched.collect()} == {("C1", "A"), ("C1", "Z")}

@@ -22,9 +22,28 @@ COMPACTED = "whole-state"
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The current state of every connection merged so far; None before the first merge."""
-    parts = versioned.read_parts(spark, state_dir, since_tag=COMPACTED)
-    return None if parts is None else latest_entries(parts.select(*LOG_COLUMNS))
+    """The current state of every connection merged so far; None before the first merge.
+
+    A part holds each of its connections once, so a single part is the state.
+    """
+    ids = versioned.part_ids(spark, state_dir, since_tag=COMPACTED)
+    if not ids:
+        return None
+    entries = versioned.read_ids(spark, state_dir, ids).select(*LOG_COLUMNS)
+    return entries if len(ids) == 1 else latest_entries(entries)
+
+
+def touched_links(spark: SparkSession, state_dir: str, batch_id: str) -> DataFrame:
+    """The connections that a merged batch names, with every application that it or the state before it gives them.
+
+    A connection has a row for each of them, and rows may repeat.
+    """
+    part, link = versioned.part_of(spark, state_dir, batch_id), ["connection_id", "app_id"]
+    named = versioned.read_ids(spark, state_dir, [part]).select(*link)
+    before = versioned.read_ids(spark, state_dir, versioned.part_ids(spark, state_dir, since_tag=COMPACTED, before=part))
+    if before is None:
+        return named
+    return named.unionByName(before.select(*link).join(named.select("connection_id"), "connection_id", "left_semi"))
 
 
 def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: str,

@@ -25,20 +25,37 @@ def put(rows: DataFrame, keys: DataFrame, table_dir: str, tag: str, number: int)
     tags = versioned.committed_tags(spark, table_dir)
     if tag in tags:
         return
-    part = rows.withColumn("_is_row", F.lit(True)).unionByName(keys.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+    part = rows.withColumn("_is_row", F.lit(True))
+    if tags:  # the first part replaces nothing
+        part = part.unionByName(keys.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
     versioned.append_part(part.withColumn("_part", F.lit(number)), table_dir, tag=tag)
     if (len(tags - {COMPACTED}) + 1) % COMPACT_EVERY == 0:
         whole = read(spark, table_dir, keys.columns[0]).withColumn("_is_row", F.lit(True)).withColumn("_part", F.lit(number))
         versioned.append_part(whole, table_dir, tag=COMPACTED)
 
 
+def read_part(spark: SparkSession, table_dir: str, tag: str) -> DataFrame:
+    """The rows that were put under that tag."""
+    return _rows(versioned.read_ids(spark, table_dir, [versioned.part_of(spark, table_dir, tag)]))
+
+
 def read(spark: SparkSession, table_dir: str, key: str) -> DataFrame | None:
-    """The stored rows; None before the first part."""
-    parts = versioned.read_parts(spark, table_dir, since_tag=COMPACTED)
-    if parts is None:
+    """The stored rows; None before the first part.
+
+    Nothing replaces rows of the last part, so only those of earlier parts are compared with later ones.
+    """
+    ids = versioned.part_ids(spark, table_dir, since_tag=COMPACTED)
+    if not ids:
         return None
-    columns = [c for c in parts.columns if c not in ("_is_row", "_part")]
-    last = parts.groupBy(key).agg(F.max("_part").alias("_last"))
+    newest, earlier = versioned.read_ids(spark, table_dir, ids[-1:]), versioned.read_ids(spark, table_dir, ids[:-1])
+    if earlier is None:
+        return _rows(newest)
+    last = earlier.select(key, "_part").unionByName(newest.select(key, "_part")).groupBy(key).agg(F.max("_part").alias("_last"))
     spread = F.monotonically_increasing_id()  # any spread will do: it only picks a hot key's task
-    current = salted_join(parts.withColumn("_row", spread), last, key, "_row", "inner", hot=find_hot_keys(parts, key))
-    return current.filter("_is_row and _part = _last").select(*columns)
+    rows = earlier.filter("_is_row")
+    kept = salted_join(rows.withColumn("_row", spread), last, key, "_row", "inner", hot=find_hot_keys(rows, key))
+    return _rows(newest).unionByName(_rows(kept.filter("_part = _last").drop("_last", "_row")))
+
+
+def _rows(parts: DataFrame) -> DataFrame:
+    return parts.filter("_is_row").drop("_is_row", "_part")

@@ -82,16 +82,33 @@ def append_part(df: DataFrame, table_dir: str, tag: str | None = None) -> str:
     return publish(df, table_dir, tag)
 
 
+def part_ids(spark: SparkSession, table_dir: str, since_tag: str | None = None, before: str | None = None) -> list[str]:
+    """Ids of the committed parts of an append-only table, oldest first.
+
+    `before` leaves out that part and later ones. With since_tag, only the last
+    part with that tag and later ones count.
+    """
+    c = commits(spark, table_dir)
+    if c is None:
+        return []
+    found = sorted((r.version, r.tag) for r in c.select("version", "tag").distinct().collect() if before is None or r.version < before)
+    bases = [i for i, (_, tag) in enumerate(found) if since_tag is not None and tag == since_tag]
+    return [version for version, _ in found[bases[-1] if bases else 0:]]
+
+
+def part_of(spark: SparkSession, table_dir: str, tag: str) -> str:
+    """Id of the last part committed with that tag."""
+    return commits(spark, table_dir).filter(F.col("tag") == tag).agg(F.max("version")).first()[0]
+
+
+def read_ids(spark: SparkSession, table_dir: str, ids: list[str]) -> DataFrame | None:
+    """Union of the parts with these ids; None without any."""
+    return spark.read.parquet(*[os.path.join(table_dir, f"version={v}") for v in ids]) if ids else None
+
+
 def read_parts(spark: SparkSession, table_dir: str, since_tag: str | None = None) -> DataFrame | None:
     """Union of the committed parts of an append-only table (one folder per committed batch).
 
     With since_tag, only the last part with that tag and later ones count.
     """
-    c = commits(spark, table_dir)
-    if c is None:
-        return None
-    if since_tag is not None:
-        base = c.filter(F.col("tag") == since_tag).agg(F.max("version")).first()[0]
-        c = c.filter(F.col("version") >= base) if base else c
-    versions = [r.version for r in c.select("version").distinct().collect()]
-    return spark.read.parquet(*[os.path.join(table_dir, f"version={v}") for v in versions])
+    return read_ids(spark, table_dir, part_ids(spark, table_dir, since_tag))

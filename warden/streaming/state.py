@@ -44,19 +44,9 @@ def maintain(spark: SparkSession, landing_dir: str, root: str, derive, files_per
     state_dir = _state_dir(root)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        batch = without_notes(batch)
         tag = f"epoch-{epoch}"
-        touched_dir = os.path.join(root, "touched", tag)
-        if tag not in versioned.committed_tags(spark, state_dir):
-            touched = batch.select("connection_id", "app_id")
-            before = incremental.read_state(spark, state_dir)
-            if before is not None:
-                touched = touched.unionByName(
-                    before.join(batch.select("connection_id").distinct(), "connection_id", "left_semi").select("connection_id", "app_id"))
-            touched.distinct().write.mode("overwrite").parquet(touched_dir)
-            incremental.merge_batch(spark, state_dir, batch, tag)
-        touched = spark.read.schema("connection_id string, app_id string").parquet(touched_dir)
-        derive(incremental.read_state(spark, state_dir), touched, tag, epoch)
+        incremental.merge_batch(spark, state_dir, without_notes(batch), tag)
+        derive(incremental.read_state(spark, state_dir), incremental.touched_links(spark, state_dir, tag), tag, epoch)
 
     q = (read_log_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start())
@@ -70,7 +60,10 @@ def connection_map_stream(spark: SparkSession, landing_dir: str, static: Sources
 
     def derive(state: DataFrame, touched: DataFrame, tag: str, epoch: int) -> None:
         links = touched.select("connection_id").distinct()
-        changed = Audit(static, policy, current=state.join(links, "connection_id", "left_semi")).map
+        if epoch > 0:  # the first batch touches every link of the state
+            links = materialize(links, "touched-links")
+            state = state.join(links, "connection_id", "left_semi")
+        changed = Audit(static, policy, current=state).map
         keyed_parts.put(changed.select(*STREAM_MAP_COLUMNS), links, map_dir, tag, epoch)
 
     maintain(spark, landing_dir, root, derive, files_per_trigger)
@@ -99,14 +92,14 @@ def remediation_feed_stream(spark: SparkSession, landing_dir: str, static: Sourc
             a = Audit(static, policy, current=state)
         else:
             # Findings partition by application: only those whose links the batch changed can differ.
+            apps = materialize(apps, "touched-apps")
             local = static.with_tables(app_inventory=static.app_inventory.join(apps, "app_id", "left_semi"))
-            a = Audit(local, policy, current=state.join(apps, "app_id", "left_semi"))
+            a = Audit(local, policy, current=materialize(state.join(apps, "app_id", "left_semi"), "touched-state"))
         a.__dict__["hot_apps"] = hot
-        changed = materialize(a.queue_ordered, "queue-changes")
-        keyed_parts.put(changed, apps, queue_dir, tag, epoch)
-        changed = changed.select(*remediation.QUEUE_COLUMNS)
+        keyed_parts.put(a.queue_ordered, apps, queue_dir, tag, epoch)
         if tag in versioned.committed_tags(spark, feed_dir):
             return
+        changed = keyed_parts.read_part(spark, queue_dir, tag).select(*remediation.QUEUE_COLUMNS)
         emitted = versioned.read_parts(spark, feed_dir)
         fresh = changed if emitted is None else changed.join(emitted.select(*FINDING_KEY), list(FINDING_KEY), "left_anti")
         versioned.append_part(fresh.select(*changed.columns).withColumn("emitted_in", F.lit(tag)), feed_dir, tag=tag)
